@@ -119,10 +119,21 @@ def attributed_incidents(occurrences: DataFrame, invoices: DataFrame,
     s = settings
     scoped = scope_occurrences(
         occurrences, [s.primary_company, s.partner_company], s.home_state, s.redelivery_reason_code)
+    return attribute(scoped, invoices, carrier_name_lookup(invoices), settings)
+
+
+def attribute(scoped: DataFrame, departure_invoices: DataFrame, names: DataFrame,
+              settings: Settings = DEFAULT) -> DataFrame:
+    """Carrier, plate and name of scoped redelivery incidents (see :func:`attributed_incidents`).
+
+    ``departure_invoices`` may be any superset of the invoices the incidents
+    can match; ``names`` is the carrier code to name lookup.
+    """
+    s = settings
     scoped = scoped.withColumn(
         "operation",
         F.when(F.col("company_key") == F.lit(s.primary_company), F.lit("primary")).otherwise(F.lit("partner")))
-    matched = match_departure(scoped, departures(invoices), s.departure_tolerance_days)
+    matched = match_departure(scoped, departures(departure_invoices), s.departure_tolerance_days)
     code = F.coalesce(F.col("departure_carrier"), F.col("carrier_code"))
     with_code = matched.select(
         "row_seq", "operation", "day", "customer_key", "customer_code", "reason", "net_weight",
@@ -131,7 +142,7 @@ def attributed_incidents(occurrences: DataFrame, invoices: DataFrame,
         F.col("departure_day").isNull().alias("unmatched"),
         (F.col("departure_day").isNull() & F.col("carrier_code").isNotNull()).alias("own_code"),
     )
-    named = with_code.join(carrier_name_lookup(invoices), "carrier_code", "left")
+    named = with_code.join(names, "carrier_code", "left")
     name = (F.when(F.col("carrier_name").isNotNull(), F.col("carrier_name"))
             .when(F.col("carrier_code").isNotNull(),
                   F.concat(F.lit("COD "), F.col("carrier_code").cast("string")))
@@ -151,6 +162,15 @@ def rename_carriers(name: F.Column, renames: dict[str, str]) -> F.Column:
     return name
 
 
+def keep_monitored(attributed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Monitored carriers only, with names relabelled (the partner's own fleet)."""
+    return attributed.filter(F.col("monitored")).select(
+        "row_seq", "operation", "day", "month", "customer_key", "reason", "carrier_code",
+        rename_carriers(F.col("carrier_name"), settings.carrier_renames).alias("carrier_name"),
+        "plate", "net_weight", "customer_code",
+    )
+
+
 def redelivery_attribution(occurrences: DataFrame, invoices: DataFrame,
                            settings: Settings = DEFAULT) -> DataFrame:
     """Redeliveries of both operations attributed to the carrier and truck that made the trip.
@@ -160,12 +180,7 @@ def redelivery_attribution(occurrences: DataFrame, invoices: DataFrame,
     else ``(sem transportadora)``. Only monitored carriers are kept, then names
     are relabelled (the partner's own fleet).
     """
-    rows = attributed_incidents(occurrences, invoices, settings).filter(F.col("monitored"))
-    return rows.select(
-        "row_seq", "operation", "day", "month", "customer_key", "reason", "carrier_code",
-        rename_carriers(F.col("carrier_name"), settings.carrier_renames).alias("carrier_name"),
-        "plate", "net_weight", "customer_code",
-    )
+    return keep_monitored(attributed_incidents(occurrences, invoices, settings), settings)
 
 
 def channel_lookup(customers: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class Inputs:
 
     @cached_property
     def attributed(self) -> DataFrame:
-        return matching.redelivery_attribution(self.raw.occurrences, self.raw.invoices, self.settings)
+        return matching.keep_monitored(self.attributed_all, self.settings)
 
     @cached_property
     def attributed_with_channel(self) -> DataFrame:
