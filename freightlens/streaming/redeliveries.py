@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from freightlens.config import DEFAULT, Settings
 from freightlens.functions.dates import month_text
@@ -28,10 +27,10 @@ from freightlens.sources.tables import read_table, schema_of
 from freightlens.sources.workspace import ensure_checkpoint_dir
 from freightlens.streaming.landing import path_exists
 
-ATTRIBUTED_SCHEMA = StructType.fromDDL(
+ATTRIBUTED_SCHEMA = (
     "row_seq bigint, operation string, day date, month string, customer_key string, reason string, "
     "carrier_code bigint, carrier_name string, plate string, net_weight double, customer_code string")
-COUNTS_SCHEMA = StructType.fromDDL("day date, carrier_name string, redeliveries bigint, month string")
+COUNTS_SCHEMA = "day date, carrier_name string, redeliveries bigint, month string"
 
 
 def attribute_batch(spark: SparkSession, incidents: DataFrame, invoices: DataFrame,
