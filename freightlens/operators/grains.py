@@ -1,46 +1,50 @@
-"""Stacking one aggregate at several grains into a single long table.
+"""Aggregating one measure at several grains in a single pass.
 
 Dashboards read one table with a ``grain`` column instead of a table per
-breakdown. Each grain is a ``groupBy`` over the same input; when the input
-ends in a shuffle, Spark reuses that exchange across the branches, so the
-expensive part runs once.
+breakdown. Each input row is expanded once per grain it takes part in (key
+columns outside the grain set to null, rows with a null key for that grain
+left out), and one ``groupBy(grain, keys)`` aggregates everything: one
+shuffle for all grains instead of one or more per grain. The expansion
+multiplies rows only before the partial (map-side) aggregation, which
+collapses them again before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def expand_grains(df: DataFrame, grains: Mapping[str, Sequence[str]], key_columns: Sequence[str],
+                  types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (input row, grain): ``grain``, the key columns (nulled outside the
+    grain) and the ``keep`` columns unchanged."""
+    variants = []
+    for name, keys in grains.items():
+        fields = [F.lit(name).alias("grain")] + [
+            F.col(c).alias(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in key_columns]
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
+        variants.append(F.when(present, F.struct(*fields)))
+    expanded = df.select(F.explode(F.array_compact(F.array(*variants))).alias("_grain"), *keep)
+    return expanded.select("_grain.*", *keep)
+
+
 def stack_grains(
     df: DataFrame,
     grains: Mapping[str, Sequence[str]],
     all_columns: Sequence[str],
-    measures: Callable[[Sequence[str]], list[Column]],
+    measures: Callable[[], list[Column]],
     types: Mapping[str, str],
-    drop_null_keys: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate ``df`` at each grain and stack the results.
+    """Aggregate ``df`` at every grain with one expansion and one aggregate.
 
-    ``grains`` maps a grain name to its key columns; key columns outside a
-    grain come out null (typed by ``types``). Groups with a null key are
-    dropped per grain, never before the grain's own total.
+    ``measures()`` returns the aggregate columns over the ``keep`` columns;
+    key columns outside a grain come out null, and groups with a null key are
+    dropped per grain.
     """
-    parts = []
-    for name, keys in grains.items():
-        src = df
-        if drop_null_keys:
-            for k in keys:
-                src = src.filter(F.col(k).isNotNull())
-        agg = src.groupBy(*keys).agg(*measures(keys)) if keys else src.agg(*measures(keys))
-        cols = [F.lit(name).alias("grain")]
-        for c in all_columns:
-            cols.append(F.col(c) if c in keys else F.lit(None).cast(types[c]).alias(c))
-        rest = [c for c in agg.columns if c not in keys]
-        parts.append(agg.select(*cols, *rest))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    expanded = expand_grains(df, grains, all_columns, types, keep)
+    return expanded.groupBy("grain", *all_columns).agg(*measures())

@@ -36,30 +36,27 @@ def departures(invoices: DataFrame) -> DataFrame:
     """One departure per (company_key, invoice_no, customer_no, day): its first row.
 
     Rows missing any key or the carrier code cannot identify a departure and
-    are left out.
+    are left out. Only fixed-width values are aggregated (the first row's
+    ``row_seq`` and carrier), so Spark keeps a hash aggregate with map-side
+    combining; the plate is fetched later for matched departures only.
     """
     keyed = invoices.select(
         company_key("company").alias("company_key"),
         F.col("invoice_no"),
         integral_code("customer_code").alias("customer_no"),
-        day_of("ship_date").alias("day"),
+        day_of("ship_date").alias("departure_day"),
         F.col("carrier_code"),
-        F.col("plate"),
         F.col("row_seq"),
     ).filter(
         F.col("company_key").isNotNull() & F.col("invoice_no").isNotNull()
-        & F.col("customer_no").isNotNull() & F.col("day").isNotNull()
+        & F.col("customer_no").isNotNull() & F.col("departure_day").isNotNull()
         & F.col("carrier_code").isNotNull())
-    first = F.min(F.struct("row_seq", "carrier_code", "plate")).alias("first")
-    return keyed.groupBy("company_key", "invoice_no", "customer_no", "day").agg(first).select(
-        "company_key", "invoice_no", "customer_no",
-        F.col("day").alias("departure_day"),
-        F.col("first.carrier_code").alias("departure_carrier"),
-        plate_key(F.col("first.plate")).alias("departure_plate"),
-    )
+    return keyed.groupBy("company_key", "invoice_no", "customer_no", "departure_day").agg(
+        F.min("row_seq").alias("departure_seq"),
+        F.min_by("carrier_code", "row_seq").alias("departure_carrier"))
 
 
-def match_departure(incidents: DataFrame, deps: DataFrame,
+def match_departure(incidents: DataFrame, invoices: DataFrame,
                     max_days: int = DEFAULT.departure_tolerance_days) -> DataFrame:
     """Latest departure 0 to ``max_days`` days before each incident, per incident row.
 
@@ -67,6 +64,7 @@ def match_departure(incidents: DataFrame, deps: DataFrame,
     ``customer_no`` and ``day``; all its columns are kept and
     ``departure_day``, ``departure_carrier`` and ``departure_plate`` are added
     (null when nothing matches; null keys never match). Row count is unchanged.
+    ``invoices`` may be any superset of the invoices the incidents can match.
     """
     keys_ok = (F.col("company_key").isNotNull() & F.col("invoice_no").isNotNull()
                & F.col("customer_no").isNotNull() & F.col("day").isNotNull())
@@ -79,15 +77,15 @@ def match_departure(incidents: DataFrame, deps: DataFrame,
     )
     # Equality on all four keys (the day included) lets Spark pick a hash
     # or sort-merge join; the departure side is unique on these keys.
-    hits = probe.join(deps, ["company_key", "invoice_no", "customer_no", "departure_day"], "inner")
+    hits = probe.join(departures(invoices), ["company_key", "invoice_no", "customer_no", "departure_day"])
+    # Departures are unique per day, so the latest day identifies one departure.
     best = hits.groupBy("row_seq").agg(
-        F.max(F.struct("departure_day", "departure_carrier", "departure_plate")).alias("m"))
-    best = best.select(
-        "row_seq",
-        F.col("m.departure_day").alias("departure_day"),
-        F.col("m.departure_carrier").alias("departure_carrier"),
-        F.col("m.departure_plate").alias("departure_plate"),
-    )
+        F.max("departure_day").alias("departure_day"),
+        F.max_by("departure_carrier", "departure_day").alias("departure_carrier"),
+        F.max_by("departure_seq", "departure_day").alias("departure_seq"))
+    plates = invoices.select(F.col("row_seq").alias("departure_seq"),
+                             plate_key("plate").alias("departure_plate"))
+    best = best.join(plates, "departure_seq", "left").drop("departure_seq")
     return incidents.join(best, "row_seq", "left")
 
 
@@ -102,13 +100,20 @@ def keyed_incidents(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``value`` on the smallest-``row_seq`` row of each ``key``.
+
+    The winning ``row_seq`` is a hash aggregate of longs; the (string) value
+    is then fetched for the winners only, instead of sorting every row.
+    """
+    first = df.groupBy(key).agg(F.min("row_seq").alias("row_seq"))
+    return first.join(df.select("row_seq", value), "row_seq").select(key, value)
+
+
 def carrier_name_lookup(invoices: DataFrame) -> DataFrame:
     """Carrier code to name: the name on the code's first row (smallest ``row_seq``)."""
-    return (
-        invoices.filter(F.col("carrier_code").isNotNull() & F.col("carrier_name").isNotNull())
-        .groupBy("carrier_code")
-        .agg(F.min_by("carrier_name", "row_seq").alias("carrier_name"))
-    )
+    named = invoices.filter(F.col("carrier_code").isNotNull() & F.col("carrier_name").isNotNull())
+    return first_rows(named, "carrier_code", "carrier_name")
 
 
 def attributed_incidents(occurrences: DataFrame, invoices: DataFrame,
@@ -133,7 +138,7 @@ def attribute(scoped: DataFrame, departure_invoices: DataFrame, names: DataFrame
     scoped = scoped.withColumn(
         "operation",
         F.when(F.col("company_key") == F.lit(s.primary_company), F.lit("primary")).otherwise(F.lit("partner")))
-    matched = match_departure(scoped, departures(departure_invoices), s.departure_tolerance_days)
+    matched = match_departure(scoped, departure_invoices, s.departure_tolerance_days)
     code = F.coalesce(F.col("departure_carrier"), F.col("carrier_code"))
     with_code = matched.select(
         "row_seq", "operation", "day", "customer_key", "customer_code", "reason", "net_weight",
@@ -185,12 +190,9 @@ def redelivery_attribution(occurrences: DataFrame, invoices: DataFrame,
 
 def channel_lookup(customers: DataFrame) -> DataFrame:
     """Integer customer code to sales channel; the first row per code wins."""
-    return (
-        customers.select(integral_code("customer_code").alias("customer_no"), "channel", "row_seq")
-        .filter(F.col("customer_no").isNotNull())
-        .groupBy("customer_no")
-        .agg(F.min_by("channel", "row_seq").alias("channel"))
-    )
+    keyed = (customers.select(integral_code("customer_code").alias("customer_no"), "channel", "row_seq")
+             .filter(F.col("customer_no").isNotNull()))
+    return first_rows(keyed, "customer_no", "channel")
 
 
 def add_channel(rows: DataFrame, customers: DataFrame) -> DataFrame:

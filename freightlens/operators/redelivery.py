@@ -66,27 +66,15 @@ def delivery_counts(scoped: DataFrame, grains: dict[str, list[str]] | None = Non
     """Distinct deliveries per grain; the combined figure sums each operation's count.
 
     The two operations are counted separately and added, so a customer served
-    by both on one day counts twice (each operation made a delivery).
+    by both on one day counts twice (each operation made a delivery). The sum
+    over operations of distinct (day, customer) is the distinct count of
+    (operation, day, customer), which one aggregate computes for all grains.
     """
-    grains = grains or DELIVERY_GRAINS
-    base = (scoped.filter(F.col("day").isNotNull())
-            .select("operation", "day", "month", "carrier_name", "customer_key").distinct())
-    parts = []
-    for name, keys in grains.items():
-        src = base
-        for k in keys:
-            src = src.filter(F.col(k).isNotNull())
-        per_op = src.groupBy("operation", *keys).agg(
-            F.count_distinct("day", "customer_key").alias("n"))
-        summed = per_op.groupBy(*keys).agg(F.sum("n").cast("long").alias("deliveries"))
-        cols = [F.lit(name).alias("grain")] + [
-            F.col(c) if c in keys else F.lit(None).cast(KEY_TYPES[c]).alias(c)
-            for c in ("day", "month", "carrier_name")]
-        parts.append(summed.select(*cols, "deliveries"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = scoped.filter(F.col("day").isNotNull()).withColumn("_day", F.col("day"))
+    return stack_grains(
+        rows, grains or DELIVERY_GRAINS, ["day", "month", "carrier_name"],
+        lambda: [F.count_distinct("operation", "_day", "customer_key").cast("long").alias("deliveries")],
+        KEY_TYPES, keep=["operation", "_day", "customer_key"])
 
 
 def redelivery_counts(attributed: DataFrame, grains: dict[str, list[str]] | None = None) -> DataFrame:
@@ -94,13 +82,11 @@ def redelivery_counts(attributed: DataFrame, grains: dict[str, list[str]] | None
 
     A delivery with two reasons counts once under each reason.
     """
-    grains = grains or REDELIVERY_GRAINS
-    base = (attributed.filter(F.col("day").isNotNull())
-            .select("day", "month", "carrier_name", "reason", "customer_key").distinct())
+    rows = attributed.filter(F.col("day").isNotNull()).withColumn("_day", F.col("day"))
     return stack_grains(
-        base, grains, ["day", "month", "carrier_name", "reason"],
-        lambda keys: [F.count_distinct("day", "customer_key").cast("long").alias("redeliveries")],
-        KEY_TYPES)
+        rows, grains or REDELIVERY_GRAINS, ["day", "month", "carrier_name", "reason"],
+        lambda: [F.count_distinct("_day", "customer_key").cast("long").alias("redeliveries")],
+        KEY_TYPES, keep=["_day", "customer_key"])
 
 
 def redelivery_weight_bands(attributed: DataFrame, settings: Settings = DEFAULT,
@@ -256,19 +242,16 @@ def redelivery_by_plate(attributed: DataFrame, flagged: DataFrame,
                         month: str | None = None, day: str | None = None) -> DataFrame:
     """Redeliveries per (carrier, plate, reason) against the truck's deliveries in a period.
 
-    Both counts are distinct (day, customer) per operation, then summed over
-    the operations; the rate is null when the truck had no delivery.
+    Both counts are distinct (day, customer) per operation, summed over the
+    operations (computed as distinct (operation, day, customer)); the rate is
+    null when the truck had no delivery.
     """
     red = (attributed.filter(F.col("day").isNotNull() & period_filter("day", month, day))
-           .groupBy("operation", "carrier_name", "plate", "reason")
-           .agg(F.count_distinct("day", "customer_key").alias("n"))
            .groupBy("carrier_name", "plate", "reason")
-           .agg(F.sum("n").cast("long").alias("redeliveries")))
+           .agg(F.count_distinct("operation", "day", "customer_key").cast("long").alias("redeliveries")))
     dlv = (flagged.filter(F.col("day").isNotNull() & period_filter("day", month, day))
-           .groupBy("operation", "carrier_name", F.col("plate_key").alias("plate"))
-           .agg(F.count_distinct("day", "customer_key").alias("n"))
-           .groupBy("carrier_name", "plate")
-           .agg(F.sum("n").cast("long").alias("deliveries")))
+           .groupBy("carrier_name", F.col("plate_key").alias("plate"))
+           .agg(F.count_distinct("operation", "day", "customer_key").cast("long").alias("deliveries")))
     j = red.join(dlv, ["carrier_name", "plate"], "left")
     d = F.coalesce(F.col("deliveries"), F.lit(0)).cast("long")
     rate = F.when(d > 0, F.lit(100.0) * F.col("redeliveries") / d)

@@ -172,14 +172,15 @@ def dashboard_report_job(spark: SparkSession, data_dir: str, out_dir: str,
     """
     landed = land_all(spark, data_dir, f"{out_dir}/landed")
     i = Inputs(spark, landed, settings)
-    for name in ("attributed_all", "scoped"):
+    shared = ("attributed_all", "scoped", "delivery_counts", "redelivery_counts")
+    for name in shared:
         getattr(i, name).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_report(spark, dashboard_datasets(i), f"{out_dir}/report",
                             generated_at or datetime.now(timezone.utc))
     finally:
-        i.attributed_all.unpersist()
-        i.scoped.unpersist()
+        for name in shared:
+            getattr(i, name).unpersist()
 
 
 def land_exports_job(spark: SparkSession, data_dir: str, table: str, path: str) -> None:

@@ -183,8 +183,7 @@ def top_saving_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched departure of every incident row."""
     raw = Inputs(spark, data_dir).raw
-    matched = matching.match_departure(matching.keyed_incidents(raw.occurrences),
-                                       matching.departures(raw.invoices))
+    matched = matching.match_departure(matching.keyed_incidents(raw.occurrences), raw.invoices)
     return matched.select("row_seq", "departure_day", "departure_carrier", "departure_plate")
 
 
@@ -218,16 +217,21 @@ def redelivery_weight_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.redelivery_weight_bands(Inputs(spark, data_dir).attributed)
 
 
+def _counts(i: Inputs, *grains: str) -> tuple[DataFrame, DataFrame]:
+    """Redelivery and delivery counts at only the grains a report needs."""
+    red = redelivery.redelivery_counts(i.attributed, {g: redelivery.REDELIVERY_GRAINS[g] for g in grains})
+    dlv = redelivery.delivery_counts(i.scoped, {g: redelivery.DELIVERY_GRAINS[g] for g in grains})
+    return red, dlv
+
+
 def redelivery_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivery rate of each carrier with a redelivery."""
-    i = Inputs(spark, data_dir)
-    return redelivery.redelivery_rate_by_carrier(i.redelivery_counts, i.delivery_counts)
+    return redelivery.redelivery_rate_by_carrier(*_counts(Inputs(spark, data_dir), "carrier"))
 
 
 def redelivery_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivery rate overall, by day and by month."""
-    i = Inputs(spark, data_dir)
-    return redelivery.redelivery_rate_by_period(i.redelivery_counts, i.delivery_counts)
+    return redelivery.redelivery_rate_by_period(*_counts(Inputs(spark, data_dir), "all", "day", "month"))
 
 
 def redelivery_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +242,14 @@ def redelivery_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_redelivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries by carrier, reason and pair, re-summed from daily counts (all periods)."""
-    return redelivery.monthly_redelivery_rollup(Inputs(spark, data_dir).redelivery_counts)
+    i = Inputs(spark, data_dir)
+    daily = {g: redelivery.REDELIVERY_GRAINS[g] for g in ("day_carrier", "day_reason", "day_carrier_reason")}
+    return redelivery.monthly_redelivery_rollup(redelivery.redelivery_counts(i.attributed, daily))
 
 
 def _reason_shares(i: Inputs) -> DataFrame:
-    by_reason = i.redelivery_counts.filter(F.col("grain") == "reason").select("reason", "redeliveries")
+    counts = redelivery.redelivery_counts(i.attributed, {"reason": ["reason"]})
+    by_reason = counts.select("reason", "redeliveries")
     return redelivery.reason_share(by_reason)
 
 
@@ -258,7 +265,8 @@ def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_carrier_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most frequent carrier x reason pairs."""
-    pairs = Inputs(spark, data_dir).redelivery_counts.filter(F.col("grain") == "carrier_reason")
+    pairs = redelivery.redelivery_counts(Inputs(spark, data_dir).attributed,
+                                         {"carrier_reason": ["carrier_name", "reason"]})
     return redelivery.top_carrier_reasons(pairs.select("carrier_name", "reason", "redeliveries"))
 
 
@@ -280,8 +288,8 @@ def ranked_plate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_redelivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivery rate and fleet use per carrier and month."""
     i = Inputs(spark, data_dir)
-    return reports.carrier_redelivery_scorecard(i.delivery_counts, i.redelivery_counts,
-                                                i.fleet_offered, i.fleet_used)
+    red, dlv = _counts(i, "day_carrier")
+    return reports.carrier_redelivery_scorecard(dlv, red, i.fleet_offered, i.fleet_used)
 
 
 def approx_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,8 +401,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per month for management review."""
     i = Inputs(spark, data_dir)
-    return reports.monthly_operations_summary(i.combined_routes, i.delivery_counts, i.redelivery_counts,
-                                              i.fleet_offered, i.fleet_used, i.manifests)
+    red, dlv = _counts(i, "month")
+    return reports.monthly_operations_summary(i.combined_routes, dlv, red, i.fleet_offered, i.fleet_used,
+                                              i.manifests)
 
 
 # Jobs: each runs in a fresh folder under the session's shared checkpoint folder
