@@ -34,7 +34,7 @@ def test_latest_departure_within_tolerance(spark):
         occ(15, D(2025, 3, 5), company="30"),  # same invoice number, other company
         occ(16, None),
     ])
-    got = matching.match_departure(matching.keyed_incidents(incidents), matching.departures(invoices))
+    got = matching.match_departure(matching.keyed_incidents(incidents), invoices)
     by = {r.row_seq: r.departure_carrier for r in got.collect()}
     assert by == {10: None, 11: 41001, 12: 41002, 13: 41002, 14: None, 15: None, 16: None}
 
@@ -43,7 +43,7 @@ def test_first_departure_row_of_a_day_wins(spark):
     invoices = frame(spark, "invoices", [inv(5, D(2025, 3, 1, 8), 41001), inv(7, D(2025, 3, 1, 18), 41002),
                                          inv(6, D(2025, 3, 1, 9), 41003, plate=None)])
     incidents = frame(spark, "occurrences", [occ(1, D(2025, 3, 2))])
-    got = matching.match_departure(matching.keyed_incidents(incidents), matching.departures(invoices)).collect()
+    got = matching.match_departure(matching.keyed_incidents(incidents), invoices).collect()
     assert (got[0].departure_carrier, got[0].departure_plate) == (41001, "AAA1111")
 
 
