@@ -477,10 +477,10 @@ def _attributed_stream(spark: SparkSession, data_dir: str, base: str) -> str:
 def attribute_redeliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the incidents of ``data_dir`` as a stream and return the appended table."""
     from freightlens.sources.workspace import fresh_dir
-    from freightlens.streaming.redeliveries import ATTRIBUTED_SCHEMA
+    from freightlens.streaming.redeliveries import read_attributed
 
     path = _attributed_stream(spark, data_dir, fresh_dir(spark, "attribution-stream"))
-    return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(path).select(
+    return read_attributed(spark, path).select(
         "row_seq", "operation", "day", "customer_key", "reason", "carrier_code", "carrier_name", "plate")
 
 

@@ -45,6 +45,26 @@ def attribute_batch(spark: SparkSession, incidents: DataFrame, invoices: DataFra
         matching.attribute(scoped, relevant, matching.carrier_name_lookup(invoices), settings), settings)
 
 
+def append_unseen(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Append attributed rows whose ``row_seq`` is not stored yet (month-partitioned).
+
+    Only the month partitions the batch touches are read for the check, so a
+    replayed batch costs a scan of those months' keys, not of the table.
+    """
+    rows = rows.persist()
+    try:
+        if path_exists(spark, table_path):
+            months = [r["month"] for r in rows.select("month").distinct().collect()]
+            stored = spark.read.schema(ATTRIBUTED_SCHEMA).parquet(table_path)
+            touched = F.col("month").isin([m for m in months if m is not None])
+            if None in months:
+                touched = touched | F.col("month").isNull()
+            rows = rows.join(stored.filter(touched).select("row_seq"), "row_seq", "left_anti")
+        rows.write.mode("append").partitionBy("month").parquet(table_path)
+    finally:
+        rows.unpersist()
+
+
 def occurrence_stream(spark: SparkSession, source_dir: str, pattern: str = "occurrences*.parquet",
                       files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema_of("occurrences"))
@@ -62,10 +82,7 @@ def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, invoices
     def sink(batch: DataFrame, _: int) -> None:
         invoices = read_table(spark, invoices_dir, "invoices")
         rows = attribute_batch(spark, batch, invoices, settings)
-        if path_exists(spark, table_path):
-            done = spark.read.schema(ATTRIBUTED_SCHEMA).parquet(table_path).select("row_seq")
-            rows = rows.join(done, "row_seq", "left_anti")
-        rows.write.mode("append").parquet(table_path)
+        append_unseen(spark, rows, table_path)
 
     writer = (occurrence_stream(spark, source_dir, pattern).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -93,9 +110,21 @@ def upsert_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
      .partitionBy("month").parquet(path))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def daily_redeliveries_stream(spark: SparkSession, attributed_path: str, counts_path: str,
                               checkpoint: str, until_done: bool = True):
-    """Start (or resume) keeping per-(day, carrier) distinct redelivery counts current."""
+    """Start (or resume) keeping per-(day, carrier) distinct redelivery counts current.
+
+    The distinct-key state grows with the number of deliveries, so a session
+    that names no state store gets the RocksDB one (state on local disk,
+    snapshotted to the checkpoint) instead of executor memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(key, default) == default and not path_exists(spark, checkpoint):
+        spark.conf.set(key, ROCKSDB)
     keys = (spark.readStream.schema(ATTRIBUTED_SCHEMA).parquet(attributed_path)
             .filter(F.col("day").isNotNull() & F.col("carrier_name").isNotNull())
             .select("day", "carrier_name", "customer_key")
@@ -111,5 +140,11 @@ def daily_redeliveries_stream(spark: SparkSession, attributed_path: str, counts_
     return writer.start()
 
 
+def read_attributed(spark: SparkSession, path: str) -> DataFrame:
+    """The attributed-incident table with its declared column order."""
+    cols = [c.strip().split(" ")[0] for c in ATTRIBUTED_SCHEMA.split(",")]
+    return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(path).select(*cols)
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COUNTS_SCHEMA).parquet(path).select("day", "carrier_name", "redeliveries")

@@ -15,9 +15,9 @@ from freightlens.sources.report import write_report
 from freightlens.sources.tables import read_table
 from freightlens.streaming.landing import land_invoices_stream
 from freightlens.streaming.redeliveries import (
-    ATTRIBUTED_SCHEMA,
     attribute_redeliveries_stream,
     daily_redeliveries_stream,
+    read_attributed,
     read_counts,
 )
 
@@ -119,7 +119,7 @@ def test_streamed_attribution_and_counts_equal_the_batch_reports(spark, data_roo
     att, cnt = f"{scratch}/attributed", f"{scratch}/counts"
     attribute_redeliveries_stream(spark, incoming, d, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
     daily_redeliveries_stream(spark, att, cnt, f"{scratch}/c2")
-    streamed = spark.read.schema(ATTRIBUTED_SCHEMA).parquet(att).drop("customer_code")
+    streamed = read_attributed(spark, att).drop("customer_code")
     batch = queries.redelivery_attribution(spark, d)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     counts = sorted(map(tuple, read_counts(spark, cnt).collect()))
