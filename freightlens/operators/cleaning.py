@@ -156,6 +156,41 @@ def scope_invoices(
     )
 
 
+def scope_operations(
+    invoices: DataFrame,
+    scopes: dict[str, tuple[Iterable[int], str | None]],
+    state: str = DEFAULT.home_state,
+    renames: dict[str, dict[str, str]] | None = None,
+) -> DataFrame:
+    """Invoices of several disjoint operation scopes in one scan, tagged ``operation``.
+
+    ``scopes`` maps an operation to (carriers, company or None). A row takes the
+    first scope it falls in; scopes must not overlap (they are told apart by
+    company or by carrier), so this equals the union of :func:`scope_invoices`
+    per operation while reading the invoice table once.
+    """
+    comp = company_key("company")
+    carrier = F.col("carrier_code")
+    op = None
+    for name, (carriers, company) in scopes.items():
+        cond = carrier.isin(list(carriers))
+        if company is not None:
+            cond = cond & (comp == F.lit(company))
+        op = F.when(cond, F.lit(name)) if op is None else op.when(cond, F.lit(name))
+    tagged = invoices.filter(F.col("state") == F.lit(state)).withColumn("operation", op)
+    tagged = tagged.filter(F.col("operation").isNotNull())
+    name = F.col("carrier_name")
+    for operation, mapping in (renames or {}).items():
+        for old, new in mapping.items():
+            name = F.when((F.col("operation") == operation) & (name == F.lit(old)), F.lit(new)).otherwise(name)
+    day = day_of("ship_date")
+    return tagged.select(
+        "row_seq", "company", "invoice_no", day.alias("day"), month_text(day).alias("month"),
+        customer_key("customer_code").alias("customer_key"), "carrier_code",
+        name.alias("carrier_name"), "plate", "gross_weight", "customer_code", "city", "postcode",
+        "operation")
+
+
 def normalize_invoice_keys(invoices: DataFrame) -> DataFrame:
     """Typed join keys of invoice rows: padded company, integer customer, canonical plate."""
     return invoices.select(

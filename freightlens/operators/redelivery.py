@@ -19,7 +19,7 @@ from freightlens.functions.dates import period_filter
 from freightlens.functions.indexing import dense_index
 from freightlens.functions.keys import integral_code, plate_key
 from freightlens.functions.numbers import round_even, round_up
-from freightlens.operators.cleaning import scope_invoices
+from freightlens.operators.cleaning import scope_operations
 from freightlens.operators.grains import stack_grains
 from freightlens.operators.matching import channel_lookup
 
@@ -54,11 +54,11 @@ def scoped_deliveries(invoices: DataFrame, settings: Settings = DEFAULT) -> Data
     carrier for the partner company, its own fleet relabelled.
     """
     s = settings
-    primary = scope_invoices(invoices, s.primary_carriers, s.primary_company, s.home_state)
-    partner = scope_invoices(invoices, s.monitored_carriers, s.partner_company, s.home_state,
-                             renames=s.carrier_renames)
-    both = primary.withColumn("operation", F.lit("primary")).unionByName(
-        partner.withColumn("operation", F.lit("partner")))
+    both = scope_operations(
+        invoices,
+        {"primary": (s.primary_carriers, s.primary_company),
+         "partner": (s.monitored_carriers, s.partner_company)},
+        s.home_state, renames={"partner": s.carrier_renames})
     return both.withColumn("plate_key", plate_key("plate"))
 
 
