@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from freightlens.functions.keys import col_
 
@@ -40,3 +41,15 @@ def round_even(c: Column, places: int) -> Column:
 def round_up(c: Column, places: int) -> Column:
     """Half-up rounding (the dashboard's rounding)."""
     return F.round(c, places)
+
+
+def rounded_sum(c: str | Column, scale: int, places: int) -> Column:
+    """Sum rounded half-even to ``places``, computed exactly in decimals.
+
+    Each value is taken at its stated ``scale`` (3 for kilograms, 2 for
+    money) and summed as a decimal, so the total, and which way a tie such as
+    68.335 rounds, does not depend on how Spark partitioned or ordered the
+    rows. The result is a double.
+    """
+    dec = col_(c).cast(DecimalType(18, scale))
+    return F.bround(F.sum(dec), places).cast("double")

@@ -17,7 +17,7 @@ from freightlens.config import DEFAULT
 from freightlens.functions.dates import day_of
 from freightlens.functions.indexing import dense_index
 from freightlens.functions.keys import as_number, company_key, integral_code
-from freightlens.functions.numbers import round_even
+from freightlens.functions.numbers import rounded_sum
 from freightlens.operators.geography import clean_state, region_of
 
 FACT_KEYS = ["day", "company", "carrier_key", "carrier_label", "customer_key",
@@ -62,8 +62,8 @@ def volume_fact(rows: DataFrame) -> DataFrame:
     """Row count, weight (3 places) and value (2 places) per fact key."""
     return rows.groupBy(*FACT_KEYS).agg(
         F.count("*").cast("long").alias("invoices"),
-        round_even(F.sum("gross_weight"), 3).alias("weight"),
-        round_even(F.sum("goods_value"), 2).alias("value"),
+        rounded_sum("gross_weight", 3, 3).alias("weight"),
+        rounded_sum("goods_value", 2, 2).alias("value"),
     )
 
 

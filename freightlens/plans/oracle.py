@@ -38,6 +38,11 @@ def _plate_key(c: str) -> str:
     return f"(CASE WHEN {x} = '' THEN '(sem placa)' ELSE {x} END)"
 
 
+def _dsum(c: str, scale: int, places: int) -> str:
+    """Sum taken exactly in decimals at the value's scale, rounded half-even."""
+    return f"CAST(round_even(sum(CAST({c} AS DECIMAL(18, {scale}))), {places}) AS DOUBLE)"
+
+
 def _month(d: str) -> str:
     return f"strftime({d}, '%Y-%m')"
 
@@ -111,10 +116,12 @@ ROUTE_TOTALS_SQL = f"""
 WITH {COMBINED_ROUTES_CTE},
 t AS (
   SELECT coalesce(sum(adjusted_weight), 0) AS w, coalesce(sum(capacity), 0) AS c,
-         coalesce(sum(freight), 0) AS f, count(*) AS n, coalesce(sum(stops), 0) AS s
+         coalesce(sum(freight), 0) AS f, count(*) AS n, coalesce(sum(stops), 0) AS s,
+         coalesce({_dsum('adjusted_weight', 4, 2)}, 0) AS w2, coalesce({_dsum('capacity', 3, 2)}, 0) AS c2,
+         coalesce({_dsum('freight', 2, 2)}, 0) AS f2
   FROM combined
 )
-SELECT round_even(w, 2) AS weight, round_even(c, 2) AS capacity, round_even(f, 2) AS freight,
+SELECT w2 AS weight, c2 AS capacity, f2 AS freight,
        CAST(n AS BIGINT) AS vehicles, CAST(s AS BIGINT) AS stops,
        round_even(CASE WHEN w > 0 THEN f / w ELSE 0 END, 4) AS cost_per_kg,
        round_even(CASE WHEN c > 0 THEN 100 * w / c ELSE 0 END, 2) AS occupancy,
@@ -278,8 +285,8 @@ FROM g ORDER BY saving DESC, city LIMIT 12
 
 FREIGHT_SAVINGS_JOB_SQL = f"""
 WITH m AS ({CLEAN_MANIFESTS_SQL})
-SELECT month, round_even(sum(saving), 2) AS saving, round_even(sum(dedicated_freight), 2) AS dedicated_freight,
-       round_even(sum(shared_freight), 2) AS shared_freight, round_even(sum(gross_weight), 1) AS weight,
+SELECT month, {_dsum('saving', 2, 2)} AS saving, {_dsum('dedicated_freight', 2, 2)} AS dedicated_freight,
+       {_dsum('shared_freight', 2, 2)} AS shared_freight, {_dsum('gross_weight', 3, 1)} AS weight,
        CAST(sum(vehicles) AS BIGINT) AS vehicles, CAST(count(*) AS BIGINT) AS manifests
 FROM m GROUP BY month
 """
@@ -673,13 +680,13 @@ FROM t
 DEDICATED_TOTALS_SQL = f"""
 WITH o AS ({CLEAN_LOAD_ORDERS_SQL})
 SELECT 'all' AS grain, CAST(NULL AS DATE) AS day, CAST(NULL AS VARCHAR) AS month,
-       round_even(coalesce(sum(weight), 0), 2) AS weight, CAST(count(DISTINCT vehicle_key) AS BIGINT) AS vehicles,
+       coalesce({_dsum('weight', 3, 2)}, 0) AS weight, CAST(count(DISTINCT vehicle_key) AS BIGINT) AS vehicles,
        CAST(count(DISTINCT delivery_key) AS BIGINT) AS deliveries FROM o
 UNION ALL
-SELECT 'day', day, NULL, round_even(sum(weight), 2), count(DISTINCT vehicle_key), count(DISTINCT delivery_key)
+SELECT 'day', day, NULL, {_dsum('weight', 3, 2)}, count(DISTINCT vehicle_key), count(DISTINCT delivery_key)
 FROM o GROUP BY day
 UNION ALL
-SELECT 'month', NULL, month, round_even(sum(weight), 2), count(DISTINCT vehicle_key),
+SELECT 'month', NULL, month, {_dsum('weight', 3, 2)}, count(DISTINCT vehicle_key),
        count(DISTINCT delivery_key)
 FROM o GROUP BY month
 """
@@ -688,7 +695,7 @@ PLANNED_DELIVERIES_SQL = f"""
 WITH o AS ({PLANNED_ORDERS_SQL}),
 f AS (SELECT delivery_key, day, customer, city, state,
              row_number() OVER (PARTITION BY delivery_key ORDER BY row_seq) AS rn FROM o),
-w AS (SELECT delivery_key, round_even(sum(weight), 2) AS weight FROM o GROUP BY delivery_key)
+w AS (SELECT delivery_key, {_dsum('weight', 3, 2)} AS weight FROM o GROUP BY delivery_key)
 SELECT f.delivery_key, f.day, f.customer, f.city, f.state, w.weight
 FROM f JOIN w USING (delivery_key) WHERE rn = 1
 """
@@ -717,8 +724,8 @@ vr AS (
 ),
 fact AS (
   SELECT day, company, carrier_key, carrier_label, customer_key, customer_label, state, city,
-         CAST(count(*) AS BIGINT) AS invoices, round_even(sum(gross_weight), 3) AS weight,
-         round_even(sum(goods_value), 2) AS value
+         CAST(count(*) AS BIGINT) AS invoices, {_dsum('gross_weight', 3, 3)} AS weight,
+         {_dsum('goods_value', 2, 2)} AS value
   FROM vr GROUP BY ALL
 )"""
 
@@ -848,6 +855,218 @@ SQL: dict[str, str] = {
 }
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _areas_cte() -> str:
+    from freightlens import config
+
+    zones = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in config.CAPITAL_ZONES.items())
+    display = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in config.CITY_DISPLAY_NAMES.items())
+    particles = _sql_list(config.NAME_PARTICLES)
+    digits = "regexp_replace(regexp_replace(trim(coalesce(postcode, '')), '\\.0$', ''), '[^0-9]', '', 'g')"
+    padded = f"(CASE WHEN length({digits}) < 8 THEN lpad({digits}, 8, '0') ELSE {digits} END)"
+    title = ("array_to_string(list_transform(string_split(regexp_replace(lower(trim(city_n)), '\\s+', ' ', 'g'), ' '), "
+             f"lambda w, i: CASE WHEN i > 1 AND w IN ({particles}) THEN w ELSE upper(w[1]) || w[2:] END), ' ')")
+    return f"""
+geo AS (
+  SELECT 'primary' AS operation, row_seq, CAST(ship_date AS DATE) AS day, {_customer_key('customer_code')} AS customer_key,
+         invoice_no, gross_weight, upper(trim(city)) AS city_n, substr({padded}, 1, 2) AS zone_code
+  FROM invoices
+  WHERE state = 'SP' AND carrier_code IN ({PRIMARY_CARRIERS}) AND {_company_key('company')} = '09'
+  UNION ALL
+  SELECT 'partner', row_seq, CAST(ship_date AS DATE), {_customer_key('customer_code')}, invoice_no, gross_weight,
+         upper(trim(city)), substr({padded}, 1, 2)
+  FROM invoices WHERE state = 'SP' AND carrier_code = 41900
+),
+areas AS (
+  SELECT *,
+    CASE WHEN city_n IN ({_sql_list(config.CAPITAL_NAMES)}) THEN 'Capital'
+         WHEN city_n IN ({_sql_list(config.COAST_CITIES)}) THEN 'Litoral'
+         WHEN city_n IN ({_sql_list(config.METRO_CITIES)}) THEN 'RMSP' ELSE 'Interior' END AS block,
+    CASE WHEN city_n IN ({_sql_list(config.CAPITAL_NAMES)}) THEN coalesce(CASE zone_code {zones} END, 'Sem CEP')
+         ELSE coalesce(CASE city_n {display} END, {title}) END AS area
+  FROM geo
+)"""
+
+
+CLASSIFY_AREA_SQL = f"""
+WITH {_areas_cte()}
+SELECT row_seq, block, area FROM areas
+"""
+
+DELIVERIES_BY_AREA_SQL = f"""
+WITH {_areas_cte()}
+SELECT operation, day, block, area, CAST(count(DISTINCT customer_key) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices,
+       CAST(round_even(sum(CAST(coalesce(gross_weight, 0) AS DECIMAL(18, 3))), 2) AS DOUBLE) AS weight
+FROM areas WHERE day IS NOT NULL GROUP BY operation, day, block, area
+"""
+
+REDELIVERY_BY_CHANNEL_SQL = f"""
+WITH {ATTRIBUTION_CTE}, {CHANNEL_LOOKUP_CTE}, {SCOPED_CTE},
+rch AS (
+  SELECT red.day, coalesce(c.channel, '(sem cadastro)') AS channel, red.customer_key, red.net_weight
+  FROM red LEFT JOIN channels c ON {_integral('red.customer_code')} = c.customer_no WHERE red.day IS NOT NULL
+),
+r AS (SELECT day, channel, count(DISTINCT customer_key) AS redeliveries, sum(coalesce(net_weight, 0)) AS weight
+      FROM rch GROUP BY day, channel),
+ich AS (
+  SELECT sc.operation, sc.day, coalesce(c.channel, '(sem cadastro)') AS channel, sc.customer_key
+  FROM sc LEFT JOIN channels c ON {_integral('sc.customer_code')} = c.customer_no WHERE sc.day IS NOT NULL
+),
+d AS (SELECT day, channel, sum(n) AS deliveries FROM (
+        SELECT operation, day, channel, count(DISTINCT customer_key) AS n FROM ich GROUP BY ALL) GROUP BY ALL)
+SELECT r.day, r.channel, CAST(r.redeliveries AS BIGINT) AS redeliveries, r.weight,
+       CAST(coalesce(d.deliveries, 0) AS BIGINT) AS deliveries
+FROM r LEFT JOIN d ON r.day = d.day AND r.channel = d.channel
+"""
+
+ROUTE_KPI_CUBE_SQL = f"""
+WITH {COMBINED_ROUTES_CTE},
+tagged AS (
+  SELECT *, coalesce(distance_band, 0) AS band FROM combined
+),
+scoped AS (
+  SELECT operation AS scope, * FROM tagged
+  UNION ALL SELECT 'combined', * FROM tagged
+  UNION ALL SELECT 'near', * FROM tagged WHERE band IN (1, 2)
+  UNION ALL SELECT 'far', * FROM tagged WHERE band >= 3
+  UNION ALL SELECT 'afternoon', * FROM tagged WHERE operation = 'primary' AND route_tag = 'VESPERTINA'
+  UNION ALL SELECT 'afternoon_tl', * FROM tagged
+    WHERE operation = 'primary' AND route_tag = 'VESPERTINA' AND driver_tag = 'TL'
+  UNION ALL SELECT 'fresh', * FROM tagged WHERE operation = 'primary' AND route_tag = 'FRESCAL'
+),
+g AS (
+  SELECT scope, 'day' AS grain, day, CAST(NULL AS VARCHAR) AS month, CAST(NULL AS VARCHAR) AS vehicle_type,
+         sum(adjusted_weight) AS weight, sum(capacity) AS capacity, sum(freight) AS freight, sum(stops) AS stops,
+         count(route_id) AS vehicles
+  FROM scoped WHERE day IS NOT NULL AND scope NOT IN ('near', 'far') GROUP BY scope, day
+  UNION ALL
+  SELECT scope, 'month', NULL, month, NULL, sum(adjusted_weight), sum(capacity), sum(freight), sum(stops),
+         count(route_id)
+  FROM scoped WHERE month IS NOT NULL AND scope NOT IN ('near', 'far') GROUP BY scope, month
+  UNION ALL
+  SELECT scope, 'vehicle_type', NULL, NULL, vehicle_type, sum(adjusted_weight), sum(capacity), sum(freight),
+         sum(stops), count(route_id)
+  FROM scoped WHERE vehicle_type IS NOT NULL GROUP BY scope, vehicle_type
+  UNION ALL
+  SELECT scope, 'day_vehicle', day, NULL, vehicle_type, sum(adjusted_weight), sum(capacity), sum(freight),
+         sum(stops), count(route_id)
+  FROM scoped WHERE day IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY scope, day, vehicle_type
+  UNION ALL
+  SELECT scope, 'month_vehicle', NULL, month, vehicle_type, sum(adjusted_weight), sum(capacity), sum(freight),
+         sum(stops), count(route_id)
+  FROM scoped WHERE month IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY scope, month, vehicle_type
+)
+SELECT scope, grain, day, month, vehicle_type, weight, capacity, freight, stops,
+       CAST(vehicles AS BIGINT) AS vehicles,
+       CASE WHEN weight > 0 THEN freight / weight ELSE 0 END AS cost_per_kg,
+       CASE WHEN capacity > 0 THEN 100 * weight / capacity ELSE 0 END AS occupancy
+FROM g
+"""
+
+SCORE_TARGETS_SQL = f"""
+WITH k AS ({ROUTE_KPIS_SQL})
+SELECT day, month, vehicle_type, operation, round(occupancy, 0) >= 84 AS occupancy_pass,
+       round(cost_per_kg, 2) <= 0.67 AS cost_pass,
+       CASE WHEN occupancy >= 84 THEN 'high' WHEN occupancy >= 60 THEN 'mid' ELSE 'low' END AS occupancy_tier,
+       occupancy - 84 AS occupancy_gap, cost_per_kg - 0.67 AS cost_gap
+FROM k
+"""
+
+CARRIER_REDELIVERY_SCORECARD_SQL = f"""
+WITH {REDELIVERY_COUNTS_CTE}, {DELIVERY_COUNTS_CTE}, {FLEET_CTE},
+d AS (SELECT strftime(day, '%Y-%m') AS month, carrier_name, sum(deliveries) AS deliveries
+      FROM dc WHERE grain = 'day_carrier' GROUP BY ALL),
+r AS (SELECT strftime(day, '%Y-%m') AS month, carrier_name, sum(redeliveries) AS redeliveries
+      FROM rc WHERE grain = 'day_carrier' GROUP BY ALL),
+o AS (SELECT day, carrier_name, count(*) AS offered FROM fo
+      WHERE day IS NOT NULL AND carrier_name IS NOT NULL GROUP BY ALL),
+u AS (SELECT day, carrier_name, count(*) AS used FROM fu
+      WHERE day IS NOT NULL AND carrier_name IS NOT NULL GROUP BY ALL),
+f AS (SELECT strftime(o.day, '%Y-%m') AS month, o.carrier_name, sum(o.offered) AS offered,
+             sum(coalesce(u.used, 0)) AS used
+      FROM o LEFT JOIN u ON o.day = u.day AND o.carrier_name = u.carrier_name GROUP BY ALL),
+k AS (SELECT month, carrier_name FROM d UNION SELECT month, carrier_name FROM r
+      UNION SELECT month, carrier_name FROM f),
+j AS (
+  SELECT k.month, k.carrier_name, CAST(coalesce(d.deliveries, 0) AS BIGINT) AS deliveries,
+         CAST(coalesce(r.redeliveries, 0) AS BIGINT) AS redeliveries,
+         CAST(coalesce(f.offered, 0) AS BIGINT) AS offered, CAST(coalesce(f.used, 0) AS BIGINT) AS used
+  FROM k LEFT JOIN d USING (month, carrier_name) LEFT JOIN r USING (month, carrier_name)
+  LEFT JOIN f USING (month, carrier_name)
+)
+SELECT month, carrier_name, deliveries, redeliveries,
+       CASE WHEN deliveries <> 0 THEN 100.0 * redeliveries / deliveries END AS redelivery_rate,
+       offered, used, CASE WHEN offered <> 0 THEN 100.0 * used / offered END AS utilisation
+FROM j
+"""
+
+MONTHLY_OPERATIONS_SUMMARY_SQL = f"""
+WITH {COMBINED_ROUTES_CTE}, {REDELIVERY_COUNTS_CTE}, {DELIVERY_COUNTS_CTE}, {FLEET_CTE},
+rk AS (SELECT month, sum(adjusted_weight) AS w, sum(capacity) AS c, sum(freight) AS f
+       FROM combined WHERE month IS NOT NULL GROUP BY month),
+k AS (SELECT month, CASE WHEN c > 0 THEN 100 * w / c ELSE 0 END AS occupancy,
+             CASE WHEN w > 0 THEN f / w ELSE 0 END AS cost_per_kg FROM rk),
+rp AS (
+  SELECT coalesce(r.month, d.month) AS month, coalesce(r.redeliveries, 0) AS redeliveries,
+         coalesce(d.deliveries, 0) AS deliveries
+  FROM (SELECT month, redeliveries FROM rc WHERE grain = 'month') r
+  FULL JOIN (SELECT month, deliveries FROM dc WHERE grain = 'month') d ON r.month = d.month
+),
+fl AS (SELECT o.month, o.n AS offered, coalesce(u.n, 0) AS used,
+              round_even(100.0 * coalesce(u.n, 0) / o.n, 2) AS utilisation
+       FROM (SELECT month, count(*) AS n FROM fo GROUP BY month) o
+       LEFT JOIN (SELECT month, count(*) AS n FROM fu GROUP BY month) u ON o.month = u.month),
+sv AS (SELECT month, saving FROM ({FREIGHT_SAVINGS_JOB_SQL})),
+months AS (SELECT month FROM k UNION SELECT month FROM rp UNION SELECT month FROM fl UNION SELECT month FROM sv)
+SELECT months.month, k.occupancy, k.cost_per_kg, CAST(coalesce(rp.deliveries, 0) AS BIGINT) AS deliveries,
+       CAST(coalesce(rp.redeliveries, 0) AS BIGINT) AS redeliveries,
+       CASE WHEN rp.month IS NULL THEN NULL WHEN rp.deliveries > 0
+            THEN round(100.0 * rp.redeliveries / rp.deliveries, 2) ELSE 0 END AS redelivery_rate,
+       CAST(coalesce(fl.offered, 0) AS BIGINT) AS offered, CAST(coalesce(fl.used, 0) AS BIGINT) AS used,
+       fl.utilisation, sv.saving
+FROM months LEFT JOIN k USING (month) LEFT JOIN rp USING (month) LEFT JOIN fl USING (month)
+LEFT JOIN sv USING (month)
+WHERE months.month IS NOT NULL
+"""
+
+LATEST_PERIOD_SQL = f"""
+WITH {COMBINED_ROUTES_CTE},
+days AS (SELECT DISTINCT day FROM combined WHERE day IS NOT NULL),
+top AS (SELECT max(strftime(day, '%Y-%m')) AS m FROM days)
+SELECT day, strftime(day, '%Y-%m') AS month FROM days, top WHERE strftime(day, '%Y-%m') = top.m
+"""
+
+DIMENSION_VALUES_SQL = f"""
+WITH {COMBINED_ROUTES_CTE}, {ATTRIBUTION_CTE},
+ds AS (
+  SELECT 'route' AS dataset, day FROM combined
+  UNION ALL SELECT 'redelivery', day FROM red
+  UNION ALL SELECT 'fleet', CAST(day AS DATE) FROM fleet_offered
+  UNION ALL SELECT 'savings', CAST(ship_date AS DATE) FROM manifests
+),
+b AS (SELECT dataset, min(day) AS first_day, max(day) AS last_day FROM ds WHERE day IS NOT NULL GROUP BY dataset),
+v AS (SELECT DISTINCT dataset, 'month' AS kind, strftime(day, '%Y-%m') AS value FROM ds WHERE day IS NOT NULL
+      UNION SELECT DISTINCT dataset, 'day', strftime(day, '%Y-%m-%d') FROM ds WHERE day IS NOT NULL)
+SELECT v.dataset, v.kind, v.value, b.first_day, b.last_day FROM v JOIN b USING (dataset)
+"""
+
+SQL.update({
+    "classify_area": CLASSIFY_AREA_SQL,
+    "deliveries_by_area": DELIVERIES_BY_AREA_SQL,
+    "redelivery_by_channel": REDELIVERY_BY_CHANNEL_SQL,
+    "route_kpi_cube": ROUTE_KPI_CUBE_SQL,
+    "score_targets": SCORE_TARGETS_SQL,
+    "carrier_redelivery_scorecard": CARRIER_REDELIVERY_SCORECARD_SQL,
+    "monthly_operations_summary": MONTHLY_OPERATIONS_SUMMARY_SQL,
+    "latest_period": LATEST_PERIOD_SQL,
+    "dimension_values": DIMENSION_VALUES_SQL,
+})
+
+
 def all_sql() -> dict[str, str]:
     """Report name -> reference SQL."""
     return dict(SQL)
