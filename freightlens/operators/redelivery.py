@@ -195,14 +195,14 @@ def reason_share(by_reason: DataFrame) -> DataFrame:
     """Each reason's percent of the sum of reason counts (2 places, half-even).
 
     ``by_reason`` has one row per reason with ``redeliveries``. The total is a
-    one-row aggregate joined back (a broadcast of one row), so no window
-    gathers the table in one task.
+    scalar subquery (a one-row aggregate evaluated once), so neither a window
+    nor a join gathers the table in one task.
     """
-    total = by_reason.agg(F.sum("redeliveries").alias("total")).withColumn("one", F.lit(1))
-    j = by_reason.withColumn("one", F.lit(1)).join(F.broadcast(total), "one")
-    share = F.when(F.col("total") > 0,
-                   round_even(F.lit(100.0) * F.col("redeliveries") / F.col("total"), 2)).otherwise(F.lit(0.0))
-    return j.select("reason", F.col("redeliveries").cast("long").alias("redeliveries"), share.alias("share"))
+    total = F.coalesce(by_reason.agg(F.sum("redeliveries")).scalar(), F.lit(0))
+    share = F.when(total > 0,
+                   round_even(F.lit(100.0) * F.col("redeliveries") / total, 2)).otherwise(F.lit(0.0))
+    return by_reason.select("reason", F.col("redeliveries").cast("long").alias("redeliveries"),
+                            share.alias("share"))
 
 
 def ranked_top(df: DataFrame, order: Sequence[F.Column], k: int, rank_name: str = "rank") -> DataFrame:
@@ -234,7 +234,7 @@ def invoices_of_flagged_trucks(scoped: DataFrame, attributed: DataFrame) -> Data
     A left-semi join per operation: each invoice row appears once however many
     redeliveries its truck had.
     """
-    trucks = attributed.select("operation", "carrier_name", F.col("plate").alias("plate_key"))
+    trucks = attributed.select("operation", "carrier_name", F.col("plate").alias("plate_key")).distinct()
     return scoped.join(trucks, ["operation", "carrier_name", "plate_key"], "left_semi")
 
 

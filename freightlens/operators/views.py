@@ -12,19 +12,19 @@ def dimension_values(datasets: dict[str, DataFrame]) -> DataFrame:
     """Sorted-choice rows: distinct months and days per dataset, with first and last day.
 
     Each dataset needs a ``day`` column. Values are text (``yyyy-MM`` and
-    ``yyyy-MM-dd``); nulls are excluded.
+    ``yyyy-MM-dd``); nulls are excluded. First and last day are scalar
+    subqueries over the dataset's distinct days.
     """
     parts = []
     for name, df in datasets.items():
         days = df.select("day").filter(F.col("day").isNotNull()).distinct()
-        bounds = days.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        first, last = days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar()
         values = days.select(F.explode(F.array(
             F.struct(F.lit("month").alias("kind"), month_text("day").alias("value")),
             F.struct(F.lit("day").alias("kind"), day_text("day").alias("value")),
         )).alias("v")).select("v.*").distinct()
-        parts.append(values.withColumn("one", F.lit(1))
-                     .join(F.broadcast(bounds.withColumn("one", F.lit(1))), "one")
-                     .select(F.lit(name).alias("dataset"), "kind", "value", "first_day", "last_day"))
+        parts.append(values.select(F.lit(name).alias("dataset"), "kind", "value",
+                                   first.alias("first_day"), last.alias("last_day")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -34,13 +34,13 @@ def dimension_values(datasets: dict[str, DataFrame]) -> DataFrame:
 def latest_period(df: DataFrame, level: str = "month") -> DataFrame:
     """Rows of ``df`` in its latest month (or latest day); needs ``day``.
 
-    The maximum is a one-row aggregate joined back by equality, so the rows
-    never gather in one task.
+    The latest day is a scalar subquery (a one-row aggregate), so the rows are
+    only filtered, never gathered in one task.
     """
-    key = month_text("day") if level == "month" else F.col("day")
-    keyed = df.withColumn("_period", key)
-    top = keyed.agg(F.max("_period").alias("_period")).filter(F.col("_period").isNotNull())
-    return keyed.join(F.broadcast(top), "_period", "left_semi").drop("_period")
+    last = df.agg(F.max("day")).scalar()
+    if level == "month":
+        return df.filter(month_text("day") == month_text(last))
+    return df.filter(F.col("day") == last)
 
 
 def relative_to_max(df: DataFrame, measure: str, label: str | None = None,
@@ -48,7 +48,6 @@ def relative_to_max(df: DataFrame, measure: str, label: str | None = None,
     """Add ``pct``: 100 x |measure| / max |measure| over the non-total rows (0 if that is 0)."""
     body = df if label is None else df.filter(
         F.col(label).isNull() | (F.col(label) != F.lit(total_label)))
-    top = body.agg(F.max(F.abs(F.col(measure))).alias("_top")).withColumn("_one", F.lit(1))
-    j = df.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one", "left")
-    pct = F.when(F.col("_top") > 0, F.lit(100.0) * F.abs(F.col(measure)) / F.col("_top")).otherwise(F.lit(0.0))
-    return j.withColumn("pct", pct).drop("_one", "_top")
+    top = body.agg(F.max(F.abs(F.col(measure)))).scalar()
+    pct = F.when(top > 0, F.lit(100.0) * F.abs(F.col(measure)) / top).otherwise(F.lit(0.0))
+    return df.withColumn("pct", pct)

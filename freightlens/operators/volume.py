@@ -96,26 +96,21 @@ def volume_summary(fact: DataFrame, groups: Iterable[str] = SUMMARY_GROUPS) -> D
     """Invoices, weight, value and distinct (day, customer, carrier) deliveries per breakdown.
 
     Deliveries are not additive over groups: each breakdown counts its own.
+    Every fact row is expanded once per breakdown and one aggregate computes
+    all of them.
     """
     src = fact.withColumn("region", region_of("state"))
-    parts = []
-    for g in groups:
-        measures = [
-            F.sum("invoices").cast("long").alias("invoices"),
-            F.sum("weight").alias("weight"),
-            F.sum("value").alias("value"),
-            F.count_distinct("day", "customer_key", "carrier_key").cast("long").alias("deliveries"),
-        ]
-        if g == "none":
-            agg = src.agg(*measures).select(F.lit(None).cast("string").alias("group_value"), "*")
-        else:
-            agg = src.groupBy(F.col(g).alias("group_value")).agg(*measures)
-        parts.append(agg.select(F.lit(g).alias("group_by"), "group_value", "invoices", "weight",
-                                "value", "deliveries"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    variants = [F.struct(F.lit(g).alias("group_by"),
+                         (F.lit(None).cast("string") if g == "none" else F.col(g)).alias("group_value"))
+                for g in groups]
+    expanded = src.select(F.explode(F.array(*variants)).alias("g"), "invoices", "weight", "value", "day",
+                          "customer_key", "carrier_key").select("g.*", "*").drop("g")
+    return expanded.groupBy("group_by", "group_value").agg(
+        F.sum("invoices").cast("long").alias("invoices"),
+        F.sum("weight").alias("weight"),
+        F.sum("value").alias("value"),
+        F.count_distinct("day", "customer_key", "carrier_key").cast("long").alias("deliveries"),
+    )
 
 
 def non_integer_codes(invoices: DataFrame) -> Column:
