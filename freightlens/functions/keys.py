@@ -28,7 +28,8 @@ def pad_code(c: Column, width: int = 2) -> Column:
 
 def strip_float_suffix(c: str | Column) -> Column:
     """Drop one trailing ``.0`` left by a spreadsheet that stored a code as float."""
-    return F.regexp_replace(col_(c), r"\.0$", "")
+    x = col_(c)
+    return F.when(x.endswith(".0"), x.substr(F.lit(1), F.length(x) - 2)).otherwise(x)
 
 
 def company_key(c: str | Column = "company") -> Column:

@@ -14,7 +14,7 @@ def ptbr_number(text: str | Column) -> Column:
 
     ``'3.591,42'`` gives 3591.42 and ``'35.5'`` gives 355; unreadable gives null.
     """
-    t = F.translate(F.regexp_replace(F.trim(col_(text)), r"\.", ""), ",", ".")
+    t = F.translate(F.translate(F.trim(col_(text)), ".", ""), ",", ".")
     d = t.try_cast("double")
     return F.when(~F.isnan(d), d)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from freightlens.config import NAME_PARTICLES
-from freightlens.functions.keys import col_
+from freightlens.functions.keys import col_, strip_float_suffix
 
 
 def literal_map(mapping: Mapping[str, str]) -> Column:
@@ -45,6 +45,6 @@ def display_place(name: str | Column, overrides: Mapping[str, str],
 
 def postcode_digits(c: str | Column, width: int = 8) -> Column:
     """Postcode as digits only, a float ``.0`` removed first, zero-padded to ``width``."""
-    raw = F.regexp_replace(F.trim(F.coalesce(col_(c), F.lit(""))), r"\.0$", "")
+    raw = strip_float_suffix(F.trim(F.coalesce(col_(c), F.lit(""))))
     digits = F.regexp_replace(raw, r"[^0-9]", "")
     return F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
