@@ -9,6 +9,7 @@ missing blocks from lineage.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -34,6 +35,8 @@ from freightlens.sources.landing import land_export
 from freightlens.sources.report import write_report
 from freightlens.sources.tables import DATE_COLUMNS, SCHEMAS, read_table
 
+log = logging.getLogger(__name__)
+
 
 def national_volume_job(spark: SparkSession, data_dir: str, out_dir: str,
                         settings: Settings = DEFAULT) -> dict[str, str]:
@@ -176,8 +179,15 @@ def dashboard_report_job(spark: SparkSession, data_dir: str, out_dir: str,
     for name in shared:
         getattr(i, name).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_report(spark, dashboard_datasets(i), f"{out_dir}/report",
-                            generated_at or datetime.now(timezone.utc))
+        manifest = write_report(spark, dashboard_datasets(i), f"{out_dir}/report",
+                                generated_at or datetime.now(timezone.utc))
+        # The audit is a handful of rows; log it so operators see fallbacks per run.
+        audit = spark.read.schema("check string, count bigint, weight double, value double").json(
+            f"{out_dir}/report/quality_report")
+        for row in audit.collect():
+            if row["count"]:
+                log.warning("data quality: %s = %s", row["check"], row["count"])
+        return manifest
     finally:
         for name in shared:
             getattr(i, name).unpersist()

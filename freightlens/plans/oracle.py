@@ -1054,7 +1054,39 @@ v AS (SELECT DISTINCT dataset, 'month' AS kind, strftime(day, '%Y-%m') AS value
 SELECT v.dataset, v.kind, v.value, b.first_day, b.last_day FROM v JOIN b USING (dataset)
 """
 
+AREA_DELIVERIES_BY_MONTH_SQL = f"""
+WITH {_areas_cte()}
+SELECT operation, strftime(day, '%Y-%m') AS month, block, area,
+       CAST(count(DISTINCT CAST(day AS VARCHAR) || '|' || customer_key) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices,
+       CAST(round_even(sum(CAST(coalesce(gross_weight, 0) AS DECIMAL(18, 3))), 2) AS DOUBLE) AS weight
+FROM areas WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+OUT_OF_HOURS_BY_CHANNEL_SQL = REDELIVERY_BY_CHANNEL_SQL.replace(
+    "WHERE red.day IS NOT NULL", "WHERE red.day IS NOT NULL AND red.reason = 'FORA DE HORARIO'")
+
+SAVINGS_BY_CITY_SQL = f"""
+WITH m AS ({CLEAN_MANIFESTS_SQL}),
+g AS (
+  SELECT city, sum(saving) AS saving, sum(shared_freight) AS shared_freight,
+         sum(dedicated_freight) AS dedicated_freight, sum(gross_weight) AS weight, count(*) AS manifests
+  FROM m WHERE city IS NOT NULL GROUP BY city
+),
+top AS (SELECT max(abs(saving)) AS top FROM g)
+SELECT city, saving, shared_freight, dedicated_freight, weight, CAST(manifests AS BIGINT) AS manifests,
+       CASE WHEN top > 0 THEN 100 * abs(saving) / top ELSE 0 END AS share
+FROM g, top
+UNION ALL
+SELECT 'TOTAL', coalesce(sum(saving), 0), coalesce(sum(shared_freight), 0), coalesce(sum(dedicated_freight), 0),
+       coalesce(sum(gross_weight), 0), CAST(count(*) AS BIGINT), NULL
+FROM m
+"""
+
 SQL.update({
+    "area_deliveries_by_month": AREA_DELIVERIES_BY_MONTH_SQL,
+    "out_of_hours_by_channel": OUT_OF_HOURS_BY_CHANNEL_SQL,
+    "savings_by_city": SAVINGS_BY_CITY_SQL,
     "classify_area": CLASSIFY_AREA_SQL,
     "deliveries_by_area": DELIVERIES_BY_AREA_SQL,
     "redelivery_by_channel": REDELIVERY_BY_CHANNEL_SQL,

@@ -130,6 +130,12 @@ def deliveries_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.deliveries_by_area(scoped)
 
 
+def area_deliveries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-state deliveries, invoices and weight per operation, month, block and area."""
+    scoped = geography.geography_scopes(Inputs(spark, data_dir).raw.invoices)
+    return geography.area_deliveries_by_month(scoped)
+
+
 def add_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro-region of each state that invoices name."""
     return geography.add_region(Inputs(spark, data_dir).raw.invoices)
@@ -173,6 +179,11 @@ def savings_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings.savings_by_model(Inputs(spark, data_dir).manifests)
 
 
+def savings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Savings per destination city with a TOTAL row."""
+    return savings.savings_by_city(Inputs(spark, data_dir).manifests)
+
+
 def top_saving_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve cities with the largest positive saving."""
     return savings.top_saving_cities(Inputs(spark, data_dir).manifests)
@@ -240,6 +251,13 @@ def redelivery_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.redelivery_by_channel(i.attributed_with_channel, i.scoped, i.raw.customer_channels)
 
 
+def out_of_hours_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-hours redeliveries and net weight per day and sales channel."""
+    i = Inputs(spark, data_dir)
+    return redelivery.redelivery_by_channel(i.attributed_with_channel, i.scoped, i.raw.customer_channels,
+                                            reason=i.settings.out_of_hours_reason)
+
+
 def monthly_redelivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries by carrier, reason and pair, re-summed from daily counts (all periods)."""
     i = Inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,9 +24,10 @@ def write_report(spark: SparkSession, datasets: Mapping[str, DataFrame], path: s
     rows = []
     for name, df in datasets.items():
         target = f"{path}/{name}"
-        df.write.mode("overwrite").json(target)
-        count = spark.read.schema(df.schema).json(target).count()
-        rows.append((name, int(count), target, stamp))
+        # The record count is gathered while writing (one job per dataset).
+        seen = Observation(f"report-{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("records")).write.mode("overwrite").json(target)
+        rows.append((name, int(seen.get.get("records", 0)), target, stamp))
     manifest = spark.createDataFrame(
         rows, "dataset string, records bigint, path string, generated_at string")
     manifest.write.mode("overwrite").json(f"{path}/_manifest")
