@@ -105,7 +105,7 @@ def loads_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         "pending_deliveries": i.pending,
         "backlog_totals": loads.backlog_totals(i.pending, planned),
     }
-    return write_report(spark, datasets, out_dir)
+    return write_report(spark, datasets, out_dir, parallelism=4)
 
 
 LANDED_TABLES = ("routes", "partner_routes", "invoices", "occurrences", "customer_channels",
@@ -167,20 +167,23 @@ def dashboard_datasets(i: Inputs) -> dict[str, DataFrame]:
 
 def dashboard_report_job(spark: SparkSession, data_dir: str, out_dir: str,
                          settings: Settings = DEFAULT,
-                         generated_at: datetime | None = None) -> DataFrame:
+                         generated_at: datetime | None = None,
+                         report_parallelism: int = 4) -> DataFrame:
     """The nightly job: land the exports, then compute and write every dashboard dataset.
 
     The attributed redeliveries and the scoped invoices feed most datasets, so
-    they are persisted once. Returns the report manifest.
+    they are persisted and computed once; the datasets are then written by
+    ``report_parallelism`` concurrent jobs. Returns the report manifest.
     """
     landed = land_all(spark, data_dir, f"{out_dir}/landed")
     i = Inputs(spark, landed, settings)
     shared = ("attributed_all", "scoped", "delivery_counts", "redelivery_counts")
     for name in shared:
-        getattr(i, name).persist(StorageLevel.MEMORY_AND_DISK)
+        # Computed once, before the concurrent writes that all read them.
+        getattr(i, name).persist(StorageLevel.MEMORY_AND_DISK).count()
     try:
         manifest = write_report(spark, dashboard_datasets(i), f"{out_dir}/report",
-                                generated_at or datetime.now(timezone.utc))
+                                generated_at or datetime.now(timezone.utc), parallelism=report_parallelism)
         # The audit is a handful of rows; log it so operators see fallbacks per run.
         audit = spark.read.schema("check string, count bigint, weight double, value double").json(
             f"{out_dir}/report/quality_report")
