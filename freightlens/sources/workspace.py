@@ -7,15 +7,23 @@ folder. Each run takes its own fresh sub-folder, so nothing needs deleting.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails clearly when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); the jobs
+    fail clearly otherwise. A ``local`` session runs on one machine, so there
+    a fresh temporary folder is shared by every task and is used when none is
+    configured.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="freightlens-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
