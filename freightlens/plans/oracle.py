@@ -1083,7 +1083,68 @@ SELECT 'TOTAL', coalesce(sum(saving), 0), coalesce(sum(shared_freight), 0), coal
 FROM m
 """
 
+RELATIVE_TO_MAX_SQL = f"""
+WITH t AS ({VEHICLE_TYPE_TABLE_SQL}),
+top AS (SELECT max(abs(weight)) AS top FROM t WHERE vehicle_type IS NULL OR vehicle_type <> 'TOTAL')
+SELECT CASE WHEN top > 0 THEN 100 * abs(weight) / top ELSE 0 END AS pct FROM t, top
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH {DEPARTURES_CTE},
+inc AS (
+  SELECT row_seq, {_padded('company')} AS company_key, invoice_no, {_integral('customer_code')} AS customer_no,
+         CAST(logged_at AS DATE) AS day, carrier_code AS own_code
+  FROM occurrences
+  WHERE {_padded('company')} IN ('09', '30') AND state = 'SP' AND reason_code = 2014
+),
+m AS (
+  SELECT DISTINCT inc.row_seq, first_value(dep.carrier_code) OVER (
+           PARTITION BY inc.row_seq ORDER BY dep.day DESC) AS dcar
+  FROM inc JOIN dep ON inc.company_key = dep.company_key AND inc.invoice_no = dep.invoice_no
+   AND inc.customer_no = dep.customer_no AND date_diff('day', dep.day, inc.day) BETWEEN 0 AND 7
+),
+names AS ({CARRIER_NAME_LOOKUP_SQL}),
+att AS (
+  SELECT inc.row_seq, m.row_seq IS NULL AS unmatched, m.row_seq IS NULL AND inc.own_code IS NOT NULL AS own,
+         coalesce(m.dcar, inc.own_code) AS code
+  FROM inc LEFT JOIN m USING (row_seq)
+),
+flags AS (
+  SELECT att.*, n.carrier_name IS NULL AND code IS NOT NULL AS unnamed,
+         coalesce(code IN ({MONITORED_CARRIERS}), false) AS monitored
+  FROM att LEFT JOIN names n ON att.code = n.carrier_code
+),
+internal AS (
+  SELECT * FROM invoices WHERE ship_date IS NOT NULL AND upper(trim(customer_name)) IN (
+    'LATVALE CD LEST', 'LATVALE CD SUL', 'LATVALE F SERRA', 'LATVALE MATRIZ', 'LATVALE UN BAUR',
+    'LATVALE UN OURO')
+),
+offered_carriers AS (SELECT DISTINCT carrier_name FROM fleet_offered WHERE day IS NOT NULL AND carrier_name IS NOT NULL)
+SELECT 'incidents_unmatched' AS "check", CAST(count(*) FILTER (WHERE unmatched) AS BIGINT) AS count,
+       CAST(NULL AS DOUBLE) AS weight, CAST(NULL AS DOUBLE) AS value FROM flags
+UNION ALL SELECT 'incidents_own_code', count(*) FILTER (WHERE own), NULL, NULL FROM flags
+UNION ALL SELECT 'incidents_unnamed', count(*) FILTER (WHERE unnamed), NULL, NULL FROM flags
+UNION ALL SELECT 'incidents_unmonitored', count(*) FILTER (WHERE NOT monitored), NULL, NULL FROM flags
+UNION ALL SELECT 'non_integer_customer_codes', count(*) FILTER (
+    WHERE try_cast(trim(customer_code) AS DOUBLE) IS NOT NULL AND NOT isnan(try_cast(trim(customer_code) AS DOUBLE))
+      AND try_cast(trim(customer_code) AS DOUBLE) <> floor(try_cast(trim(customer_code) AS DOUBLE))), NULL, NULL
+  FROM invoices
+UNION ALL SELECT 'missing_carrier_codes', count(*) FILTER (WHERE carrier_code IS NULL), NULL, NULL FROM invoices
+UNION ALL SELECT 'internal_excluded', count(*), coalesce(sum(coalesce(gross_weight, 0)), 0),
+  coalesce(sum(coalesce(goods_value, 0)), 0) FROM internal
+UNION ALL SELECT 'bad_dates_invoices', count(*) FILTER (WHERE ship_date IS NULL), NULL, NULL FROM invoices
+UNION ALL SELECT 'bad_dates_occurrences', count(*) FILTER (WHERE logged_at IS NULL), NULL, NULL FROM occurrences
+UNION ALL SELECT 'bad_dates_routes', count(*) FILTER (WHERE day IS NULL), NULL, NULL FROM routes
+UNION ALL SELECT 'bad_dates_manifests', count(*) FILTER (WHERE ship_date IS NULL), NULL, NULL FROM manifests
+UNION ALL SELECT 'bad_dates_fleet_offered', count(*) FILTER (WHERE day IS NULL), NULL, NULL FROM fleet_offered
+UNION ALL SELECT 'bad_dates_fleet_used', count(*) FILTER (WHERE day IS NULL), NULL, NULL FROM fleet_used
+UNION ALL SELECT 'used_without_offer', count(*), NULL, NULL FROM fleet_used u
+  WHERE u.day IS NOT NULL AND (u.carrier_name IS NULL OR u.carrier_name NOT IN (SELECT carrier_name FROM offered_carriers))
+"""
+
 SQL.update({
+    "relative_to_max": RELATIVE_TO_MAX_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
     "area_deliveries_by_month": AREA_DELIVERIES_BY_MONTH_SQL,
     "out_of_hours_by_channel": OUT_OF_HOURS_BY_CHANNEL_SQL,
     "savings_by_city": SAVINGS_BY_CITY_SQL,

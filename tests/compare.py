@@ -61,22 +61,25 @@ def _same(a, b) -> bool:
 
 def differences(spark_df, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5) -> list[str]:
     """Human-readable differences between the two results (empty when equal)."""
-    left = spark_df.toPandas()
-    right = con.execute(sql).df()
+    return frame_differences(spark_df.toPandas(), con.execute(sql).df(), limit)
+
+
+def frame_differences(left: pd.DataFrame, right: pd.DataFrame, limit: int = 5) -> list[str]:
+    """Differences between two frames compared as bags of rows (empty when equal)."""
     if list(left.columns) != list(right.columns):
         return [f"columns differ: {list(left.columns)} vs {list(right.columns)}"]
     a, b = rows_of(left), rows_of(right)
     if len(a) != len(b):
-        problems = [f"row counts differ: spark {len(a)} vs sql {len(b)}"]
+        problems = [f"row counts differ: {len(a)} vs {len(b)}"]
         sb = set(b)
         sa = set(a)
-        problems += [f"only in spark: {r}" for r in a if r not in sb][:limit]
-        problems += [f"only in sql:   {r}" for r in b if r not in sa][:limit]
+        problems += [f"only in first:  {r}" for r in a if r not in sb][:limit]
+        problems += [f"only in second: {r}" for r in b if r not in sa][:limit]
         return problems
     problems = []
     for ra, rb in zip(a, b):
         if len(ra) != len(rb) or not all(_same(x, y) for x, y in zip(ra, rb)):
-            problems.append(f"spark {ra}\n        sql   {rb}")
+            problems.append(f"first  {ra}\n        second {rb}")
             if len(problems) >= limit:
                 break
     return problems
