@@ -89,6 +89,20 @@ def location_dimension(rows: DataFrame) -> DataFrame:
                           region_of("state").alias("region"))
 
 
+def attach_dimension_keys(fact: DataFrame, locations: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Add ``location_idx`` and ``carrier_idx`` to fact rows by their natural keys.
+
+    Both are equi-joins on the full natural key; every fact key is present in
+    its dimension (they are built from the same rows), so the row count is
+    unchanged. The dimensions are joined, not broadcast blindly: AQE
+    broadcasts them only when their measured size is under the threshold.
+    """
+    loc = locations.select("location_idx", "customer_key", "customer_label", "state", "city")
+    car = carriers.select("carrier_idx", "carrier_key", "carrier_label")
+    return (fact.join(loc, ["customer_key", "customer_label", "state", "city"], "left")
+            .join(car, ["carrier_key", "carrier_label"], "left"))
+
+
 SUMMARY_GROUPS = ("none", "region", "state", "carrier_key", "company")
 
 

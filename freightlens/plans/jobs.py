@@ -42,7 +42,8 @@ def national_volume_job(spark: SparkSession, data_dir: str, out_dir: str,
                         settings: Settings = DEFAULT) -> dict[str, str]:
     """Nationwide invoice volume as a star schema.
 
-    Writes ``fact`` (partitioned by month), ``locations``, ``carriers`` and an
+    Writes ``fact`` (partitioned by month, with the dimensions' keys
+    attached), ``locations``, ``carriers`` and an
     ``audit`` table (rows, weight and value excluded as internal transfers;
     internal-looking names missing from the exclusion list). Returns the
     written paths.
@@ -52,10 +53,12 @@ def national_volume_job(spark: SparkSession, data_dir: str, out_dir: str,
     kept, excluded = volume.split_internal(rows, settings.internal_customers)
     paths = {name: f"{out_dir}/{name}" for name in ("fact", "locations", "carriers", "audit")}
 
-    fact = volume.volume_fact(kept)
-    fact.withColumn("month", month_text("day")).write.mode("overwrite").partitionBy("month").parquet(paths["fact"])
+    # Dimensions first: the fact is written with their keys attached.
     volume.location_dimension(kept).write.mode("overwrite").parquet(paths["locations"])
     volume.carrier_dimension(kept).write.mode("overwrite").parquet(paths["carriers"])
+    fact = volume.attach_dimension_keys(volume.volume_fact(kept), spark.read.parquet(paths["locations"]),
+                                        spark.read.parquet(paths["carriers"]))
+    fact.withColumn("month", month_text("day")).write.mode("overwrite").partitionBy("month").parquet(paths["fact"])
 
     excluded_totals = excluded.agg(
         F.count("*").cast("long").alias("count"),
@@ -76,8 +79,8 @@ def national_volume_job(spark: SparkSession, data_dir: str, out_dir: str,
 def read_volume_fact(spark: SparkSession, path: str) -> DataFrame:
     schema = ("day date, company string, carrier_key string, carrier_label string, customer_key string, "
               "customer_label string, state string, city string, invoices bigint, weight double, "
-              "value double, month string")
-    return spark.read.schema(schema).parquet(path).drop("month")
+              "value double, location_idx bigint, carrier_idx bigint, month string")
+    return spark.read.schema(schema).parquet(path).select(*volume.FACT_KEYS, "invoices", "weight", "value")
 
 
 def freight_savings_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
