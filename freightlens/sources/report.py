@@ -44,7 +44,3 @@ def write_report(spark: SparkSession, datasets: Mapping[str, DataFrame], path: s
     manifest.coalesce(1).write.mode("overwrite").json(f"{path}/_manifest")
     return spark.read.schema(manifest.schema).json(f"{path}/_manifest")
 
-
-def nested_card(df: DataFrame, name: str) -> DataFrame:
-    """A one-row dataset as a single JSON document column (for dashboard cards)."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias(name))
