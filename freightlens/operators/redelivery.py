@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.config import DEFAULT, Settings
+from freightlens.config import DEFAULT, NO_CHANNEL, Settings
 from freightlens.functions.dates import period_filter
 from freightlens.functions.indexing import dense_index
 from freightlens.functions.keys import integral_code, plate_key
@@ -160,12 +160,15 @@ def redelivery_by_channel(attributed_with_channel: DataFrame, scoped: DataFrame,
     red = rows.groupBy("day", "channel").agg(
         F.count_distinct("customer_key").alias("redeliveries"),
         F.sum(F.coalesce(F.col("net_weight"), F.lit(0.0))).alias("weight"))
-    inv = (scoped.filter(F.col("day").isNotNull())
-           .withColumn("customer_no", integral_code("customer_code"))
-           .join(channel_lookup(customers), "customer_no", "left")
-           .withColumn("channel", F.coalesce(F.col("channel"), F.lit("(sem cadastro)"))))
-    per_op = inv.groupBy("operation", "day", "channel").agg(F.count_distinct("customer_key").alias("n"))
-    dlv = per_op.groupBy("day", "channel").agg(F.sum("n").cast("long").alias("deliveries"))
+    # Deliveries are reduced to distinct (operation, day, customer) before the
+    # channel lookup, so the join sees one row per delivery, not per invoice.
+    deliveries = (scoped.filter(F.col("day").isNotNull())
+                  .select("operation", "day", "customer_key", integral_code("customer_code").alias("customer_no"))
+                  .distinct())
+    inv = (deliveries.join(channel_lookup(customers), "customer_no", "left")
+           .withColumn("channel", F.coalesce(F.col("channel"), F.lit(NO_CHANNEL))))
+    dlv = inv.groupBy("day", "channel").agg(
+        F.count_distinct("operation", "customer_key").cast("long").alias("deliveries"))
     j = red.join(dlv, ["day", "channel"], "left")
     return j.select("day", "channel", F.col("redeliveries").cast("long").alias("redeliveries"), "weight",
                     F.coalesce(F.col("deliveries"), F.lit(0)).cast("long").alias("deliveries"))

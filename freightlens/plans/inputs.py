@@ -90,4 +90,9 @@ class Inputs:
 
     @cached_property
     def redelivery_by_plate(self) -> DataFrame:
-        return redelivery.redelivery_by_plate(self.attributed, self.flagged_invoices)
+        # Only distinct truck deliveries matter here, so invoices are reduced to
+        # them before the semi-join with the flagged trucks.
+        truck_deliveries = self.scoped.select(
+            "operation", "carrier_name", "plate_key", "day", "customer_key").distinct()
+        flagged = redelivery.invoices_of_flagged_trucks(truck_deliveries, self.attributed)
+        return redelivery.redelivery_by_plate(self.attributed, flagged)

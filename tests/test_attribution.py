@@ -10,6 +10,8 @@ from test_cleaning import frame
 
 D = dt.datetime
 
+# The invoice and incident rows built below are made up for the tests.
+
 
 def inv(row_seq, day, carrier, plate="AAA1111", company="09", invoice=1, customer="100", name=None,
         state="SP"):
