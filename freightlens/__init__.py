@@ -1,0 +1 @@
+"""Delivery-logistics analytics on Spark: cleansing, attribution, KPIs and reports."""

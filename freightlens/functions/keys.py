@@ -13,6 +13,7 @@ from freightlens.config import NO_PLATE, NULL_CUSTOMER
 
 
 def col_(c: str | Column) -> Column:
+    """A column by name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -20,6 +20,7 @@ def ptbr_number(text: str | Column) -> Column:
 
 
 def zero_if_null(c: str | Column) -> Column:
+    """A measure with null read as 0."""
     return F.coalesce(col_(c), F.lit(0.0))
 
 

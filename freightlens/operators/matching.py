@@ -162,6 +162,7 @@ def attribute(scoped: DataFrame, departure_invoices: DataFrame, names: DataFrame
 
 
 def rename_carriers(name: F.Column, renames: dict[str, str]) -> F.Column:
+    """Carrier names relabelled by an exact-match map."""
     for old, new in renames.items():
         name = F.when(name == F.lit(old), F.lit(new)).otherwise(name)
     return name

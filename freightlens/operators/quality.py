@@ -69,6 +69,7 @@ def invoice_checks(invoices: DataFrame, settings: Settings = DEFAULT) -> DataFra
 
 
 def bad_dates(df: DataFrame, date_col: str, table: str) -> DataFrame:
+    """One check row: rows of ``table`` whose date column is null."""
     agg = df.agg(_count_if(F.col(date_col).isNull()).alias("bad"))
     return _rows(agg, [(f"bad_dates_{table}", "bad", None, None)])
 

@@ -77,6 +77,7 @@ def national_volume_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def read_volume_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The written volume fact with its natural keys and measures."""
     schema = ("day date, company string, carrier_key string, carrier_label string, customer_key string, "
               "customer_label string, state string, city string, invoices bigint, weight double, "
               "value double, location_idx bigint, carrier_idx bigint, month string")

@@ -70,10 +70,12 @@ DATE_COLUMNS: dict[str, str] = {
 
 
 def schema_of(name: str) -> StructType:
+    """Declared schema of one export."""
     return StructType.fromDDL(SCHEMAS[name])
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of one export under an export folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

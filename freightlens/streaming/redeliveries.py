@@ -67,6 +67,7 @@ def append_unseen(spark: SparkSession, rows: DataFrame, table_path: str) -> None
 
 def occurrence_stream(spark: SparkSession, source_dir: str, pattern: str = "occurrences*.parquet",
                       files_per_batch: int = 1) -> DataFrame:
+    """Incident export files arriving under ``source_dir`` as a stream."""
     return (spark.readStream.schema(schema_of("occurrences"))
             .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -147,4 +148,5 @@ def read_attributed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored per-(day, carrier) redelivery counts."""
     return spark.read.schema(COUNTS_SCHEMA).parquet(path).select("day", "carrier_name", "redeliveries")
