@@ -126,3 +126,20 @@ def test_streamed_attribution_and_counts_equal_the_batch_reports(spark, data_roo
     expected = queries.redelivery_counts(spark, d).filter("grain = 'day_carrier'").select(
         "day", "carrier_name", "redeliveries")
     assert counts == sorted(map(tuple, expected.collect()))
+
+
+def test_daily_counts_resume_after_a_stop_without_double_counting(spark, data_root, scratch):
+    d = f"{data_root}/sf0.01"
+    incoming = f"{scratch}/occ"
+    _split_files(spark, d, "occurrences", incoming, parts=3)
+    os.rename(f"{incoming}/occurrences-2.parquet", f"{scratch}/later.parquet")
+    att, cnt = f"{scratch}/attributed", f"{scratch}/counts"
+    for _ in range(2):
+        attribute_redeliveries_stream(spark, incoming, d, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
+        daily_redeliveries_stream(spark, att, cnt, f"{scratch}/c2")
+        if os.path.exists(f"{scratch}/later.parquet"):
+            os.rename(f"{scratch}/later.parquet", f"{incoming}/occurrences-2.parquet")
+    counts = sorted(map(tuple, read_counts(spark, cnt).collect()))
+    expected = queries.redelivery_counts(spark, d).filter("grain = 'day_carrier'").select(
+        "day", "carrier_name", "redeliveries")
+    assert counts == sorted(map(tuple, expected.collect()))
