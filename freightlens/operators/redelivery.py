@@ -280,6 +280,16 @@ def ranked_plate_report(by_plate: DataFrame) -> DataFrame:
     return ranked.select("rank", "carrier_name", "plate", "redeliveries", "deliveries", "rate")
 
 
+def carrier_ranking(rates: DataFrame) -> DataFrame:
+    """Carriers ordered by redeliveries (most first), ties by name, ranked 1..n.
+
+    ``rates`` is :func:`redelivery_rate_by_carrier` output.
+    """
+    order = [F.col("redeliveries").desc(), F.col("carrier_name").asc()]
+    ranked = dense_index(rates, order, "rank", start=1)
+    return ranked.select("rank", "carrier_name", "redeliveries", "deliveries", "rate")
+
+
 def approx_daily_deliveries(scoped: DataFrame, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
     """Deliveries per day and carrier with a HyperLogLog++ sketch for big groups.
 

@@ -1142,7 +1142,23 @@ UNION ALL SELECT 'used_without_offer', count(*), NULL, NULL FROM fleet_used u
   WHERE u.day IS NOT NULL AND (u.carrier_name IS NULL OR u.carrier_name NOT IN (SELECT carrier_name FROM offered_carriers))
 """
 
+CARRIER_RANKING_SQL = f"""
+WITH r AS ({REDELIVERY_RATE_BY_CARRIER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY redeliveries DESC, carrier_name) AS BIGINT) AS rank,
+       carrier_name, redeliveries, deliveries, rate
+FROM r
+"""
+
+FLEET_RANKING_SQL = f"""
+WITH f AS ({FLEET_UTILISATION_SQL})
+SELECT CAST(row_number() OVER (ORDER BY offered DESC, carrier_name) AS BIGINT) AS rank,
+       carrier_name, offered, used, idle, utilisation
+FROM f WHERE grain = 'carrier'
+"""
+
 SQL.update({
+    "carrier_ranking": CARRIER_RANKING_SQL,
+    "fleet_ranking": FLEET_RANKING_SQL,
     "relative_to_max": RELATIVE_TO_MAX_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "area_deliveries_by_month": AREA_DELIVERIES_BY_MONTH_SQL,

@@ -240,6 +240,12 @@ def redelivery_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.redelivery_rate_by_carrier(*_counts(Inputs(spark, data_dir), "carrier"))
 
 
+def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by redeliveries, with their deliveries and rate."""
+    rates = redelivery.redelivery_rate_by_carrier(*_counts(Inputs(spark, data_dir), "carrier"))
+    return redelivery.carrier_ranking(rates)
+
+
 def redelivery_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivery rate overall, by day and by month."""
     return redelivery.redelivery_rate_by_period(*_counts(Inputs(spark, data_dir), "all", "day", "month"))
@@ -375,6 +381,12 @@ def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_utilisation(i.fleet_offered, i.fleet_used)
 
 
+def fleet_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by vehicles offered, with use, idle and utilisation."""
+    i = Inputs(spark, data_dir)
+    return fleet.fleet_ranking(i.fleet_offered, i.fleet_used)
+
+
 def fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall offered and used counts."""
     i = Inputs(spark, data_dir)
