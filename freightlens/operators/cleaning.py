@@ -171,7 +171,11 @@ def scope_operations(
         if company is not None:
             cond = cond & (comp == F.lit(company))
         op = F.when(cond, F.lit(name)) if op is None else op.when(cond, F.lit(name))
-    tagged = invoices.filter(F.col("state") == F.lit(state)).withColumn("operation", op)
+    # The plain IN on all scopes' carriers is pushed into the Parquet reader
+    # (row groups skipped by statistics) before the per-scope tagging runs.
+    carriers_all = sorted({int(c) for carriers, _ in scopes.values() for c in carriers})
+    tagged = (invoices.filter((F.col("state") == F.lit(state)) & carrier.isin(carriers_all))
+              .withColumn("operation", op))
     tagged = tagged.filter(F.col("operation").isNotNull())
     name = F.col("carrier_name")
     for operation, mapping in (renames or {}).items():
