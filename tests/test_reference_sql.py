@@ -1,22 +1,22 @@
-"""Every report with reference SQL equals it on the sf0.01 exports."""
+"""Every report with reference SQL equals it on the sf0.01 exports and on the
+small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
 from compare import differences, duckdb_over
 from freightlens.plans import oracle, queries
 
-
-@pytest.fixture(scope="module")
-def sf001(data_root):
-    return f"{data_root}/sf0.01"
+FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duckdb_over(sf001)
+def connections(data_root):
+    return {f: duckdb_over(f"{data_root}/{f}") for f in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(oracle.SQL))
-def test_report_matches_reference_sql(spark, sf001, con, name):
-    diff = differences(getattr(queries, name)(spark, sf001), con, oracle.SQL[name])
+def test_report_matches_reference_sql(spark, data_root, connections, folder, name):
+    d = f"{data_root}/{folder}"
+    diff = differences(getattr(queries, name)(spark, d), connections[folder], oracle.SQL[name])
     assert not diff, "\n".join(diff)
