@@ -25,8 +25,10 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str, start: int =
     """Add ``name``: ``start``, ``start + 1``, ... in ``order`` (which must be total)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count AQE may merge adjacent ranges of a small
+    # input; merged ranges stay in order, so the offsets remain correct.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     ordered = ordered.checkpoint(eager=True)
     tagged = ordered.select(
         "*",

@@ -22,7 +22,7 @@ def test_rounded_sum_breaks_ties_on_the_decimal_value(spark):
     assert odd.collect()[0].s == 0.12
 
 
-@pytest.mark.parametrize("partitions", [1, 2, 7])
+@pytest.mark.parametrize("partitions", [None, 1, 2, 7])
 def test_dense_index_is_gap_free_and_follows_the_order(spark, partitions):
     rows = [(f"k{i % 13:02d}", i) for i in range(200)]
     df = spark.createDataFrame(rows, "name string, n long")
