@@ -25,8 +25,12 @@ from freightlens.operators import (
     views,
     volume,
 )
-from freightlens.plans import reports
+from freightlens.plans import jobs, reports
 from freightlens.plans.inputs import Inputs
+from freightlens.sources.landing import read_landed
+from freightlens.sources.workspace import fresh_dir
+from freightlens.streaming import landing as landing_stream
+from freightlens.streaming import redeliveries as redelivery_streams
 
 C = {
     "clean_routes": ["row_seq", "route_id", "day", "month", "weight", "adjusted_weight", "capacity",
@@ -441,18 +445,12 @@ def monthly_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the national volume job and return its fact table."""
-    from freightlens.plans import jobs
-    from freightlens.sources.workspace import fresh_dir
-
     paths = jobs.national_volume_job(spark, data_dir, fresh_dir(spark, "national-volume"))
     return jobs.read_volume_fact(spark, paths["fact"])
 
 
 def freight_savings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the freight savings job and return its monthly totals."""
-    from freightlens.plans import jobs
-    from freightlens.sources.workspace import fresh_dir
-
     paths = jobs.freight_savings_job(spark, data_dir, fresh_dir(spark, "freight-savings"))
     return spark.read.parquet(paths["monthly"]).select(
         "month", "saving", "dedicated_freight", "shared_freight", "weight", "vehicles", "manifests")
@@ -460,26 +458,16 @@ def freight_savings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly dashboard job and return the report manifest."""
-    from freightlens.plans import jobs
-    from freightlens.sources.workspace import fresh_dir
-
     return jobs.dashboard_report_job(spark, data_dir, fresh_dir(spark, "dashboard"))
 
 
 def loads_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the loads tab and return its manifest."""
-    from freightlens.plans import jobs
-    from freightlens.sources.workspace import fresh_dir
-
     return jobs.loads_report_job(spark, data_dir, fresh_dir(spark, "loads"))
 
 
 def land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the invoice export month by month and return its landed keys."""
-    from freightlens.plans import jobs
-    from freightlens.sources.landing import read_landed
-    from freightlens.sources.workspace import fresh_dir
-
     path = fresh_dir(spark, "landed-invoices")
     jobs.land_exports_job(spark, data_dir, "invoices", path)
     return read_landed(spark, "invoices", path).select("row_seq", "month")
@@ -487,40 +475,30 @@ def land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_invoices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the invoice files of ``data_dir`` as a stream and return the landed keys."""
-    from freightlens.sources.landing import read_landed
-    from freightlens.sources.workspace import fresh_dir
-    from freightlens.streaming.landing import land_invoices_stream as run
-
     base = fresh_dir(spark, "invoice-stream")
-    run(spark, data_dir, f"{base}/table", f"{base}/checkpoint", pattern="invoices.parquet")
+    landing_stream.land_invoices_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
+                                        pattern="invoices.parquet")
     return read_landed(spark, "invoices", f"{base}/table").select("row_seq", "month")
 
 
 def _attributed_stream(spark: SparkSession, data_dir: str, base: str) -> str:
-    from freightlens.streaming.redeliveries import attribute_redeliveries_stream as run
-
-    run(spark, data_dir, data_dir, f"{base}/attributed", f"{base}/attributed-checkpoint",
+    redelivery_streams.attribute_redeliveries_stream(
+        spark, data_dir, data_dir, f"{base}/attributed", f"{base}/attributed-checkpoint",
         pattern="occurrences.parquet")
     return f"{base}/attributed"
 
 
 def attribute_redeliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the incidents of ``data_dir`` as a stream and return the appended table."""
-    from freightlens.sources.workspace import fresh_dir
-    from freightlens.streaming.redeliveries import read_attributed
-
     path = _attributed_stream(spark, data_dir, fresh_dir(spark, "attribution-stream"))
-    return read_attributed(spark, path).select(
+    return redelivery_streams.read_attributed(spark, path).select(
         "row_seq", "operation", "day", "customer_key", "reason", "carrier_code", "carrier_name", "plate")
 
 
 def daily_redeliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream attribution, then the daily per-carrier counts; return the stored counts."""
-    from freightlens.sources.workspace import fresh_dir
-    from freightlens.streaming.redeliveries import daily_redeliveries_stream as run
-    from freightlens.streaming.redeliveries import read_counts
-
     base = fresh_dir(spark, "daily-redeliveries")
     attributed = _attributed_stream(spark, data_dir, base)
-    run(spark, attributed, f"{base}/counts", f"{base}/counts-checkpoint")
-    return read_counts(spark, f"{base}/counts")
+    redelivery_streams.daily_redeliveries_stream(spark, attributed, f"{base}/counts",
+                                                 f"{base}/counts-checkpoint")
+    return redelivery_streams.read_counts(spark, f"{base}/counts")
