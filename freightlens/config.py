@@ -117,6 +117,8 @@ class Settings:
     occupancy_mid_tier: float = 60.0
     cost_target: float = 0.67
     fleet_target: float = 80.0
+    fleet_high_tier: float = 90.0
+    fleet_mid_tier: float = 70.0
     internal_prefix: str = "LATVALE"
     internal_customers: tuple[str, ...] = INTERNAL_CUSTOMERS
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import day_text, month_text
+from freightlens.functions.dates import day_text, month_text, period_filter
 
 
 def dimension_values(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -31,6 +31,19 @@ def dimension_values(datasets: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def slice_period(df: DataFrame, month: str | None = None, day: str | None = None,
+                 **equals: object) -> DataFrame:
+    """The rows a dashboard filter selects: a day (over a month, over all
+    time) plus equality on any other columns, e.g. ``operation="primary"``,
+    ``carrier_name=...`` or ``reason=...``. ``df`` needs ``day``.
+    """
+    out = df.filter(period_filter("day", month, day))
+    for column, value in equals.items():
+        if value is not None:
+            out = out.filter(F.col(column) == F.lit(value))
+    return out
+
+
 def latest_period(df: DataFrame, level: str = "month") -> DataFrame:
     """Rows of ``df`` in its latest month (or latest day); needs ``day``.
 

@@ -1156,7 +1156,24 @@ SELECT CAST(row_number() OVER (ORDER BY offered DESC, carrier_name) AS BIGINT) A
 FROM f WHERE grain = 'carrier'
 """
 
+FLEET_PERIOD_TABLE_SQL = f"""
+WITH f AS ({FLEET_UTILISATION_SQL}),
+d AS (SELECT carrier_name, offered, used FROM f WHERE grain = 'day_carrier'),
+t AS (
+  SELECT carrier_name, CAST(sum(offered) AS BIGINT) AS offered, CAST(sum(used) AS BIGINT) AS used
+  FROM d GROUP BY carrier_name
+  UNION ALL
+  SELECT 'TOTAL', CAST(coalesce(sum(offered), 0) AS BIGINT), CAST(coalesce(sum(used), 0) AS BIGINT) FROM d
+),
+u AS (SELECT *, CASE WHEN offered > 0 THEN round_even(100.0 * used / offered, 2) END AS utilisation FROM t)
+SELECT carrier_name, offered, used, offered - used AS idle, utilisation, utilisation >= 80 AS meets_target,
+       CASE WHEN utilisation >= 90 THEN 'high' WHEN utilisation >= 70 THEN 'mid'
+            WHEN utilisation IS NOT NULL THEN 'low' END AS utilisation_tier
+FROM u
+"""
+
 SQL.update({
+    "fleet_period_table": FLEET_PERIOD_TABLE_SQL,
     "carrier_ranking": CARRIER_RANKING_SQL,
     "fleet_ranking": FLEET_RANKING_SQL,
     "relative_to_max": RELATIVE_TO_MAX_SQL,

@@ -385,6 +385,12 @@ def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_utilisation(i.fleet_offered, i.fleet_used)
 
 
+def fleet_period_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet table by carrier over the whole history with TOTAL row and scoring."""
+    i = Inputs(spark, data_dir)
+    return fleet.fleet_period_table(i.fleet_offered, i.fleet_used)
+
+
 def fleet_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers ranked by vehicles offered, with use, idle and utilisation."""
     i = Inputs(spark, data_dir)

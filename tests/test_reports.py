@@ -125,3 +125,29 @@ def test_every_report_runs_on_odd_rows(spark, data_root):
     for name in ("route_kpi_cube", "deliveries_by_area", "location_dimension", "ranked_plate_report",
                  "quality_report", "monthly_operations_summary", "carrier_redelivery_scorecard"):
         assert getattr(queries, name)(spark, odd).count() >= 0
+
+
+def test_fleet_period_table_adds_a_total_and_scores(spark):
+    day = D(2025, 7, 1)
+    offered = frame(spark, "fleet_offered", [dict(day=day, carrier_name=c, vehicle_type="VUC", row_seq=i)
+                                              for i, c in enumerate(["A"] * 10 + ["B"] * 10)])
+    used = frame(spark, "fleet_used", [dict(day=day, carrier_name=c, vehicle_type="VUC", row_seq=i)
+                                        for i, c in enumerate(["A"] * 9 + ["B"] * 6 + ["C"] * 2)])
+    table = fleet.fleet_period_table(cleaning.clean_fleet(offered), cleaning.clean_fleet(used), month="2025-07")
+    got = {r.carrier_name: (r.offered, r.used, r.utilisation, r.meets_target, r.utilisation_tier)
+           for r in table.collect()}
+    assert got == {"A": (10, 9, 90.0, True, "high"), "B": (10, 6, 60.0, False, "low"),
+                   "TOTAL": (20, 15, 75.0, False, "mid")}
+    empty = fleet.fleet_period_table(cleaning.clean_fleet(offered), cleaning.clean_fleet(used), month="2030-01")
+    assert [(r.carrier_name, r.offered, r.utilisation) for r in empty.collect()] == [("TOTAL", 0, None)]
+
+
+def test_slice_period_filters_by_day_and_columns(spark):
+    from freightlens.operators.views import slice_period
+
+    df = spark.createDataFrame([(dt.date(2025, 7, 1), "A"), (dt.date(2025, 7, 2), "B"), (dt.date(2025, 8, 1), "A")],
+                               "day date, carrier_name string")
+    assert slice_period(df, month="2025-07").count() == 2
+    assert slice_period(df, month="2025-07", carrier_name="A").count() == 1
+    assert slice_period(df, month="2025-07", day="2025-08-01").count() == 1
+    assert slice_period(df, carrier_name=None).count() == 3
