@@ -41,8 +41,11 @@ def attribute_batch(spark: SparkSession, incidents: DataFrame, invoices: DataFra
     scoped = matching.scope_occurrences(
         incidents, [settings.primary_company, settings.partner_company],
         settings.home_state, settings.redelivery_reason_code)
-    return matching.keep_monitored(
-        matching.attribute(scoped, relevant, matching.carrier_name_lookup(invoices), settings), settings)
+    # Only monitored carriers survive, so only their names are looked up: at
+    # most one row per configured carrier, a bound that makes the broadcast safe.
+    monitored = invoices.filter(F.col("carrier_code").isin(list(settings.monitored_carriers)))
+    names = F.broadcast(matching.carrier_name_lookup(monitored))
+    return matching.keep_monitored(matching.attribute(scoped, relevant, names, settings), settings)
 
 
 def append_unseen(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
