@@ -70,7 +70,11 @@ def delivery_counts(scoped: DataFrame, grains: dict[str, list[str]] | None = Non
     over operations of distinct (day, customer) is the distinct count of
     (operation, day, customer), which one aggregate computes for all grains.
     """
-    rows = scoped.filter(F.col("day").isNotNull()).withColumn("_day", F.col("day"))
+    # Invoice rows are first reduced to distinct deliveries per carrier (map-side
+    # combined, so repeated exports collapse early); only those are expanded.
+    rows = (scoped.filter(F.col("day").isNotNull())
+            .select("operation", "day", "month", "carrier_name", "customer_key").distinct()
+            .withColumn("_day", F.col("day")))
     return stack_grains(
         rows, grains or DELIVERY_GRAINS, ["day", "month", "carrier_name"],
         lambda: [F.count_distinct("operation", "_day", "customer_key").cast("long").alias("deliveries")],
