@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from freightlens.llm import packing, quality_classifier, quality_rules, secret_scan, token_files
+from freightlens.llm import mixing, packing, quality_classifier, quality_rules, secret_scan, token_files
 from freightlens.llm.tokens import definition_of
 from freightlens.sources.workspace import fresh_dir
 
@@ -75,3 +75,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality_classifier.score(docs, quality_classifier.fit(docs, labels))
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its topic, its weight in the target mix, and whether it is sampled."""
+    return mixing.sampled(mixing.with_topics(_table(spark, data_dir, "documents")))
