@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from freightlens.llm import mixing, packing, quality_classifier, quality_rules, secret_scan, token_files
+from freightlens.llm import language_model, mixing, nearest, packing, quality_classifier, quality_rules, secret_scan, token_files
 from freightlens.llm.tokens import definition_of
 from freightlens.sources.workspace import fresh_dir
 
@@ -80,3 +80,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its topic, its weight in the target mix, and whether it is sampled."""
     return mixing.sampled(mixing.with_topics(_table(spark, data_dir, "documents")))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, by word counts and by the model, learned from nine tenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    return language_model.score(docs, _fold(10) != 0).withColumn("held_out", _fold(10) == 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
