@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from freightlens.llm import language_model, mixing, nearest, packing, quality_classifier, quality_rules, secret_scan, token_files
+from freightlens.llm import language_model, mixing, nearest, packing, quality_classifier, quality_rules, secret_scan, similar_texts, token_files
 from freightlens.llm.tokens import definition_of
 from freightlens.sources.workspace import fresh_dir
 
@@ -92,3 +92,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the size of its shingle set and its group of similar documents."""
+    return similar_texts.similar_groups(_table(spark, data_dir, "documents"))
