@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from freightlens.llm import mixing, packing, quality_rules, secret_scan, similar_texts
 from freightlens.llm.tokens import definition_of
-from freightlens.sources.workspace import fresh_dir
+from freightlens.sources.workspace import fresh_dir, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the latest quality policy."""
-    return quality_rules.ledger(docs.select(*COLUMNS)).filter(quality_rules.passes(2)).select(*COLUMNS)
+    """Documents that pass the latest quality policy, by a stored ledger."""
+    ledger = stored(quality_rules.ledger(docs.select(*COLUMNS)), "quality-ledger")
+    return ledger.filter(quality_rules.passes(2)).select(*COLUMNS)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,7 +65,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = fresh_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
