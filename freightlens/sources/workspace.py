@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +49,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store its path names."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame as a written table in the shared folder: computed once, and with its lineage cut."""
+    path = fresh_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
