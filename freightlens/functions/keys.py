@@ -17,6 +17,10 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Number text: Spark's own cast would also read ``3D`` and ``2F`` as numbers.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def trim_upper(c: str | Column) -> Column:
     """Trimmed, upper-cased text; null stays null."""
     return F.upper(F.trim(col_(c)))
@@ -49,8 +53,9 @@ def customer_key(c: str | Column = "customer_code") -> Column:
 
 
 def as_number(c: str | Column) -> Column:
-    """Lenient numeric read of text (surrounding spaces allowed); unreadable gives null."""
-    return F.trim(col_(c).cast("string")).try_cast("double")
+    """Number typed as text (surrounding spaces allowed); anything else, such as ``3D``, gives null."""
+    text = F.trim(col_(c).cast("string"))
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def integral_code(c: str | Column) -> Column:
@@ -59,9 +64,10 @@ def integral_code(c: str | Column) -> Column:
     ``'123'`` and ``'123.0'`` give 123; ``'3.188'`` (a dotted code that is not a
     whole number) gives null, so it never matches anything.
     """
-    d = as_number(c)
-    ok = (~F.isnan(d)) & (F.abs(d) < F.lit(9.0e18)) & (d == F.floor(d))
-    return F.when(ok, d.cast("long"))
+    text = F.trim(col_(c).cast("string"))
+    # Decimal, because a double keeps only 15 digits of a long code.
+    exact = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,18)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("long"))
 
 
 def plate_key(c: str | Column = "plate") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from freightlens.functions.keys import col_
+from freightlens.functions.keys import NUMBER, col_
 
 
 def ptbr_number(text: str | Column) -> Column:
@@ -15,8 +15,7 @@ def ptbr_number(text: str | Column) -> Column:
     ``'3.591,42'`` gives 3591.42 and ``'35.5'`` gives 355; unreadable gives null.
     """
     t = F.translate(F.translate(F.trim(col_(text)), ".", ""), ",", ".")
-    d = t.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
 
 
 def zero_if_null(c: str | Column) -> Column:

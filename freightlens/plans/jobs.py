@@ -33,7 +33,8 @@ from freightlens.operators import (
 from freightlens.plans.inputs import Inputs
 from freightlens.sources.landing import land_export
 from freightlens.sources.report import write_report
-from freightlens.sources.tables import DATE_COLUMNS, SCHEMAS, read_table
+from freightlens.sources.tables import DATE_COLUMNS, SCHEMAS, read_export, read_table, table_path
+from freightlens.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -114,17 +115,20 @@ def loads_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 LANDED_TABLES = ("routes", "partner_routes", "invoices", "occurrences", "customer_channels",
                  "fleet_offered", "fleet_used", "dedicated_orders", "planned_orders",
-                 "pending_deliveries")
+                 "pending_deliveries", "manifests")
+OPTIONAL_TABLES = ("manifests",)
 
 
 def land_all(spark: SparkSession, data_dir: str, landed_dir: str,
              tables: tuple[str, ...] = LANDED_TABLES) -> str:
     """Land every export under ``landed_dir/<table>.parquet``; returns ``landed_dir``."""
     for t in tables:
-        df = read_table(spark, data_dir, t)
+        if t in OPTIONAL_TABLES and not path_exists(spark, table_path(data_dir, t)):
+            continue
+        df = read_export(spark, data_dir, t)
         target = f"{landed_dir}/{t}.parquet"
         if t in DATE_COLUMNS:
-            land_export(df, t, target)
+            land_export(df, t, target, whole=True)
         else:
             df.write.mode("overwrite").parquet(target)
     return landed_dir
@@ -151,6 +155,8 @@ def dashboard_datasets(i: Inputs) -> dict[str, DataFrame]:
             i.attributed_with_channel, i.scoped, i.raw.customer_channels),
         "reason_share": shares,
         "top_reasons": redelivery.top_reasons(shares),
+        "out_of_hours_by_channel": redelivery.redelivery_by_channel(
+            i.attributed_with_channel, i.scoped, i.raw.customer_channels, reason=i.settings.out_of_hours_reason),
         "redelivery_by_plate": i.redelivery_by_plate,
         "ranked_plate_report": redelivery.ranked_plate_report(i.redelivery_by_plate),
         "fleet_utilisation": fleet.fleet_utilisation(i.fleet_offered, i.fleet_used),
@@ -159,7 +165,7 @@ def dashboard_datasets(i: Inputs) -> dict[str, DataFrame]:
         "planned_deliveries": planned,
         "pending_deliveries": i.pending,
         "backlog_totals": loads.backlog_totals(i.pending, planned),
-        "deliveries_by_area": geography.deliveries_by_area(geography.geography_scopes(i.raw.invoices)),
+        "deliveries_by_area": geography.deliveries_by_area(geography.geography_scopes(i.raw.invoices, i.settings)),
         "dimension_values": views.dimension_values({
             "route": i.combined_routes, "redelivery": i.attributed, "fleet": i.fleet_offered}),
         "quality_report": quality.quality_report(
@@ -204,4 +210,4 @@ def land_exports_job(spark: SparkSession, data_dir: str, table: str, path: str)
     """Land one export (checked, month-partitioned, only its months overwritten)."""
     if table not in SCHEMAS:
         raise ValueError(f"unknown export {table!r}")
-    land_export(read_table(spark, data_dir, table), table, path)
+    land_export(read_export(spark, data_dir, table), table, path)

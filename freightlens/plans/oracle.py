@@ -258,7 +258,7 @@ WITH m AS ({CLEAN_MANIFESTS_SQL}),
 g AS (
   SELECT vehicle_model, sum(saving) AS saving, sum(shared_freight) AS shared_freight,
          sum(dedicated_freight) AS dedicated_freight, sum(vehicles) AS vehicles, count(*) AS manifests
-  FROM m WHERE vehicle_model IS NOT NULL GROUP BY vehicle_model
+  FROM m GROUP BY vehicle_model
 ),
 top AS (SELECT max(abs(saving)) AS top FROM g)
 SELECT vehicle_model, CAST(row_number() OVER (ORDER BY saving DESC, vehicle_model) AS INTEGER) AS rank,
@@ -1071,7 +1071,7 @@ WITH m AS ({CLEAN_MANIFESTS_SQL}),
 g AS (
   SELECT city, sum(saving) AS saving, sum(shared_freight) AS shared_freight,
          sum(dedicated_freight) AS dedicated_freight, sum(gross_weight) AS weight, count(*) AS manifests
-  FROM m WHERE city IS NOT NULL GROUP BY city
+  FROM m GROUP BY city
 ),
 top AS (SELECT max(abs(saving)) AS top FROM g)
 SELECT city, saving, shared_freight, dedicated_freight, weight, CAST(manifests AS BIGINT) AS manifests,

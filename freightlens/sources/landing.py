@@ -29,12 +29,16 @@ def with_month(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("month", month_text(F.to_date(F.col(date_col))))
 
 
-def land_export(df: DataFrame, table: str, path: str) -> None:
-    """Check, tag with month and write ``df`` under ``path`` partitioned by month."""
+def land_export(df: DataFrame, table: str, path: str, whole: bool = False) -> None:
+    """Check, tag with month and write ``df`` under ``path`` partitioned by month.
+
+    With ``whole``, the export replaces everything landed before, also months
+    that it no longer holds.
+    """
     check_columns(df, table)
     (with_month(df, table).write
      .mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("month")
      .parquet(path))
 

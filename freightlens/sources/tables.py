@@ -8,11 +8,13 @@ wins" rules order by it because Spark keeps no row order of its own.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightlens.sources.headers import MissingColumns
+from freightlens.sources.workspace import path_exists
+
 SCHEMAS: dict[str, str] = {
     "invoices": (
         "company string, invoice_no bigint, ship_date timestamp_ntz, customer_code string, "
@@ -69,6 +71,10 @@ DATE_COLUMNS: dict[str, str] = {
 }
 
 
+# Columns that an export may lack, and what they hold then.
+DEFAULTS: dict[str, dict[str, float]] = {"manifests": {"vehicles": 1.0}}
+
+
 def schema_of(name: str) -> StructType:
     """Declared schema of one export."""
     return StructType.fromDDL(SCHEMAS[name])
@@ -79,17 +85,33 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_export(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one export: its declared columns with their types, then any others it has.
+
+    Fails naming every required column that the file lacks. A column with a
+    default (``DEFAULTS``) may be absent and then holds that value.
+    """
+    found = spark.read.parquet(table_path(base_dir, name))
+    declared, defaults = schema_of(name).fields, DEFAULTS.get(name, {})
+    missing = [f.name for f in declared if f.name not in found.columns and f.name not in defaults]
+    if missing:
+        raise MissingColumns(f"{name}: missing required columns {missing}")
+    typed = [(F.col(f.name) if f.name in found.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+             for f in declared]
+    others = [c for c in found.columns if c not in schema_of(name).names]
+    return found.select(*typed, *others)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read one export as Parquet with its declared schema.
+    """The declared columns of one export.
 
     An ``optional`` export that is absent gives an empty table of the right
     type, so jobs whose side inputs are missing still run.
     """
-    path = table_path(base_dir, name)
     schema = schema_of(name)
-    if optional and "://" not in path and not os.path.exists(path):
+    if optional and not path_exists(spark, table_path(base_dir, name)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_export(spark, base_dir, name).select(*schema.names)
 
 
 class Tables:
