@@ -2,7 +2,7 @@
 
 Token weights are raked: each dimension in turn is scaled to its target shares
 until all of them hold at once. Documents are then sampled with probabilities in
-proportion to their weights, the largest of which is 1.
+proportion to their weights, up to 1.
 """
 
 from __future__ import annotations
@@ -69,14 +69,16 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds
 
 def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
             dimensions: Sequence[str] = ("source", "lang", "topic"), flatten: float = 0.85,
-            least_share: float = 0.001) -> DataFrame:
+            least_share: float = 0.001, whole_share: float = 0.01) -> DataFrame:
     """Add ``weight``, ``probability`` and ``kept`` to documents that have the dimensions and ``n_tokens``.
 
     A dimension without given targets aims at its present shares to the power
     of ``flatten``, which moves tokens from large categories to small ones.
     Categories with less than ``least_share`` of the tokens are raked as one, so
     that at most a thousand of each dimension reach the driver; their documents
-    are weighted and sampled like all others. A null category is one of its own,
+    are weighted and sampled like all others. The heaviest documents, with about
+    ``whole_share`` of the tokens, are all kept, so that a rare combination that
+    is far below its target does not shrink the whole sample. A null category is one of its own,
     ``(none)``. The choice depends on ``doc_id`` alone; documents that share an
     id are kept or left together.
     """
@@ -98,7 +100,9 @@ def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
         goals[d] = (targets or {}).get(d) or (shares ** flatten).to_dict()
     factors = rake(cells, goals)
     weights = cells.assign(weight=np.prod([cells[d].map(factors[d]) for d in dimensions], axis=0))
-    largest = float(weights["weight"].max()) if len(weights) else 1.0
+    heaviest = weights.sort_values("weight", ascending=False)
+    full = heaviest[heaviest["n_tokens"].cumsum() >= whole_share * everything]["weight"]
+    limit = float(full.iloc[0]) if everything else 1.0
     out = docs.drop("weight", "probability", "kept")
     for d in dimensions:
         table = spark.createDataFrame([(k, float(v)) for k, v in factors[d].items()] or [("", 1.0)],
@@ -108,6 +112,6 @@ def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     for d in dimensions:
         weight = weight * F.coalesce(f"_factor_{d}", F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 31)) / float(1 << 31)
-    return (out.withColumn("weight", weight).withColumn("probability", F.col("weight") / largest)
+    return (out.withColumn("weight", weight).withColumn("probability", F.least(F.col("weight") / limit, F.lit(1.0)))
             .withColumn("kept", draw < F.col("probability"))
             .drop(*(f"{p}{d}" for d in dimensions for p in ("_", "_factor_"))))
