@@ -9,21 +9,19 @@ join with a tolerance.
 Plan shape, built for skewed invoice exports (one invoice can be a large share
 of all rows):
 
-1. Departures are reduced to one row per (company, invoice, customer, day)
-   with a ``min(struct(row_seq, ...))`` aggregate. Partial aggregation runs
-   before the shuffle, so a hot invoice collapses map-side instead of landing
-   whole in one task.
-2. Each incident is expanded to its ``max_days + 1`` candidate departure days
-   and equi-joined on (company, invoice, customer, day). The departure side is
-   unique on that key, so the join never fans out, and the day in the key
-   spreads a hot invoice over many partitions. AQE splits any skewed
-   partition that remains.
-3. One aggregate per incident keeps the latest matched departure.
+1. Invoice rows are reduced to distinct trucks per (company, invoice, customer,
+   day). Partial aggregation runs before the shuffle, so a hot invoice collapses
+   map-side instead of landing whole in one task.
+2. Each incident is expanded to its ``max_days + 1`` candidate departure days.
+   Only days asked for keep their departures, the first truck of each, and
+   incidents are equi-joined with these on all four keys. That side is unique,
+   so the join never fans out, and the day in the key spreads a hot invoice.
+3. The latest matched departure of each incident is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT, NO_CARRIER, NO_CHANNEL, NO_PLATE, Settings
@@ -32,28 +30,27 @@ from freightlens.functions.keys import company_key, integral_code, padded_compan
 from freightlens.operators.cleaning import scope_occurrences
 
 
-def departures(invoices: DataFrame) -> DataFrame:
-    """One departure per (company_key, invoice_no, customer_no, day): its first row.
+DEPARTURE_KEYS = ("company_key", "invoice_no", "customer_no", "departure_day")
 
-    Rows missing any key or the carrier code cannot identify a departure and
-    are left out. Only fixed-width values are aggregated (the first row's
-    ``row_seq`` and carrier), so Spark keeps a hash aggregate with map-side
-    combining; the plate is fetched later for matched departures only.
-    """
+
+def _departing_rows(invoices: DataFrame) -> DataFrame:
+    """Invoice rows that identify a departure: all keys and the carrier code are known."""
     keyed = invoices.select(
         company_key("company").alias("company_key"),
-        F.col("invoice_no"),
+        "invoice_no",
         integral_code("customer_code").alias("customer_no"),
         day_of("ship_date").alias("departure_day"),
-        F.col("carrier_code"),
-        F.col("row_seq"),
-    ).filter(
-        F.col("company_key").isNotNull() & F.col("invoice_no").isNotNull()
-        & F.col("customer_no").isNotNull() & F.col("departure_day").isNotNull()
-        & F.col("carrier_code").isNotNull())
-    return keyed.groupBy("company_key", "invoice_no", "customer_no", "departure_day").agg(
-        F.min("row_seq").alias("departure_seq"),
-        F.min_by("carrier_code", "row_seq").alias("departure_carrier"))
+        F.col("carrier_code").alias("departure_carrier"),
+        plate_key("plate").alias("departure_plate"),
+        "row_seq",
+    )
+    return keyed.dropna(subset=[*DEPARTURE_KEYS, "departure_carrier"])
+
+
+def departures(invoices: DataFrame) -> DataFrame:
+    """One departure per (company_key, invoice_no, customer_no, day), with its first row's carrier."""
+    return _departing_rows(invoices).groupBy(*DEPARTURE_KEYS).agg(
+        F.min_by("departure_carrier", "row_seq").alias("departure_carrier"))
 
 
 def match_departure(incidents: DataFrame, invoices: DataFrame,
@@ -66,26 +63,20 @@ def match_departure(incidents: DataFrame, invoices: DataFrame,
     (null when nothing matches; null keys never match). Row count is unchanged.
     ``invoices`` may be any superset of the invoices the incidents can match.
     """
-    keys_ok = (F.col("company_key").isNotNull() & F.col("invoice_no").isNotNull()
-               & F.col("customer_no").isNotNull() & F.col("day").isNotNull())
-    probe = incidents.filter(keys_ok).select(
-        "row_seq", "company_key", "invoice_no", "customer_no", "day",
-        F.explode(F.sequence(F.lit(0), F.lit(int(max_days)))).alias("days_before"),
-    ).select(
+    probe = incidents.dropna(subset=["company_key", "invoice_no", "customer_no", "day"]).select(
         "row_seq", "company_key", "invoice_no", "customer_no",
-        F.date_sub("day", F.col("days_before")).alias("departure_day"),
-    )
-    # Equality on all four keys (the day included) lets Spark pick a hash
-    # or sort-merge join; the departure side is unique on these keys.
-    hits = probe.join(departures(invoices), ["company_key", "invoice_no", "customer_no", "departure_day"])
-    # Departures are unique per day, so the latest day identifies one departure.
-    best = hits.groupBy("row_seq").agg(
-        F.max("departure_day").alias("departure_day"),
-        F.max_by("departure_carrier", "departure_day").alias("departure_carrier"),
-        F.max_by("departure_seq", "departure_day").alias("departure_seq"))
-    plates = invoices.select(F.col("row_seq").alias("departure_seq"),
-                             plate_key("plate").alias("departure_plate"))
-    best = best.join(plates, "departure_seq", "left").drop("departure_seq")
+        F.explode(F.sequence(F.date_sub("day", int(max_days)), "day")).alias("departure_day"))
+    # Carrier and plate are grouping keys, so only a number is aggregated and
+    # rows combine before the shuffle. The first row is picked for days asked for.
+    trucks = (_departing_rows(invoices).groupBy(*DEPARTURE_KEYS, "departure_carrier", "departure_plate")
+              .agg(F.min("row_seq").alias("departure_seq"))
+              .join(probe.select(*DEPARTURE_KEYS).distinct(), list(DEPARTURE_KEYS), "left_semi"))
+    first = (trucks.withColumn("nth", F.row_number().over(Window.partitionBy(*DEPARTURE_KEYS).orderBy("departure_seq")))
+             .filter("nth = 1"))
+    latest = Window.partitionBy("row_seq").orderBy(F.desc("departure_day"))
+    best = (probe.join(first, list(DEPARTURE_KEYS))
+            .withColumn("nth", F.row_number().over(latest)).filter("nth = 1")
+            .select("row_seq", "departure_day", "departure_carrier", "departure_plate"))
     return incidents.join(best, "row_seq", "left")
 
 
@@ -101,13 +92,13 @@ def keyed_incidents(occurrences: DataFrame) -> DataFrame:
 
 
 def first_rows(df: DataFrame, key: str, value: str) -> DataFrame:
-    """``value`` on the smallest-``row_seq`` row of each ``key``.
+    """``value`` on the smallest-``row_seq`` row of each ``key``, in one read of ``df``.
 
-    The winning ``row_seq`` is a hash aggregate of longs; the (string) value
-    is then fetched for the winners only, instead of sorting every row.
+    Rows are reduced to distinct (key, value) pairs first, of which the first is kept.
     """
-    first = df.groupBy(key).agg(F.min("row_seq").alias("row_seq"))
-    return first.join(df.select("row_seq", value), "row_seq").select(key, value)
+    pairs = df.groupBy(key, value).agg(F.min("row_seq").alias("row_seq"))
+    order = Window.partitionBy(key).orderBy("row_seq")
+    return pairs.withColumn("nth", F.row_number().over(order)).filter("nth = 1").select(key, value)
 
 
 def carrier_name_lookup(invoices: DataFrame) -> DataFrame:

@@ -151,6 +151,18 @@ def redelivery_rate_by_period(red_counts: DataFrame, del_counts: DataFrame) -> D
         r.alias("redeliveries"), d.alias("deliveries"), rate.alias("rate"))
 
 
+def deliveries_with_channel(scoped: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct dated deliveries per operation with the customer's sales channel.
+
+    Invoices are reduced first, so the lookup join sees one row per delivery.
+    """
+    deliveries = (scoped.filter(F.col("day").isNotNull())
+                  .select("operation", "day", "customer_key", integral_code("customer_code").alias("customer_no"))
+                  .distinct())
+    return (deliveries.join(channel_lookup(customers), "customer_no", "left")
+            .withColumn("channel", F.coalesce(F.col("channel"), F.lit(NO_CHANNEL))))
+
+
 def redelivery_by_channel(attributed_with_channel: DataFrame, scoped: DataFrame,
                           customers: DataFrame, reason: str | None = None) -> DataFrame:
     """Redeliveries and net weight per day and channel, with the channel's deliveries.
@@ -164,14 +176,7 @@ def redelivery_by_channel(attributed_with_channel: DataFrame, scoped: DataFrame,
     red = rows.groupBy("day", "channel").agg(
         F.count_distinct("customer_key").alias("redeliveries"),
         F.sum(F.coalesce(F.col("net_weight"), F.lit(0.0))).alias("weight"))
-    # Deliveries are reduced to distinct (operation, day, customer) before the
-    # channel lookup, so the join sees one row per delivery, not per invoice.
-    deliveries = (scoped.filter(F.col("day").isNotNull())
-                  .select("operation", "day", "customer_key", integral_code("customer_code").alias("customer_no"))
-                  .distinct())
-    inv = (deliveries.join(channel_lookup(customers), "customer_no", "left")
-           .withColumn("channel", F.coalesce(F.col("channel"), F.lit(NO_CHANNEL))))
-    dlv = inv.groupBy("day", "channel").agg(
+    dlv = deliveries_with_channel(scoped, customers).groupBy("day", "channel").agg(
         F.count_distinct("operation", "customer_key").cast("long").alias("deliveries"))
     j = red.join(dlv, ["day", "channel"], "left")
     return j.select("day", "channel", F.col("redeliveries").cast("long").alias("redeliveries"), "weight",

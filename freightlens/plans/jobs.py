@@ -22,6 +22,7 @@ from freightlens.operators import (
     cleaning,
     fleet,
     geography,
+    history,
     loads,
     quality,
     redelivery,
@@ -159,6 +160,10 @@ def dashboard_datasets(i: Inputs) -> dict[str, DataFrame]:
             i.attributed_with_channel, i.scoped, i.raw.customer_channels, reason=i.settings.out_of_hours_reason),
         "redelivery_by_plate": i.redelivery_by_plate,
         "ranked_plate_report": redelivery.ranked_plate_report(i.redelivery_by_plate),
+        "operation_redeliveries": history.operation_redeliveries(i.attributed, i.scoped),
+        "channel_history": history.channel_history(i.attributed_with_channel, i.scoped, i.raw.customer_channels),
+        "truck_history": history.truck_history(i.attributed, i.scoped),
+        "vehicle_types_by_operation": history.vehicle_types_by_operation(i.combined_routes),
         "fleet_utilisation": fleet.fleet_utilisation(i.fleet_offered, i.fleet_used),
         "fleet_totals": fleet.fleet_totals(i.fleet_offered, i.fleet_used),
         "dedicated_totals": loads.dedicated_totals(i.dedicated),

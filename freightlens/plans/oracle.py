@@ -1193,6 +1193,138 @@ SQL.update({
 })
 
 
+_OPERATION_GRAINS = {
+    "all": [], "day": ["day"], "month": ["month"], "carrier": ["carrier_name"], "day_carrier": ["day", "carrier_name"],
+    "reason": ["reason"], "carrier_reason": ["carrier_name", "reason"], "day_reason": ["day", "reason"],
+    "day_carrier_reason": ["day", "carrier_name", "reason"],
+}
+
+
+def _operation_grain(grain: str, keys: list[str]) -> str:
+    known = "".join(f" AND {k} IS NOT NULL" for k in keys)
+    by = ", ".join(["operation", *keys])
+    same = " AND ".join(f"r.{k} = d.{k}" for k in ["operation", *keys])
+
+    def shown(of: str) -> str:
+        return ", ".join(f"{of.format(k=k)} AS {k}" if k in keys else
+                         f"CAST(NULL AS {'DATE' if k == 'day' else 'VARCHAR'}) AS {k}"
+                         for k in ("day", "month", "carrier_name", "reason"))
+
+    counted = "SELECT {by}, count(DISTINCT (day, customer_key)) AS n FROM {table} WHERE day IS NOT NULL{known} GROUP BY {by}"
+    red = counted.format(by=by, table="red", known=known)
+    if "reason" in keys:
+        share = ("round_even(100.0 * n / sum(n) OVER (PARTITION BY operation), 2)" if grain == "reason"
+                 else "CAST(NULL AS DOUBLE)")
+        return (f"SELECT operation, '{grain}' AS grain, {shown('{k}')}, n AS redeliveries, CAST(NULL AS BIGINT) AS deliveries, "
+                f"CAST(NULL AS DOUBLE) AS rate, {share} AS share FROM ({red})")
+    dlv = counted.format(by=by, table="sc", known=known)
+    if grain == "all":
+        every = "(SELECT unnest(['primary', 'partner']) AS operation)"
+        red, dlv = (f"SELECT operation, coalesce(n, 0) AS n FROM {every} LEFT JOIN ({x}) USING (operation)" for x in (red, dlv))
+    r, d = "coalesce(r.n, 0)", "coalesce(d.n, 0)"
+    return (f"SELECT coalesce(r.operation, d.operation) AS operation, '{grain}' AS grain, {shown('coalesce(r.{k}, d.{k})')}, "
+            f"{r} AS redeliveries, {d} AS deliveries, "
+            f"CASE WHEN {d} > 0 THEN round_even(100.0 * {r} / {d}, 2) ELSE 0 END AS rate, CAST(NULL AS DOUBLE) AS share "
+            f"FROM ({red}) r {'LEFT' if grain == 'carrier' else 'FULL'} JOIN ({dlv}) d ON {same}")
+
+
+OPERATION_REDELIVERY_JOB_SQL = f"WITH {ATTRIBUTION_CTE}, {SCOPED_CTE}\n" + "\nUNION ALL ".join(
+    _operation_grain(grain, keys) for grain, keys in _OPERATION_GRAINS.items())
+
+CHANNEL_REDELIVERY_HISTORY_SQL = f"""
+WITH {ATTRIBUTION_CTE}, {CHANNEL_LOOKUP_CTE}, {SCOPED_CTE},
+rch AS (SELECT red.*, coalesce(c.channel, '(sem cadastro)') AS channel
+        FROM red LEFT JOIN channels c ON {_integral('red.customer_code')} = c.customer_no WHERE red.day IS NOT NULL),
+ich AS (SELECT sc.*, coalesce(c.channel, '(sem cadastro)') AS channel
+        FROM sc LEFT JOIN channels c ON {_integral('sc.customer_code')} = c.customer_no WHERE sc.day IS NOT NULL),
+d AS (SELECT operation, day, channel, count(DISTINCT customer_key) AS n FROM ich GROUP BY ALL),
+figures AS (
+  SELECT operation, day, channel, n AS deliveries, 0 AS redeliveries, 0.0 AS weight FROM d
+  UNION ALL SELECT 'combined', day, channel, n, 0, 0.0 FROM d
+  UNION ALL SELECT operation, day, channel, 0, count(DISTINCT customer_key), sum(coalesce(net_weight, 0)) FROM rch GROUP BY ALL
+  UNION ALL SELECT 'combined', day, channel, 0, count(DISTINCT customer_key), sum(coalesce(net_weight, 0)) FROM rch GROUP BY ALL
+)
+SELECT operation, day, channel, CAST(sum(deliveries) AS BIGINT) AS deliveries,
+       CAST(sum(redeliveries) AS BIGINT) AS redeliveries, sum(CAST(weight AS DOUBLE)) AS weight
+FROM figures GROUP BY operation, day, channel
+"""
+
+TRUCK_REDELIVERY_HISTORY_SQL = f"""
+WITH {ATTRIBUTION_CTE}, {SCOPED_CTE},
+r AS (SELECT * FROM red WHERE day IS NOT NULL AND reason IS NOT NULL)
+SELECT operation, 'redelivery' AS kind, day, carrier_name, plate, reason, count(DISTINCT customer_key) AS count
+FROM r GROUP BY ALL
+UNION ALL
+SELECT operation, 'delivery', day, carrier_name, plate_key, NULL, count(DISTINCT customer_key)
+FROM sc WHERE day IS NOT NULL AND (operation, carrier_name, plate_key) IN (SELECT (operation, carrier_name, plate) FROM r)
+GROUP BY ALL
+"""
+
+VEHICLE_TYPE_TABLE_BY_OPERATION_SQL = f"""
+WITH {COMBINED_ROUTES_CTE},
+rows AS (
+  SELECT operation, vehicle_type, false AS is_total, adjusted_weight, capacity, freight, stops, route_id
+  FROM combined WHERE vehicle_type IS NOT NULL
+  UNION ALL SELECT operation, 'TOTAL', true, adjusted_weight, capacity, freight, stops, route_id FROM combined
+  UNION ALL SELECT unnest(['primary', 'partner']), 'TOTAL', true, 0, 0, 0, 0, NULL
+),
+s AS (SELECT operation, vehicle_type, is_total, sum(adjusted_weight) AS weight, sum(capacity) AS capacity,
+             sum(freight) AS freight, CAST(sum(stops) AS DOUBLE) AS stops, count(route_id) AS vehicles
+      FROM rows GROUP BY ALL)
+SELECT *, CASE WHEN weight > 0 THEN freight / weight ELSE 0 END AS cost_per_kg,
+       CASE WHEN capacity > 0 THEN 100 * weight / capacity ELSE 0 END AS occupancy,
+       CASE WHEN vehicles > 0 THEN stops / vehicles ELSE 0 END AS stops_per_vehicle,
+       CASE WHEN vehicles > 0 THEN weight / vehicles ELSE 0 END AS weight_per_vehicle
+FROM s
+"""
+
+FILTER_CHOICES_SQL = f"""
+WITH {ATTRIBUTION_CTE},
+r AS (SELECT * FROM red WHERE day IS NOT NULL AND reason IS NOT NULL)
+SELECT DISTINCT 'vehicle_model' AS filter, CAST(NULL AS VARCHAR) AS parent, upper(trim(vehicle_model)) AS value
+FROM manifests WHERE ship_date IS NOT NULL AND vehicle_model IS NOT NULL
+UNION ALL SELECT DISTINCT 'carrier', NULL, carrier_name FROM r
+UNION ALL SELECT DISTINCT 'reason', NULL, reason FROM r
+UNION ALL SELECT DISTINCT 'reason', carrier_name, reason FROM r
+"""
+
+REPEAT_DEPARTURES_SQL = f"""
+WITH {DEPARTURES_CTE},
+trips AS (SELECT *, lag(day) OVER w AS previous_day, lag(carrier_code) OVER w AS previous_carrier_code
+          FROM dep WINDOW w AS (PARTITION BY company_key, invoice_no, customer_no ORDER BY day)),
+inc AS (SELECT {_padded('company')} AS company_key, invoice_no, {_integral('customer_code')} AS customer_no,
+               CAST(logged_at AS DATE) AS day FROM occurrences WHERE reason_code = 2014),
+logged AS (
+  SELECT DISTINCT company_key, invoice_no, customer_no,
+         (SELECT max(dep.day) FROM dep WHERE dep.company_key = inc.company_key AND dep.invoice_no = inc.invoice_no
+            AND dep.customer_no = inc.customer_no AND dep.day BETWEEN inc.day - 7 AND inc.day) AS previous_day
+  FROM inc
+)
+SELECT company_key, invoice_no, customer_no, t.day, previous_day,
+       CAST(date_diff('day', previous_day, t.day) AS INTEGER) AS days_between, carrier_code, previous_carrier_code,
+       (company_key, invoice_no, customer_no, previous_day) IN (
+         SELECT (company_key, invoice_no, customer_no, previous_day) FROM logged WHERE previous_day IS NOT NULL) AS logged
+FROM trips t WHERE previous_day IS NOT NULL
+"""
+
+REPEATED_INVOICE_ROWS_SQL = """
+WITH s AS (SELECT * EXCLUDE (row_seq), min(row_seq) AS first_row_seq, count(*) AS copies FROM invoices GROUP BY ALL)
+SELECT first_row_seq, company, invoice_no, copies, (copies - 1) * coalesce(gross_weight, 0) AS extra_weight,
+       (copies - 1) * coalesce(goods_value, 0) AS extra_value
+FROM s WHERE copies > 1
+"""
+
+SQL.update({
+    "operation_redelivery_job": OPERATION_REDELIVERY_JOB_SQL,
+    "channel_redelivery_history": CHANNEL_REDELIVERY_HISTORY_SQL,
+    "truck_redelivery_history": TRUCK_REDELIVERY_HISTORY_SQL,
+    "vehicle_type_table_by_operation": VEHICLE_TYPE_TABLE_BY_OPERATION_SQL,
+    "filter_choices": FILTER_CHOICES_SQL,
+    "repeat_departures": REPEAT_DEPARTURES_SQL,
+    "repeated_invoice_rows": REPEATED_INVOICE_ROWS_SQL,
+})
+
+
 def all_sql() -> dict[str, str]:
     """Report name -> reference SQL."""
     return dict(SQL)

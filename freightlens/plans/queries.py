@@ -16,6 +16,7 @@ from freightlens.operators import (
     cleaning,
     fleet,
     geography,
+    history,
     loads,
     matching,
     quality,
@@ -28,6 +29,8 @@ from freightlens.operators import (
 from freightlens.plans import jobs, reports
 from freightlens.plans.inputs import Inputs
 from freightlens.sources.landing import read_landed
+from freightlens.sources.report import write_report
+from freightlens.sources.tables import read_export
 from freightlens.sources.workspace import fresh_dir
 from freightlens.streaming import landing as landing_stream
 from freightlens.streaming import redeliveries as redelivery_streams
@@ -325,6 +328,57 @@ def approx_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.approx_daily_deliveries(Inputs(spark, data_dir).scoped)
 
 
+# Figures for the report's filters ---------------------------------------------
+
+def operation_redelivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each operation's redelivery figures as a report and return them."""
+    i = Inputs(spark, data_dir)
+    figures = history.operation_redeliveries(i.attributed, i.scoped)
+    return _written(spark, "operation_redeliveries", figures)
+
+
+def channel_redelivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and redeliveries per operation, day and sales channel."""
+    i = Inputs(spark, data_dir)
+    return history.channel_history(i.attributed_with_channel, i.scoped, i.raw.customer_channels)
+
+
+def truck_redelivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily figures of every truck with a redelivery and return them."""
+    i = Inputs(spark, data_dir)
+    return _written(spark, "truck_history", history.truck_history(i.attributed, i.scoped))
+
+
+def _written(spark: SparkSession, name: str, figures: DataFrame) -> DataFrame:
+    path = fresh_dir(spark, name)
+    write_report(spark, {name: figures}, path)
+    return spark.read.schema(figures.schema).json(f"{path}/{name}")
+
+
+def vehicle_type_table_by_operation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle-type table of each operation over the whole history."""
+    return history.vehicle_types_by_operation(Inputs(spark, data_dir).combined_routes)
+
+
+def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choices of the report's model, carrier and reason filters."""
+    i = Inputs(spark, data_dir)
+    return history.filter_choices(i.manifests, i.attributed)
+
+
+def repeat_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that left again, and whether the trip before has a logged redelivery."""
+    i = Inputs(spark, data_dir)
+    logged = i.raw.occurrences.filter(F.col("reason_code") == i.settings.redelivery_reason_code)
+    return history.repeat_departures(
+        i.raw.invoices, matching.match_departure(matching.keyed_incidents(logged), i.raw.invoices, max_days=7))
+
+
+def repeated_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice rows exported more than once, and what their copies add."""
+    return history.repeated_invoice_rows(read_export(spark, data_dir, "invoices"))
+
+
 # Routes ---------------------------------------------------------------------
 
 def route_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
