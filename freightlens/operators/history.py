@@ -56,14 +56,14 @@ def operation_redeliveries(attributed: DataFrame, scoped: DataFrame) -> DataFram
             .groupBy("operation", "grain", *keys)
             .agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("redeliveries", "deliveries")))
             .filter((F.col("redeliveries") > 0) | F.col("grain").isin("all", "day", "month", "day_carrier")))
-    totals = (red.filter(F.col("grain") == "reason").groupBy("operation", "grain")
-              .agg(F.sum("redeliveries").alias("of_all_reasons")))
     by_reason = F.col("grain").contains("reason")
+    # Only the few rows of grain "reason" are gathered; all others are groups of their own.
+    reasons = Window.partitionBy("operation", "grain", F.when(F.col("grain") != "reason", F.xxhash64(*keys)))
     r, d = F.col("redeliveries"), F.col("deliveries")
-    return both.join(totals, ["operation", "grain"], "left").select(
+    return both.select(
         "operation", "grain", *keys, r, F.when(~by_reason, d).alias("deliveries"),
         F.when(~by_reason, _percent(r, d)).alias("rate"),
-        F.when(F.col("grain") == "reason", _percent(r, F.col("of_all_reasons"))).alias("share"))
+        F.when(F.col("grain") == "reason", _percent(r, F.sum("redeliveries").over(reasons))).alias("share"))
 
 
 def channel_history(attributed_with_channel: DataFrame, scoped: DataFrame, customers: DataFrame) -> DataFrame:
