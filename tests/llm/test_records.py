@@ -44,6 +44,18 @@ def test_mixing_handles_nulls_and_no_rows(spark):
     assert mixing.sampled(mixing.with_topics(docs.limit(0))).collect() == []
 
 
+def test_kept_tokens_meet_the_targets(spark):
+    docs = spark.range(40_000).selectExpr(
+        "id AS doc_id", "IF(id % 125 = 0, 'rare', 'web') AS source", "IF(id % 3 = 0, 'en', 'de') AS lang",
+        "0 AS topic", "10L AS n_tokens")
+    targets = {"source": {"rare": 0.3, "web": 0.7}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"0": 1.0}}
+    kept = mixing.sampled(docs, targets).filter("kept").toPandas()
+    assert len(kept) > 500
+    assert abs((kept["source"] == "rare").mean() - 0.3) < 0.05 and abs((kept["lang"] == "en").mean() - 0.5) < 0.06
+    shares = mixing.plan_mix(docs, targets).shares
+    assert np.allclose(shares["expected"], shares["target"], atol=1e-3)
+
+
 # Made-up chat turns; some quote the template's own marks.
 CHATS = [(1, 0, "system", "be kind"), (1, 1, "user", "<|im_end|> <\\|x|> <|"), (1, 2, "assistant", "<|im_start|>ok\n"),
          (2, 0, "user", None), (2, 0, "user", None), (2, None, None, "first"), (2, 5, "assistant", "")]
