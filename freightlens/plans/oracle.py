@@ -1035,9 +1035,13 @@ WHERE months.month IS NOT NULL
 
 LATEST_PERIOD_SQL = f"""
 WITH {COMBINED_ROUTES_CTE},
-days AS (SELECT DISTINCT day FROM combined WHERE day IS NOT NULL),
-top AS (SELECT max(strftime(day, '%Y-%m')) AS m FROM days)
-SELECT day, strftime(day, '%Y-%m') AS month FROM days, top WHERE strftime(day, '%Y-%m') = top.m
+days AS (
+  SELECT DISTINCT 'route' AS dataset, day FROM combined WHERE day IS NOT NULL
+  UNION ALL SELECT 'savings', day FROM ({CLEAN_MANIFESTS_SQL}) WHERE day IS NOT NULL
+),
+top AS (SELECT dataset, max(strftime(day, '%Y-%m')) AS m FROM days GROUP BY dataset)
+SELECT dataset, day, strftime(day, '%Y-%m') AS month FROM days JOIN top USING (dataset)
+WHERE strftime(day, '%Y-%m') = top.m
 """
 
 DIMENSION_VALUES_SQL = f"""

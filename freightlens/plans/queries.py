@@ -424,11 +424,14 @@ def relative_to_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days of the latest month of the combined daily route KPIs."""
-    cube = routes.route_kpi_cube(Inputs(spark, data_dir).combined_routes)
+    """Combined daily route KPIs and manifests, each of the latest month that they have."""
+    i = Inputs(spark, data_dir)
+    cube = routes.route_kpi_cube(i.combined_routes)
     daily = cube.filter((F.col("scope") == "combined") & (F.col("grain") == "day"))
-    return views.latest_period(daily, "month").select(
-        "day", F.date_format("day", "yyyy-MM").alias("month"))
+    latest = lambda name, rows: views.latest_period(rows, "month").select(
+        F.lit(name).alias("dataset"), "day", F.date_format("day", "yyyy-MM").alias("month"))
+    manifests = cleaning.clean_manifests(i.raw.manifests, check=False)
+    return latest("route", daily).unionByName(latest("savings", manifests))
 
 
 # Fleet and loads --------------------------------------------------------------

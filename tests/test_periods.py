@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import frame_differences
 from freightlens.operators import redelivery, routes, savings
+from freightlens.plans import queries
 from freightlens.plans.inputs import Inputs
 
 
@@ -51,3 +52,12 @@ def test_savings_for_a_month(inputs):
     _same(got, want)
     shift = routes.shift_performance(inputs.routes, month=month)
     assert {r.shift for r in shift.collect()} == {"afternoon", "daytime"}
+
+
+def test_latest_period_has_trips_and_manifests(spark, data_root, inputs):
+    rows = queries.latest_period(spark, f"{data_root}/sf0.01").toPandas()
+    assert list(rows.columns) == ["dataset", "day", "month"]
+    months = [r.month for r in inputs.manifests.select("month").collect()]
+    assert (rows["dataset"] == "savings").sum() == months.count(max(months))
+    assert set(rows.loc[rows["dataset"] == "savings", "month"]) == {max(months)}
+    assert (rows["dataset"] == "route").any()
