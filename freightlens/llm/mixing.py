@@ -163,6 +163,13 @@ def _grouped(named: Sequence[str], column: Column) -> Column:
     return F.when(column.isin(list(named)), column).otherwise(F.lit(REST))
 
 
+def _completed(given: Mapping[str, float], present: pd.Series) -> dict[str, float]:
+    """Given targets, and for all other categories their part of what is missing to 1."""
+    others = present[~present.index.isin(list(given))]
+    missing = max(1 - sum(given.values()), 0.0)
+    return {**given, **(others * (missing / max(others.sum(), 1e-300))).to_dict()}
+
+
 def plan_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
              dimensions: Sequence[str] = ("source", "lang", "topic"), flatten: float = 0.85,
              least_share: float = 0.001) -> Mix:
@@ -170,19 +177,23 @@ def plan_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None
 
     A dimension without given targets aims at its present shares to the power
     of ``flatten``, which moves tokens from large categories to small ones.
-    Categories with less than ``least_share`` of the tokens are raked as one, so
-    that at most a thousand of each dimension reach the driver; their documents
-    are weighted and sampled like all others. A null category is one of its own,
+    Where targets are given, the categories without one share what is missing to
+    1, in proportion to their tokens. Categories without a given target that have
+    less than ``least_share`` of the tokens are raked as one, so that at most a
+    thousand of them in each dimension reach the driver; their documents are
+    weighted and sampled like all others. A null category is one of its own,
     ``(none)``.
     """
     totals = docs.groupBy(*(_name(d).alias(d) for d in dimensions)).agg(F.sum("n_tokens").alias("n_tokens"))
     everything = totals.agg(F.sum("n_tokens")).first()[0] or 0
+    given = {d: dict((targets or {}).get(d) or {}) for d in dimensions}
     named = {d: [r[0] for r in totals.groupBy(d).agg(F.sum("n_tokens").alias("n"))
-                 .filter(F.col("n") >= least_share * everything).select(d).collect()] for d in dimensions}
+                 .filter((F.col("n") >= least_share * everything) | F.col(d).isin(list(given[d])))
+                 .select(d).collect()] for d in dimensions}
     cells = (totals.groupBy(*(_grouped(named[d], F.col(d)).alias(d) for d in dimensions))
              .agg(F.sum("n_tokens").alias("n_tokens")).toPandas())
     present = {d: cells.groupby(d)["n_tokens"].sum() / max(everything, 1) for d in dimensions}
-    goals = {d: (targets or {}).get(d) or (present[d] ** flatten).to_dict() for d in dimensions}
+    goals = {d: _completed(given[d], present[d]) if given[d] else (present[d] ** flatten).to_dict() for d in dimensions}
     rates = sampling_rates(cells, goals)
     kept = cells["n_tokens"] * np.minimum(np.prod([cells[d].map(rates[d]).to_numpy(float) for d in dimensions], axis=0), 1)
     shares = pd.concat([pd.DataFrame({

@@ -56,6 +56,17 @@ def test_kept_tokens_meet_the_targets(spark):
     assert np.allclose(shares["expected"], shares["target"], atol=1e-3)
 
 
+def test_small_categories_keep_their_given_targets(spark):
+    docs = spark.range(40_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 2000 = 0 THEN 'tiny' WHEN id % 2000 = 1 THEN 'other' ELSE 'web' END AS source",
+        "'en' AS lang", "0 AS topic", "10L AS n_tokens")
+    rows = mixing.sampled(docs, {"source": {"tiny": 0.1, "web": 0.9}}).toPandas()
+    assert rows.loc[rows["source"] == "tiny", "kept"].all() and 100 < rows["kept"].sum() < 300
+    rows = mixing.sampled(docs, {"source": {"tiny": 0.1}}).toPandas()
+    assert rows.loc[rows["source"] == "tiny", "kept"].all()
+    assert (rows.loc[rows["source"] != "tiny", "probability"] > 0).all()
+
+
 # Made-up chat turns; some quote the template's own marks.
 CHATS = [(1, 0, "system", "be kind"), (1, 1, "user", "<|im_end|> <\\|x|> <|"), (1, 2, "assistant", "<|im_start|>ok\n"),
          (2, 0, "user", None), (2, 0, "user", None), (2, None, None, "first"), (2, 5, "assistant", "")]
