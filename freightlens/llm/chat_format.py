@@ -3,7 +3,9 @@
 The template is a black box: a function from messages to text. Rendering a
 conversation with one turn more and comparing with the output before shows which
 text the turn adds, so the spans hold for any template. An output that does not
-begin with the one before shows a template that rewrites its history.
+begin with the one before shows a template that rewrites its history. A template
+sees all messages from the first on, unless it declares that it renders each turn
+by itself (``separate_turns``).
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ Message = tuple[str, str]
 Template = Callable[[list[Message], bool], str]
 """Messages, and whether to open an assistant's turn after them."""
 
-#: Turns that stay in view of the template. Longer conversations are rendered in overlapping stretches.
+#: Turns that stay in view of a template with ``separate_turns``. Longer conversations are rendered in overlapping stretches.
 CONTEXT = 6
 PART_CHARS = 1 << 20
 
@@ -45,6 +47,9 @@ def marked_turns(messages: list[Message], open_assistant: bool = False) -> str:
     return "".join(turns) + "<|im_start|>assistant\n" * open_assistant
 
 
+marked_turns.separate_turns = True
+
+
 def read_turns(formatted: str) -> Iterator[Message]:
     """The turns of a text that ``marked_turns`` made."""
     for turn in re.finditer(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", formatted, re.DOTALL):
@@ -56,6 +61,7 @@ class Conversation:
 
     def __init__(self, template: Template):
         self.template, self.recent, self.before = template, [], template([], False)
+        self.separate = getattr(template, "separate_turns", False)
 
     def add(self, role: str, text: str) -> tuple[str, tuple[int, int] | None, bool]:
         """The text that a turn adds, the span in it that carries loss, and whether earlier text changed."""
@@ -68,7 +74,7 @@ class Conversation:
             span = (head, len(added) - (frame - head))
         self.recent.append((role, text))
         self.before = after
-        if len(self.recent) >= 2 * CONTEXT:
+        if self.separate and len(self.recent) >= 2 * CONTEXT:
             self.recent = self.recent[-CONTEXT:]
             self.before = self.template(self.recent, False)
         return added, span, rewrites
@@ -82,7 +88,8 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
     repeated rows are repeated turns. A null role or text is empty. ``loss``
     holds the assistant's texts as spans of code points. A conversation is one
     row, or several ``part`` rows of whole turns if it is longer than a million
-    characters, so that a task never holds a long one whole. Where the template
+    characters, so that a task need not hold a long one whole if the template has
+    ``separate_turns``; any other is given all messages so far for each turn. Where the template
     rewrites its history the row says so, and the turn concerned carries no loss.
     """
 

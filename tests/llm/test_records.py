@@ -93,6 +93,25 @@ def test_templates_that_rewrite_history_are_reported(spark):
     assert all(r.rewrites_history for r in chat_format.format_conversations(turns, last_only).collect())
 
 
+def test_templates_see_conversations_from_the_first_message(spark):
+    def strict(messages, open_assistant=False):
+        roles = [role for role, _ in messages if role != "system"]
+        assert roles == ["user", "assistant"] * (len(roles) // 2) + ["user"] * (len(roles) % 2)
+        return "".join(f"[{role}]{text}" for role, text in messages) + "[assistant]" * open_assistant
+
+    def forgetful(messages, open_assistant=False):
+        first = ["[old]"] if len(messages) > 20 else [text for _, text in messages[:1]]
+        return "".join(first + [text for _, text in messages[1:]])
+
+    # A made-up conversation.
+    chat = [(1, 0, "system", "be kind")] + [(1, i, "assistant" if i % 2 == 0 else "user", f"turn {i}") for i in range(1, 30)]
+    turns = spark.createDataFrame(chat, "conv_id long, turn long, role string, text string")
+    row = chat_format.format_conversations(turns, strict).first()
+    assert row.formatted == strict([c[2:] for c in chat]) and not row.rewrites_history
+    assert [row.formatted[s.start:s.end] for s in row.loss] == [c[3] for c in chat if c[2] == "assistant"]
+    assert chat_format.format_conversations(turns, forgetful).first().rewrites_history
+
+
 def test_nearest_vectors_equal_brute_force_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     vectors = {i: rng.standard_normal(8).astype("float32").tolist() for i in range(300)}
