@@ -3,8 +3,8 @@
 Centroids come from splitting a bounded sample until every part is small, so the
 lists are of similar size. A vector near a border is put in several lists. A
 graph that links each centroid to its neighbours, held by every task, finds the
-lists of a vector; of a query's lists, those much farther than its nearest are
-left out. Vectors in the chosen lists are compared exactly.
+lists of a vector. A query is compared exactly with the vectors of all lists but
+those whose centroids are much farther than the nearest one.
 """
 
 from __future__ import annotations
@@ -20,15 +20,16 @@ SAMPLE = 40_000
 LIST_SIZE = 250
 BLOCK = 20_000
 COPIES, BORDER = 4, 1.10
-PROBES, REACH = 48, 1.35
+REACH = 1.35
 
 
 @dataclass
 class Graph:
-    """Centroids, and for each its nearest others."""
+    """Centroids, for each its nearest others, and how far vectors usually are from theirs."""
 
     centroids: np.ndarray
     links: np.ndarray
+    radius: float
 
     def nearest(self, vectors: np.ndarray, width: int, rounds: int = 6) -> tuple[np.ndarray, np.ndarray]:
         """About the ``width`` nearest centroids of each vector and their distances, nearest first.
@@ -54,6 +55,18 @@ class Graph:
             best = now
         return best, np.sqrt(np.maximum(near + (vectors ** 2).sum(1)[:, None], 0))
 
+    def within(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Every vector's place with each centroid at most ``reach`` times as far as its nearest.
+
+        A nearest centroid closer than ``radius`` counts as that far, so that a
+        vector on a centroid still has others.
+        """
+        squares = (self.centroids ** 2).sum(1)
+        near = squares - 2 * vectors @ self.centroids.T + (vectors ** 2).sum(1)[:, None]
+        distance = np.sqrt(np.maximum(near, 0))
+        rounding = 1e-3 * float(squares.max()) ** 0.5
+        return np.nonzero(distance <= reach * np.maximum(distance.min(1, keepdims=True), self.radius) + rounding)
+
 
 def build_graph(sample: np.ndarray, lists: int, degree: int = 12) -> Graph:
     """Split the sample in two, largest part first, until there are ``lists`` parts; link their centres."""
@@ -78,7 +91,8 @@ def build_graph(sample: np.ndarray, lists: int, degree: int = 12) -> Graph:
     squares = (centroids ** 2).sum(1)
     links = [np.argsort(squares - 2 * centroids[a:a + 512] @ centroids.T, axis=1)[:, :degree + 1]
              for a in range(0, len(centroids), 512)]
-    return Graph(centroids, np.concatenate(links))
+    radius = np.mean(np.concatenate([((sample[p] - c) ** 2).sum(1) for p, c in zip(parts, centroids)])) ** 0.5
+    return Graph(centroids, np.concatenate(links), float(radius))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -123,12 +137,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     def extended(embedding: pa.Array, norm: np.ndarray) -> np.ndarray:
         return np.hstack([_matrix(embedding), np.sqrt(np.maximum(longest - norm, 0))[:, None]]).astype(np.float32)
 
-    lists = int(np.clip(lengths["n"] // LIST_SIZE, 1, SAMPLE // 8))
+    # Every list that a query visits gives it k answers to merge, so lists grow longer with the table.
+    lists = int(np.clip(min(lengths["n"] // LIST_SIZE, lengths["n"] ** 0.5 / 4), 1, SAMPLE // 8))
     graph = build_graph(extended(sample["embedding"], sample["norm"].to_numpy()), lists)
-    shared = spark.sparkContext.broadcast((graph.centroids, graph.links))
+    shared = spark.sparkContext.broadcast((graph.centroids, graph.links, graph.radius))
     blocks = int(-(-lengths["n"] * COPIES // lists // BLOCK))
 
-    def placed(width: int, reach: float, query: bool):
+    def placed(query: bool):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = Graph(*shared.value)
             for whole in batches:
@@ -138,21 +153,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                     points = extended(rows.column("embedding"), norm)
                     if query:
                         points[:, -1] = 0
-                    lists, distance = own.nearest(points, width)
-                    chosen = distance <= reach * distance[:, :1] + 1e-6
-                    row, column = np.nonzero(chosen)
+                        row, chosen = own.within(points, REACH)
+                    else:
+                        lists, distance = own.nearest(points, COPIES)
+                        row, column = np.nonzero(distance <= BORDER * distance[:, :1] + 1e-6)
+                        chosen = lists[row, column]
                     yield pa.RecordBatch.from_pydict({
-                        "list": pa.array(lists[row, column], pa.int32()),
+                        "list": pa.array(chosen, pa.int32()),
                         "id": rows.column("id").take(pa.array(row)),
                         "embedding": rows.column("embedding").take(pa.array(row))})
         return place
 
     columns = "list int, id long, embedding array<float>"
     postings = (candidates.select(F.col("vec_id").alias("id"), "embedding", "norm")
-                .mapInArrow(placed(COPIES, BORDER, False), columns)
+                .mapInArrow(placed(False), columns)
                 .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))))
     probes = (distinct.withColumn("norm", squared).select(F.col("asked").alias("id"), "embedding", "norm")
-              .mapInArrow(placed(PROBES, REACH, True), columns)
+              .mapInArrow(placed(True), columns)
               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
 
     def compare(probe: pa.Table, posting: pa.Table) -> pa.Table:

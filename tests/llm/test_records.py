@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from freightlens.llm import chat_format, mixing, nearest, packing
 
@@ -112,6 +113,19 @@ def test_templates_see_conversations_from_the_first_message(spark):
     assert chat_format.format_conversations(turns, forgetful).first().rewrites_history
 
 
+def test_nearest_vectors_are_found_in_large_tables(spark):
+    matrix = np.random.default_rng(1).standard_normal((60_000, 64)).astype("float32")
+    matrix[:3000] = matrix[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}))
+    found = nearest.nearest_neighbours(rows, rows.filter("vec_id % 600 = 0")).toPandas().groupby("query_id")["vec_id"]
+    hits = []
+    for i, ids in found:
+        scores = matrix @ matrix[i]
+        hits.append((scores[ids] >= np.sort(scores)[-21] - 1e-5).sum())
+    assert len(hits) == 100 and np.mean(hits) / 20 > 0.97
+
+
 def test_nearest_vectors_equal_brute_force_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     vectors = {i: rng.standard_normal(8).astype("float32").tolist() for i in range(300)}
