@@ -146,13 +146,12 @@ def _modelled(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return np.asarray(pc.fill_null(pc.index_in(words, value_set=vocabulary), len(vocabulary))).astype(np.int64)
 
 
-def train(docs: DataFrame, counts: Counts, one_in: int = 8, rate: float = 0.1) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, counts: Counts, rate: float = 0.1) -> dict[str, np.ndarray]:
     """Train on all documents: each task on its own, then the tasks' models are averaged by their tokens.
 
     Documents follow one another in ``LANES`` long lanes, and every lane is read
-    in windows of ``STEPS`` words, carrying its state along. Of each run of
-    ``one_in`` windows one is learned from, a different one from run to run, so
-    that the words learned from grow with the corpus.
+    in windows of ``STEPS`` words, carrying its state along. Every window is
+    learned from.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((counts.words[:MODELLED], start_model(counts)))
@@ -161,7 +160,7 @@ def train(docs: DataFrame, counts: Counts, one_in: int = 8, rate: float = 0.1) -
         vocabulary, first = shared.value
         model = {k: v.copy() for k, v in first.items()}
         seen = {k: np.zeros_like(v) for k, v in model.items()}
-        learned, turn = 0, 0
+        learned = 0
         for rows in slices(batches):
             words = split_words(rows.column("text"))
             codes = _modelled(words.vocabulary, vocabulary)[words.codes]
@@ -174,10 +173,8 @@ def train(docs: DataFrame, counts: Counts, one_in: int = 8, rate: float = 0.1) -
             inputs = np.vstack([np.zeros((1, lanes), int), np.maximum(targets[:-1], 0)])
             state = np.zeros((lanes, HIDDEN), np.float32)
             for at in range(0, length, STEPS):
-                turn += 1
-                if turn % one_in == turn // one_in % one_in:
-                    state = _learn(model, seen, inputs[at:at + STEPS], targets[at:at + STEPS], state, rate)
-                    learned += int((targets[at:at + STEPS] >= 0).sum())
+                state = _learn(model, seen, inputs[at:at + STEPS], targets[at:at + STEPS], state, rate)
+                learned += int((targets[at:at + STEPS] >= 0).sum())
         if learned:
             yield pa.RecordBatch.from_pydict({
                 "learned": [learned],
@@ -240,7 +237,7 @@ def _text_logs(model: dict, codes: np.ndarray, counts: np.ndarray) -> np.ndarray
     return out
 
 
-def score(docs: DataFrame, training: Column, one_in: int = 8) -> DataFrame:
+def score(docs: DataFrame, training: Column) -> DataFrame:
     """Score every whole text, learning from the documents for which ``training`` is true.
 
     Returns ``doc_id`` (unique in ``docs``), ``n_tokens`` (words and the end),
@@ -261,7 +258,7 @@ def score(docs: DataFrame, training: Column, one_in: int = 8) -> DataFrame:
     modelled = int(counts.counts[:MODELLED].sum())
     # Within the words outside the model, the corpus's counts decide.
     rare_total = total - modelled + 0.1 * (max(distinct - MODELLED, 0) + 1)
-    model = train(docs.filter(training), counts, one_in)
+    model = train(docs.filter(training), counts)
     shared = spark.sparkContext.broadcast((counts.words, counts.counts, model))
     base_total = total + 0.1 * (distinct + 1)
 
