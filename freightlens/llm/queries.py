@@ -95,5 +95,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the size of its shingle set and its group of similar documents."""
-    return similar_texts.similar_groups(_table(spark, data_dir, "documents"))
+    """Every document with the size of its shingle set, the number of similar documents, and its group."""
+    return similar_texts.similar_groups(_table(spark, data_dir, "documents"), count_links=True)
