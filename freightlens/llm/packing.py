@@ -69,16 +69,15 @@ class Knapsack:
         return chosen
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rate: float = 0.2,
-                   loose: int = 50_000) -> list[Run]:
+def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rate: float = 0.2) -> list[Run]:
     """Where the pieces of each length go, by their rank among the pieces of that length.
 
     ``histogram`` has the number of pieces of each length from 1 to
     ``capacity``. A configuration is used for one part in ``share`` of what the
     pieces allow before prices change; ``rate`` is how strongly a length that
     lags behind gains in price. At first only configurations that fill a
-    sequence are used, then any, until at most ``loose`` pieces are left for the
-    last step. The rounds grow with the logarithm of the number of pieces.
+    sequence are used, then any, until none can be used more than once; the last
+    step places what is left. The rounds grow with the logarithm of the number of pieces.
     """
     runs: list[Run] = []
     sequences = 0
@@ -104,14 +103,14 @@ def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rat
         use({capacity: 1}, int(left[capacity]))
     for fullness in (0.999, 0.0):
         progress = True
-        while progress and left.sum() > loose:
+        while progress and left.any():
             progress = False
             behind = left / total * (total.sum() / left.sum())
             knapsack = Knapsack(np.where(left > 0, sizes * np.exp(rate * np.clip(behind - 1, -1, 1)), 0), capacity)
             for length in np.flatnonzero(left)[::-1].tolist():
                 found = Counter([length, *knapsack.best(capacity - length)])
                 times = min(int(left[k]) // each for k, each in found.items())
-                if times and sum(k * each for k, each in found.items()) >= fullness * capacity:
+                if times > 1 and sum(k * each for k, each in found.items()) >= fullness * capacity:
                     use(found, -(-times // share))
                     progress = True
 

@@ -27,6 +27,14 @@ def test_every_piece_has_one_place_and_sequences_are_nearly_full():
     assert len(used) <= 1.002 * lengths.sum() / 256 + 1
 
 
+def test_few_pieces_are_packed_by_repeated_configurations():
+    lengths = np.minimum(np.random.default_rng(3).lognormal(4, 1, 5000).astype(int) + 1, 256)
+    runs = packing.plan_sequences(Counter(lengths[lengths < 256].tolist()), 256)
+    sequences = {run.first_sequence for run in runs}
+    used = max(sequences) + 1
+    assert len(sequences) < 0.8 * used and used <= 1.01 * lengths[lengths < 256].sum() / 256 + 1
+
+
 def test_raked_tokens_meet_all_targets():
     cells = pd.DataFrame({"source": list("aabbc"), "lang": list("xyxyx"), "n_tokens": [900, 50, 20, 30, 10]})
     targets = {"source": {"a": 0.5, "b": 0.4, "c": 0.1}, "lang": {"x": 0.6, "y": 0.4}}
