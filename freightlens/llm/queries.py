@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from freightlens.llm import language_model, mixing, nearest, packing, quality_classifier, quality_rules, secret_scan, similar_texts, token_files
+from freightlens.llm import (language_model, mixing, nearest, packing, periodic_runs, quality_classifier, quality_rules,
+                             secret_scan, similar_texts, token_counts, token_files)
 from freightlens.llm.tokens import definition_of
 from freightlens.sources.workspace import fresh_dir
 
@@ -97,3 +98,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its shingle set, the number of similar documents, and its group."""
     return similar_texts.similar_groups(_table(spark, data_dir, "documents"), count_links=True)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a sequence of 2048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), path, words_alone=True)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the one with most periods, and checksums.
+
+    Of equally many periods, the run that starts first counts, then the shortest period.
+    """
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)),
+                    lambda a, b: F.when(more(b, a), b).otherwise(a))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return (periodic_runs.collapse_runs(docs).withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
