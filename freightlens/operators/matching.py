@@ -59,16 +59,8 @@ def departures(invoices: DataFrame) -> DataFrame:
         F.min_by("carrier_code", "row_seq").alias("departure_carrier"))
 
 
-def match_departure(incidents: DataFrame, invoices: DataFrame,
-                    max_days: int = DEFAULT.departure_tolerance_days) -> DataFrame:
-    """Latest departure 0 to ``max_days`` days before each incident, per incident row.
-
-    ``incidents`` needs ``row_seq``, ``company_key``, ``invoice_no``,
-    ``customer_no`` and ``day``; all its columns are kept and
-    ``departure_day``, ``departure_carrier`` and ``departure_plate`` are added
-    (null when nothing matches; null keys never match). Row count is unchanged.
-    ``invoices`` may be any superset of the invoices the incidents can match.
-    """
+def _latest_departures(incidents: DataFrame, known: DataFrame, max_days: int, *columns: str) -> DataFrame:
+    """``row_seq`` and the latest departure (day and ``columns``) of every incident that has one."""
     keys_ok = (F.col("company_key").isNotNull() & F.col("invoice_no").isNotNull()
                & F.col("customer_no").isNotNull() & F.col("day").isNotNull())
     probe = incidents.filter(keys_ok).select(
@@ -80,18 +72,39 @@ def match_departure(incidents: DataFrame, invoices: DataFrame,
     )
     # Equality on all four keys (the day included) lets Spark pick a hash
     # or sort-merge join; the departure side is unique on these keys.
-    hits = probe.join(departures(invoices), ["company_key", "invoice_no", "customer_no", "departure_day"])
+    hits = probe.join(known, ["company_key", "invoice_no", "customer_no", "departure_day"])
     # Departures are unique per day, so the latest day identifies one departure.
-    best = hits.groupBy("row_seq").agg(
+    return hits.groupBy("row_seq").agg(
         F.max("departure_day").alias("departure_day"),
-        F.max_by("departure_carrier", "departure_day").alias("departure_carrier"),
-        F.max_by("departure_seq", "departure_day").alias("departure_seq"))
+        *(F.max_by(c, "departure_day").alias(c) for c in columns))
+
+
+def match_departure(incidents: DataFrame, invoices: DataFrame,
+                    max_days: int = DEFAULT.departure_tolerance_days) -> DataFrame:
+    """Latest departure 0 to ``max_days`` days before each incident, per incident row.
+
+    ``incidents`` needs ``row_seq``, ``company_key``, ``invoice_no``,
+    ``customer_no`` and ``day``; all its columns are kept and
+    ``departure_day``, ``departure_carrier`` and ``departure_plate`` are added
+    (null when nothing matches; null keys never match). Row count is unchanged.
+    ``invoices`` may be any superset of the invoices the incidents can match.
+    """
+    best = _latest_departures(incidents, departures(invoices), max_days, "departure_carrier", "departure_seq")
     plates = invoices.select(F.col("row_seq").alias("departure_seq"),
                              plate_key("plate").alias("departure_plate"))
     best = best.join(plates, "departure_seq", "left").drop("departure_seq")
     return incidents.join(best, "row_seq", "left")
 
 
+def match_stored_departure(incidents: DataFrame, stored: DataFrame,
+                           max_days: int = DEFAULT.departure_tolerance_days) -> DataFrame:
+    """:func:`match_departure` with the departures of a stored table, so that no invoice is read."""
+    known = stored.select("company_key", "invoice_no", "customer_no", F.col("day").alias("departure_day"),
+                          F.col("carrier_code").alias("departure_carrier"), F.col("plate").alias("departure_plate"))
+    best = _latest_departures(incidents, known, max_days, "departure_carrier", "departure_plate")
+    return incidents.join(best, "row_seq", "left")
+
+
 def keyed_incidents(occurrences: DataFrame) -> DataFrame:
     """Every occurrence row with the typed keys the departure match uses."""
     return occurrences.select(
@@ -119,29 +132,37 @@ def carrier_name_lookup(invoices: DataFrame) -> DataFrame:
     return first_rows(named, "carrier_code", "carrier_name")
 
 
+def redelivery_incidents(occurrences: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The redelivery incidents of both operations in the home state."""
+    return scope_occurrences(occurrences, [settings.primary_company, settings.partner_company],
+                             settings.home_state, settings.redelivery_reason_code)
+
+
 def attributed_incidents(occurrences: DataFrame, invoices: DataFrame,
                          settings: Settings = DEFAULT) -> DataFrame:
     """Redelivery incidents of both operations with carrier, plate and name, before the
     monitored-carrier filter. Carries audit flags used by the quality report.
     """
-    s = settings
-    scoped = scope_occurrences(
-        occurrences, [s.primary_company, s.partner_company], s.home_state, s.redelivery_reason_code)
-    return attribute(scoped, invoices, carrier_name_lookup(invoices), settings)
+    matched = match_departure(redelivery_incidents(occurrences, settings), invoices, settings.departure_tolerance_days)
+    return attribute(matched, carrier_name_lookup(invoices), settings)
+
+
+def attributed_by_table(occurrences: DataFrame, stored: DataFrame, names: DataFrame,
+                        settings: Settings = DEFAULT) -> DataFrame:
+    """:func:`attributed_incidents` from stored departures and carrier names instead of the invoices."""
+    matched = match_stored_departure(redelivery_incidents(occurrences, settings), stored, settings.departure_tolerance_days)
+    return attribute(matched, names, settings)
 
 
-def attribute(scoped: DataFrame, departure_invoices: DataFrame, names: DataFrame,
-              settings: Settings = DEFAULT) -> DataFrame:
-    """Carrier, plate and name of scoped redelivery incidents (see :func:`attributed_incidents`).
+def attribute(matched: DataFrame, names: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Carrier, plate and name of matched redelivery incidents (see :func:`attributed_incidents`).
 
-    ``departure_invoices`` may be any superset of the invoices the incidents
-    can match; ``names`` is the carrier code to name lookup.
+    ``names`` is the carrier code to name lookup.
     """
     s = settings
-    scoped = scoped.withColumn(
+    matched = matched.withColumn(
         "operation",
         F.when(F.col("company_key") == F.lit(s.primary_company), F.lit("primary")).otherwise(F.lit("partner")))
-    matched = match_departure(scoped, departure_invoices, s.departure_tolerance_days)
     code = F.coalesce(F.col("departure_carrier"), F.col("carrier_code"))
     with_code = matched.select(
         "row_seq", "operation", "day", "customer_key", "customer_code", "reason", "net_weight",

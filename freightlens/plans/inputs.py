@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.config import DEFAULT, Settings
 from freightlens.operators import cleaning, matching, redelivery
+from freightlens.operators.departure_table import DepartureTable
 from freightlens.sources.tables import Tables
 
 
 class Inputs:
-    """Cleaned, scoped and attributed tables over the exports in ``data_dir``."""
+    """Cleaned, scoped and attributed tables over the exports in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
+    With a table of ``departures``, redeliveries are attributed by it and not by the invoices.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                 departures: DepartureTable | None = None):
         self.spark = spark
+        self.departures = departures
         self.settings = settings
         self.raw = Tables(spark, data_dir)
 
@@ -42,6 +48,9 @@ class Inputs:
 
     @cached_property
     def attributed_all(self) -> DataFrame:
+        if self.departures:
+            return matching.attributed_by_table(self.raw.occurrences, self.departures.departures(),
+                                                self.departures.carrier_names(), self.settings)
         return matching.attributed_incidents(self.raw.occurrences, self.raw.invoices, self.settings)
 
     @cached_property

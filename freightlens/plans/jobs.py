@@ -31,6 +31,7 @@ from freightlens.operators import (
     views,
     volume,
 )
+from freightlens.operators.departure_table import DepartureTable
 from freightlens.plans.inputs import Inputs
 from freightlens.sources.landing import land_export
 from freightlens.sources.report import write_report
@@ -183,15 +184,21 @@ def dashboard_datasets(i: Inputs) -> dict[str, DataFrame]:
 def dashboard_report_job(spark: SparkSession, data_dir: str, out_dir: str,
                          settings: Settings = DEFAULT,
                          generated_at: datetime | None = None,
-                         report_parallelism: int = 4) -> DataFrame:
+                         report_parallelism: int = 4, departures_dir: str | None = None) -> DataFrame:
     """The nightly job: land the exports, then compute and write every dashboard dataset.
 
+    The invoices are added to the table of departures in ``departures_dir``, by
+    which redeliveries are attributed. Kept from night to night, it also serves
+    exports that hold only the latest invoices; without it, the job builds its own.
+
     The attributed redeliveries and the scoped invoices feed most datasets, so
     they are persisted and computed once; the datasets are then written by
     ``report_parallelism`` concurrent jobs. Returns the report manifest.
     """
     landed = land_all(spark, data_dir, f"{out_dir}/landed")
-    i = Inputs(spark, landed, settings)
+    departures = DepartureTable(spark, departures_dir or f"{out_dir}/departures")
+    departures.add(read_table(spark, landed, "invoices"))
+    i = Inputs(spark, landed, settings, departures)
     shared = ("attributed_all", "scoped", "delivery_counts", "redelivery_counts")
     for name in shared:
         # Computed once, before the concurrent writes that all read them.

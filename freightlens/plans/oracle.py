@@ -335,9 +335,9 @@ SELECT carrier_code, carrier_name FROM (
 
 DEPARTURES_CTE = f"""
 dep AS (
-  SELECT company_key, invoice_no, customer_no, day, carrier_code, plate FROM (
+  SELECT company_key, invoice_no, customer_no, day, row_seq, carrier_code, plate FROM (
     SELECT {_company_key('company')} AS company_key, invoice_no, {_integral('customer_code')} AS customer_no,
-           CAST(ship_date AS DATE) AS day, carrier_code, {_plate_key('plate')} AS plate,
+           CAST(ship_date AS DATE) AS day, row_seq, carrier_code, {_plate_key('plate')} AS plate,
            row_number() OVER (PARTITION BY {_company_key('company')}, invoice_no,
                               {_integral('customer_code')}, CAST(ship_date AS DATE) ORDER BY row_seq) AS rn
     FROM invoices
@@ -346,6 +346,8 @@ dep AS (
   ) WHERE rn = 1
 )"""
 
+DEPARTURES_TABLE_JOB_SQL = f"WITH {DEPARTURES_CTE} SELECT * FROM dep"
+
 MATCH_DEPARTURE_SQL = f"""
 WITH {DEPARTURES_CTE},
 inc AS (
@@ -824,6 +826,7 @@ SQL: dict[str, str] = {
     "add_region": ADD_REGION_SQL,
     "unmapped_values": UNMAPPED_VALUES_SQL,
     "carrier_name_lookup": CARRIER_NAME_LOOKUP_SQL,
+    "departures_table_job": DEPARTURES_TABLE_JOB_SQL,
     "match_departure": MATCH_DEPARTURE_SQL,
     "redelivery_attribution": REDELIVERY_ATTRIBUTION_SQL,
     "attribute_redeliveries_stream": ATTRIBUTE_REDELIVERIES_STREAM_SQL,

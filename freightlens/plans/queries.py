@@ -26,6 +26,7 @@ from freightlens.operators import (
     views,
     volume,
 )
+from freightlens.operators.departure_table import DepartureTable
 from freightlens.plans import jobs, reports
 from freightlens.plans.inputs import Inputs
 from freightlens.sources.landing import read_landed
@@ -544,9 +545,17 @@ def land_invoices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, "invoices", f"{base}/table").select("row_seq", "month")
 
 
+def departures_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the invoices into a table of departures and return the table."""
+    table = DepartureTable(spark, fresh_dir(spark, "departures"))
+    table.add(read_export(spark, data_dir, "invoices"))
+    return table.departures()
+
+
 def _attributed_stream(spark: SparkSession, data_dir: str, base: str) -> str:
+    DepartureTable(spark, f"{base}/departures").add(read_export(spark, data_dir, "invoices"))
     redelivery_streams.attribute_redeliveries_stream(
-        spark, data_dir, data_dir, f"{base}/attributed", f"{base}/attributed-checkpoint",
+        spark, data_dir, f"{base}/departures", f"{base}/attributed", f"{base}/attributed-checkpoint",
         pattern="occurrences.parquet")
     return f"{base}/attributed"
 

@@ -51,6 +51,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, in order; none if it does not exist."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop):
+        return []
+    return sorted(f.getPath().getName() for f in files.listStatus(hadoop) if f.isDirectory())
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """The frame as a written table in the shared folder: computed once, and with its lineage cut."""
     path = fresh_dir(frame.sparkSession, purpose)

@@ -1,12 +1,12 @@
 """Attributing redelivery incidents as they are logged, and keeping daily counts current.
 
 Attribution runs each micro-batch of incidents through the same batch
-operators as the nightly job, against the departures present at that moment
+operators as the nightly job, against the stored departures of that moment
 (a departure always arrives no later than the incidents it serves, so the
-latest departure within the tolerance is already there). The departure side
-is restricted to the batch's invoice numbers before its aggregate, so a batch
-only touches the invoices it can match. Results append to a table; a replayed
-batch is dropped by ``row_seq``, so a restart never duplicates an incident.
+latest departure within the tolerance is already there). A batch reads the
+months in which its incidents can have departed, and no invoices. Results
+append to a table; a replayed batch is dropped by ``row_seq``, so a restart
+never duplicates an incident.
 
 Daily counts read the attributed table as a second stream. Distinct
 (day, carrier, customer) keys are kept in Spark's state store (checkpointed,
@@ -17,13 +17,16 @@ touches are rewritten.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT, Settings
 from freightlens.functions.dates import month_text
 from freightlens.operators import matching
-from freightlens.sources.tables import read_table, schema_of
+from freightlens.operators.departure_table import DepartureTable
+from freightlens.sources.tables import schema_of
 from freightlens.sources.workspace import ensure_checkpoint_dir
 from freightlens.streaming.landing import path_exists
 
@@ -33,19 +36,18 @@ ATTRIBUTED_SCHEMA = (
 COUNTS_SCHEMA = "day date, carrier_name string, redeliveries bigint, month string"
 
 
-def attribute_batch(spark: SparkSession, incidents: DataFrame, invoices: DataFrame,
-                    settings: Settings = DEFAULT) -> DataFrame:
+def attribute_batch(incidents: DataFrame, table: DepartureTable, settings: Settings = DEFAULT) -> DataFrame:
     """Attribution of one batch of incidents against the current departures."""
-    numbers = incidents.select("invoice_no").filter(F.col("invoice_no").isNotNull()).distinct()
-    relevant = invoices.join(numbers, "invoice_no", "left_semi")
-    scoped = matching.scope_occurrences(
-        incidents, [settings.primary_company, settings.partner_company],
-        settings.home_state, settings.redelivery_reason_code)
+    first, last = matching.redelivery_incidents(incidents, settings).agg(F.min("day"), F.max("day")).first()
+    months = []
+    if first is not None:
+        since = first - timedelta(days=settings.departure_tolerance_days)
+        months = [m for m in table.months() if f"{since:%Y-%m}" <= m <= f"{last:%Y-%m}"]
     # Only monitored carriers survive, so only their names are looked up: at
     # most one row per configured carrier, a bound that makes the broadcast safe.
-    monitored = invoices.filter(F.col("carrier_code").isin(list(settings.monitored_carriers)))
-    names = F.broadcast(matching.carrier_name_lookup(monitored))
-    return matching.keep_monitored(matching.attribute(scoped, relevant, names, settings), settings)
+    names = F.broadcast(table.carrier_names().filter(F.col("carrier_code").isin(list(settings.monitored_carriers))))
+    return matching.keep_monitored(
+        matching.attributed_by_table(incidents, table.departures(months), names, settings), settings)
 
 
 def append_unseen(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
@@ -77,18 +79,21 @@ def occurrence_stream(spark: SparkSession, source_dir: str, pattern: str = "occu
             .parquet(source_dir))
 
 
-def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, invoices_dir: str,
+def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, departures_path: str,
                                   table_path: str, checkpoint: str,
                                   pattern: str = "occurrences*.parquet",
-                                  settings: Settings = DEFAULT, until_done: bool = True):
-    """Start (or resume) attributing streamed incidents into ``table_path``."""
+                                  settings: Settings = DEFAULT, until_done: bool = True,
+                                  files_per_batch: int = 1):
+    """Start (or resume) attributing streamed incidents into ``table_path``.
+
+    ``departures_path`` names a :class:`DepartureTable`, which may grow meanwhile.
+    """
+    table = DepartureTable(spark, departures_path)
 
     def sink(batch: DataFrame, _: int) -> None:
-        invoices = read_table(spark, invoices_dir, "invoices")
-        rows = attribute_batch(spark, batch, invoices, settings)
-        append_unseen(spark, rows, table_path)
+        append_unseen(spark, attribute_batch(batch, table, settings), table_path)
 
-    writer = (occurrence_stream(spark, source_dir, pattern).writeStream
+    writer = (occurrence_stream(spark, source_dir, pattern, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     if until_done:
         q = writer.trigger(availableNow=True).start()

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from freightlens.operators.departure_table import DepartureTable
 from freightlens.plans import queries
 from freightlens.sources.headers import MANIFEST_HEADERS, MissingColumns, conform, resolve_headers
 from freightlens.sources.landing import land_export, read_landed
@@ -117,7 +118,9 @@ def test_streamed_attribution_and_counts_equal_the_batch_reports(spark, data_roo
     incoming = f"{scratch}/occ"
     _split_files(spark, d, "occurrences", incoming, parts=3)
     att, cnt = f"{scratch}/attributed", f"{scratch}/counts"
-    attribute_redeliveries_stream(spark, incoming, d, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
+    departures = f"{scratch}/departures"
+    DepartureTable(spark, departures).add(read_table(spark, d, "invoices"))
+    attribute_redeliveries_stream(spark, incoming, departures, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
     daily_redeliveries_stream(spark, att, cnt, f"{scratch}/c2")
     streamed = read_attributed(spark, att).drop("customer_code")
     batch = queries.redelivery_attribution(spark, d)
@@ -134,8 +137,10 @@ def test_daily_counts_resume_after_a_stop_without_double_counting(spark, data_ro
     _split_files(spark, d, "occurrences", incoming, parts=3)
     os.rename(f"{incoming}/occurrences-2.parquet", f"{scratch}/later.parquet")
     att, cnt = f"{scratch}/attributed", f"{scratch}/counts"
+    departures = f"{scratch}/departures"
+    DepartureTable(spark, departures).add(read_table(spark, d, "invoices"))
     for _ in range(2):
-        attribute_redeliveries_stream(spark, incoming, d, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
+        attribute_redeliveries_stream(spark, incoming, departures, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
         daily_redeliveries_stream(spark, att, cnt, f"{scratch}/c2")
         if os.path.exists(f"{scratch}/later.parquet"):
             os.rename(f"{scratch}/later.parquet", f"{incoming}/occurrences-2.parquet")
