@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.keys import col_
 
-# Day zero of spreadsheet serial dates (serial 45292 is 2024-01-01).
+# Day zero of spreadsheet serial dates (serial 45292 is 2024-01-01), and the serials of 0001-01-01 and 9999-12-31.
 SERIAL_EPOCH = "1899-12-30"
+FIRST_SERIAL, LAST_SERIAL = -693593, 2958465
 
 
 def day_of(c: str | Column) -> Column:
@@ -27,9 +28,9 @@ def day_text(day: str | Column) -> Column:
 
 
 def serial_day(serial: str | Column) -> Column:
-    """Date of a spreadsheet serial number of days (whole part) since 1899-12-30."""
+    """Date of a spreadsheet serial number of days (whole part) since 1899-12-30; null outside the years 1 to 9999."""
     s = col_(serial)
-    whole = F.when(~F.isnan(s) & (F.abs(s) < F.lit(3.0e6)), F.floor(s).cast("int"))
+    whole = F.when(~F.isnan(s) & (s >= FIRST_SERIAL) & (s < LAST_SERIAL + 1), F.floor(s).cast("int"))
     return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), whole)
 
 

@@ -26,6 +26,7 @@ from freightlens.operators import (
     loads,
     quality,
     redelivery,
+    rejects,
     routes,
     savings,
     views,
@@ -218,6 +219,13 @@ def dashboard_report_job(spark: SparkSession, data_dir: str, out_dir: str,
             getattr(i, name).unpersist()
 
 
+def rejected_rows_job(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Store the export rows that the reports leave out, with their faults, and return the stored table."""
+    exports = {t: read_export(spark, data_dir, t) for t in rejects.CHECKED}
+    rejects.rejected_rows(exports).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return spark.read.schema("table_name string, row_seq bigint, fault string, source_row variant").parquet(path)
+
+
 def land_exports_job(spark: SparkSession, data_dir: str, table: str, path: str) -> None:
     """Land one export (checked, month-partitioned, only its months overwritten)."""
     if table not in SCHEMAS:

@@ -1321,7 +1321,29 @@ SELECT first_row_seq, company, invoice_no, copies, (copies - 1) * coalesce(gross
 FROM s WHERE copies > 1
 """
 
+_SERIAL_DAY_MISSING = "(ship_serial IS NULL OR NOT isfinite(ship_serial) OR NOT floor(ship_serial) BETWEEN -693593 AND 2958465)"
+
+REJECTED_EXPORT_ROWS_SQL = f"""
+SELECT 'invoices' AS table_name, row_seq, 'no_date' AS fault FROM invoices WHERE ship_date IS NULL
+UNION ALL SELECT 'manifests', row_seq, 'no_date' FROM manifests WHERE ship_date IS NULL
+UNION ALL SELECT 'occurrences', row_seq, 'no_date' FROM occurrences WHERE logged_at IS NULL
+UNION ALL SELECT 'routes', row_seq, 'no_date' FROM routes WHERE day IS NULL
+UNION ALL SELECT 'routes', row_seq, 'no_id' FROM routes WHERE route_id IS NULL
+UNION ALL SELECT 'partner_routes', row_seq, 'no_date' FROM partner_routes WHERE day IS NULL
+UNION ALL SELECT 'fleet_offered', row_seq, 'no_date' FROM fleet_offered WHERE day IS NULL
+UNION ALL SELECT 'fleet_used', row_seq, 'no_date' FROM fleet_used WHERE day IS NULL
+UNION ALL SELECT 'dedicated_orders', row_seq, 'no_date' FROM dedicated_orders WHERE ship_date IS NULL AND {_SERIAL_DAY_MISSING}
+UNION ALL SELECT 'planned_orders', row_seq, 'no_date' FROM planned_orders WHERE ship_date IS NULL AND {_SERIAL_DAY_MISSING}
+UNION ALL SELECT 'dedicated_orders', row_seq, 'no_truck' FROM dedicated_orders WHERE truck_no IS NULL
+UNION ALL SELECT 'planned_orders', row_seq, 'no_truck' FROM planned_orders WHERE truck_no IS NULL
+UNION ALL SELECT 'pending_deliveries', row_seq, 'no_customer' FROM pending_deliveries
+WHERE coalesce(trim(customer_name), '') = ''
+UNION ALL SELECT 'pending_deliveries', row_seq, 'no_place' FROM pending_deliveries
+WHERE coalesce(trim(city), '') = '' AND coalesce(trim(state), '') = ''
+"""
+
 SQL.update({
+    "rejected_export_rows": REJECTED_EXPORT_ROWS_SQL,
     "operation_redelivery_job": OPERATION_REDELIVERY_JOB_SQL,
     "channel_redelivery_history": CHANNEL_REDELIVERY_HISTORY_SQL,
     "truck_redelivery_history": TRUCK_REDELIVERY_HISTORY_SQL,

@@ -504,6 +504,12 @@ def monthly_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                               i.manifests)
 
 
+def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every export row that the reports leave out and list its faults."""
+    stored = jobs.rejected_rows_job(spark, data_dir, fresh_dir(spark, "rejected-rows"))
+    return stored.select("table_name", "row_seq", "fault")
+
+
 # Jobs: each runs in a fresh folder under the session's shared checkpoint folder
 # and returns what it wrote, read back. ---------------------------------------
 
