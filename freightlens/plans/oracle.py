@@ -1342,7 +1342,81 @@ UNION ALL SELECT 'pending_deliveries', row_seq, 'no_place' FROM pending_deliveri
 WHERE coalesce(trim(city), '') = '' AND coalesce(trim(state), '') = ''
 """
 
+
+
+def _in_latest(rows: str) -> str:
+    """The rows of the latest day, and again those of its month, marked by ``period`` with its ``period_value``."""
+    return f"""(
+  SELECT p.period, CASE p.period WHEN 'day' THEN strftime(l.day, '%Y-%m-%d') ELSE strftime(l.day, '%Y-%m') END AS period_value, x.*
+  FROM {rows} x, (VALUES ('day'), ('month')) p(period), (SELECT max(day) AS day FROM {rows}) l
+  WHERE x.day = l.day OR (p.period = 'month' AND strftime(x.day, '%Y-%m') = strftime(l.day, '%Y-%m')))"""
+
+
+def _trip_page(page: str, tag: str) -> str:
+    return f"""
+  SELECT '{page}' AS page, period, period_value, unnest(['vehicles', 'deliveries', 'weight', 'occupancy', 'cost_per_kg']) AS measure,
+         unnest([count(route_id), sum(stops), sum(adjusted_weight),
+                 CASE WHEN sum(capacity) > 0 THEN 100 * sum(adjusted_weight) / sum(capacity) ELSE 0 END,
+                 CASE WHEN sum(adjusted_weight) > 0 THEN sum(freight) / sum(adjusted_weight) ELSE 0 END]) AS value
+  FROM {_in_latest(tag)} GROUP BY period, period_value"""
+
+
+DAILY_DIGEST_JOB_SQL = f"""
+WITH {REDELIVERY_RATE_BY_PERIOD_SQL.strip().removeprefix('WITH').rpartition('SELECT grain')[0].rstrip()},
+rates AS (SELECT *, CASE WHEN deliveries > 0 THEN round(100.0 * redeliveries / deliveries, 2) ELSE 0 END AS rate FROM j),
+trips AS ({CLEAN_ROUTES_SQL}), orders AS ({CLEAN_LOAD_ORDERS_SQL}),
+late AS (SELECT * FROM trips WHERE route_tag = 'VESPERTINA'), fresh AS (SELECT * FROM trips WHERE route_tag = 'FRESCAL'),
+shared AS (
+  SELECT period, period_value, count(*) AS n, sum(stops) AS stops, sum(adjusted_weight) AS weight, sum(capacity) AS capacity,
+         sum(freight) AS freight
+  FROM {_in_latest('trips')} GROUP BY ALL
+),
+own AS (
+  SELECT period, count(DISTINCT vehicle_key) AS n, count(DISTINCT delivery_key) AS stops, coalesce(sum(o.weight), 0) AS weight
+  FROM shared s LEFT JOIN orders o ON starts_with(strftime(o.day, '%Y-%m-%d'), s.period_value) GROUP BY period
+),
+last_red AS (SELECT max(day) AS day FROM red),
+{FLEET_CTE},
+last_fleet AS (SELECT max(day) AS day FROM fo),
+offers AS (SELECT period, period_value, count(*) AS offered FROM {_in_latest('fo')} GROUP BY ALL),
+fleet AS (
+  SELECT period, period_value, offered,
+         (SELECT count(*) FROM fu WHERE starts_with(strftime(fu.day, '%Y-%m-%d'), offers.period_value)) AS used
+  FROM offers
+)
+SELECT page, period, period_value, measure, CAST(value AS DOUBLE) AS value FROM (
+  SELECT 'route' AS page, period, period_value, unnest(['vehicles', 'deliveries', 'weight', 'occupancy', 'cost_per_kg']) AS measure,
+         unnest([s.n + o.n, s.stops + o.stops, s.weight + o.weight,
+                 CASE WHEN capacity > 0 THEN 100 * s.weight / capacity ELSE 0 END,
+                 CASE WHEN s.weight > 0 THEN freight / s.weight ELSE 0 END]) AS value
+  FROM shared s JOIN own o USING (period)
+  UNION ALL {_trip_page('afternoon', 'late')} UNION ALL {_trip_page('fresh', 'fresh')}
+  UNION ALL
+  SELECT 'redelivery', grain, coalesce(strftime(rates.day, '%Y-%m-%d'), rates.month),
+         unnest(['redeliveries', 'deliveries', 'rate']), unnest([redeliveries, deliveries, rate])
+  FROM rates, last_red l
+  WHERE (grain = 'day' AND rates.day = l.day) OR (grain = 'month' AND rates.month = strftime(l.day, '%Y-%m'))
+  UNION ALL
+  SELECT 'fleet', period, period_value, unnest(['offered', 'used', 'idle', 'utilisation']),
+         unnest([offered, used, offered - used, round_even(100.0 * used / offered, 2)]) FROM fleet
+)
+"""
+
+VOLUME_PAGE_JOB_SQL = f"""
+WITH {REGIONS_CTE}, {VOLUME_ROWS_CTE},
+placed AS (SELECT fact.*, strftime(day, '%Y-%m') AS month, coalesce(region, '(SEM REGIÃO)') AS region
+           FROM fact LEFT JOIN regions USING (state))
+SELECT coalesce(nullif(concat_ws('_', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                                 CASE WHEN grouping(company) = 0 THEN 'company' END,
+                                 CASE WHEN grouping(region) = 0 THEN 'region' END), ''), 'all') AS grain,
+       month, company, region, CAST(coalesce(sum(invoices), 0) AS BIGINT) AS invoices, coalesce(sum(weight), 0) AS weight,
+       coalesce(sum(value), 0) AS value, count(DISTINCT (day, customer_key, carrier_key)) AS deliveries
+FROM placed GROUP BY CUBE (month, company, region)
+"""
+
 SQL.update({
+    "daily_digest_job": DAILY_DIGEST_JOB_SQL,
+    "volume_page_job": VOLUME_PAGE_JOB_SQL,
     "rejected_export_rows": REJECTED_EXPORT_ROWS_SQL,
     "operation_redelivery_job": OPERATION_REDELIVERY_JOB_SQL,
     "channel_redelivery_history": CHANNEL_REDELIVERY_HISTORY_SQL,

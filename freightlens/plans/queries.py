@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freightlens.config import DEFAULT
 from freightlens.operators import (
     cleaning,
+    digest,
     fleet,
     geography,
     history,
@@ -25,6 +26,7 @@ from freightlens.operators import (
     savings,
     views,
     volume,
+    volume_page,
 )
 from freightlens.operators.departure_table import DepartureTable
 from freightlens.plans import jobs, reports
@@ -32,7 +34,7 @@ from freightlens.plans.inputs import Inputs
 from freightlens.sources.landing import read_landed
 from freightlens.sources.report import write_report
 from freightlens.sources.tables import read_export
-from freightlens.sources.workspace import fresh_dir
+from freightlens.sources.workspace import fresh_dir, stored
 from freightlens.streaming import landing as landing_stream
 from freightlens.streaming import redeliveries as redelivery_streams
 
@@ -506,8 +508,8 @@ def monthly_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every export row that the reports leave out and list its faults."""
-    stored = jobs.rejected_rows_job(spark, data_dir, fresh_dir(spark, "rejected-rows"))
-    return stored.select("table_name", "row_seq", "fault")
+    rejected = jobs.rejected_rows_job(spark, data_dir, fresh_dir(spark, "rejected-rows"))
+    return rejected.select("table_name", "row_seq", "fault")
 
 
 # Jobs: each runs in a fresh folder under the session's shared checkpoint folder
@@ -531,6 +533,23 @@ def dashboard_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.dashboard_report_job(spark, data_dir, fresh_dir(spark, "dashboard"))
 
 
+def daily_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the figures of the daily indicator mail and return them."""
+    i = Inputs(spark, data_dir)
+    # The attribution is read several times, so it is worked out once.
+    attributed = stored(i.attributed, "attributed")
+    return _written(spark, "daily_digest", digest.daily_digest(
+        i.routes, i.dedicated, i.combined_routes, attributed, i.scoped, i.fleet_offered, i.fleet_used))
+
+
+def volume_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the national volume page for every choice of month, company and region, and return its figures."""
+    path = fresh_dir(spark, "volume-page")
+    fact = stored(volume.volume_fact(_volume_rows(spark, data_dir)), "volume-fact")
+    volume_page.store_page(spark, fact, path)
+    return spark.read.parquet(f"{path}/figures")
+
+
 def loads_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the loads tab and return its manifest."""
     return jobs.loads_report_job(spark, data_dir, fresh_dir(spark, "loads"))
