@@ -36,16 +36,23 @@ def pack(ids: np.ndarray) -> bytes:
     """Encode unsigned integers of up to 64 bits; a word takes as many of the next ids as fit."""
     ids = np.ascontiguousarray(ids, np.uint64)
     n = len(ids)
-    place = np.arange(n)
     choice = np.full(n, ESCAPE, np.int8)
     for selector in reversed(range(len(PACKINGS))):
         count, bits = PACKINGS[selector]
-        wide = np.where(ids >> np.uint64(bits) > 0, place, n)
-        until = np.minimum.accumulate(wide[::-1])[::-1]
-        choice[until - place >= count] = selector
+        # Between two ids that are too wide, a word can begin wherever enough narrow ones follow.
+        wide = np.concatenate([[-1], np.flatnonzero(ids >> np.uint64(bits)), [n]])
+        spare = np.diff(wide) - count
+        long = spare > 0
+        if not long.any():
+            # Narrower words hold more ids and so need still longer runs.
+            break
+        edges = np.zeros(n + 1, np.int8)
+        edges[wide[:-1][long] + 1] = 1
+        edges[wide[:-1][long] + 1 + spare[long]] = -1
+        choice[np.cumsum(edges[:-1], dtype=np.int8).view(bool)] = selector
     step = np.ones(16, np.int64)
     step[:len(PACKINGS)] = [count for count, _ in PACKINGS]
-    following = (place + step[choice]).tolist()
+    following = memoryview(np.arange(n) + step[choice])
     at, heads = 0, []
     while at < n:
         heads.append(at)

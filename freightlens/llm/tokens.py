@@ -40,11 +40,12 @@ class TextEncoder:
             missing = words.filter(pc.is_null(places)).unique()
             coded = [e.ids for e in self.tokenizer.encode_batch(
                 missing.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)]
+            new = pc.add(pc.index_in(words, value_set=missing), pa.scalar(len(self.known), pa.int32()))
+            places = pc.coalesce(places, new)
             self.known = pa.concat_arrays([self.known, missing])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
             sizes = np.fromiter(map(len, coded), np.int64, len(coded))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-            places = pc.index_in(words, value_set=self.known)
         return np.asarray(places)
 
     def _forget(self) -> None:
@@ -61,10 +62,12 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         whole = words.vocabulary
         stems = pc.ascii_rtrim(whole, ".,")
-        apart = pc.match_substring_regex(stems, r"[\pL\pN]$")
+        # Letters that lower case or composition would split into a letter and a mark, such as İ, keep their dots.
+        apart = pc.match_substring_regex(stems, r"[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ]$")
         tails = pc.if_else(apart, pc.replace_substring_regex(whole, r"(?s)^.*[^.,]([.,]*)$", r"\1"), "")
-        heads = self._places(pc.if_else(apart, stems, whole))
-        pieces = np.stack([heads, self._places(tails)], axis=1)[words.codes].ravel()
+        tails = tails.dictionary_encode()
+        places = self._places(pa.concat_arrays([pc.if_else(apart, stems, whole), tails.dictionary]))
+        pieces = np.stack([places[:len(whole)], places[len(whole):][tails.indices]], axis=1)[words.codes].ravel()
         starts = np.concatenate([[0], self.ends[:-1]])
         each = (self.ends - starts)[pieces]
         ends = np.cumsum(each)
