@@ -38,7 +38,7 @@ class TextEncoder:
         places = pc.index_in(words, value_set=self.known)
         if places.null_count:
             missing = words.filter(pc.is_null(places)).unique()
-            coded = [e.ids for e in self.tokenizer.encode_batch(
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(
                 missing.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)]
             new = pc.add(pc.index_in(words, value_set=missing), pa.scalar(len(self.known), pa.int32()))
             places = pc.coalesce(places, new)
