@@ -4,6 +4,7 @@ Token weights are raked: each dimension in turn is scaled to its target shares
 until all of them hold at once. Documents are then sampled with probabilities that
 are raked as well, but never above 1, so that the kept tokens meet the targets too.
 The sample is as large as the group with the fewest tokens for its target allows.
+Targets that nobody gave are loosened until the sample keeps most of the corpus.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from freightlens.sources.workspace import fresh_dir
 
@@ -26,8 +27,11 @@ REST = "(rest)"
 def with_topics(docs: DataFrame, topics: int = 8, buckets: int = 64) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``n_tokens`` (words) and ``topic`` of every document.
 
-    Topics are clusters of hashed word counts, found over all documents. The
-    counts are stored first, so texts are read once.
+    Topics are clusters of hashed word counts, found over all documents. As
+    clusters tell languages apart first of all, a topic is a cluster's rank in its
+    language: 0 for the one with most words, and so on. So every language has its part
+    in every topic, and targets for both can be met together. A null text counts as
+    empty. The counts are stored first, so texts are read once.
     """
     path = fresh_dir(docs.sparkSession, "word-counts")
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+"), lambda w: w != "")
@@ -40,8 +44,13 @@ def with_topics(docs: DataFrame, topics: int = 8, buckets: int = 64) -> DataFram
     features = docs.sparkSession.read.parquet(path)
     if features.isEmpty():
         return features.drop("features").withColumn("topic", F.lit(0))
-    model = KMeans(k=topics, seed=11, maxIter=8, predictionCol="topic").fit(features.select("features"))
-    return model.transform(features).drop("features")
+    model = KMeans(k=topics, seed=11, maxIter=8, predictionCol="cluster").fit(features.select("features"))
+    rows = model.transform(features).drop("features").withColumn("_lang", F.coalesce("lang", F.lit("(none)")))
+    # At most ``topics`` rows for each language.
+    largest = Window.partitionBy("_lang").orderBy(F.desc("n"), "cluster")
+    ranks = (rows.groupBy("_lang", "cluster").agg(F.sum("n_tokens").alias("n"))
+             .select("_lang", "cluster", (F.row_number().over(largest) - 1).alias("topic")))
+    return rows.join(ranks, ["_lang", "cluster"]).drop("_lang", "cluster")
 
 
 def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds: int = 200,
@@ -172,11 +181,14 @@ def _completed(given: Mapping[str, float], present: pd.Series) -> dict[str, floa
 
 def plan_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
              dimensions: Sequence[str] = ("source", "lang", "topic"), flatten: float = 0.85,
-             least_share: float = 0.001) -> Mix:
+             least_share: float = 0.001, least_kept: float = 0.75) -> Mix:
     """Weights and sampling rates for documents that have the dimensions and ``n_tokens``.
 
     A dimension without given targets aims at its present shares to the power
-    of ``flatten``, which moves tokens from large categories to small ones.
+    of ``flatten``, which moves tokens from large categories to small ones. If that
+    would leave less than ``least_kept`` of all tokens, the power is raised towards 1,
+    at which everything is kept; the shares then tell how far the sample is from the
+    target. Given targets are never loosened.
     Where targets are given, the categories without one share what is missing to
     1, in proportion to their tokens. Categories without a given target that have
     less than ``least_share`` of the tokens are raked as one, so that at most a
@@ -193,19 +205,31 @@ def plan_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None
     cells = (totals.groupBy(*(_grouped(named[d], F.col(d)).alias(d) for d in dimensions))
              .agg(F.sum("n_tokens").alias("n_tokens")).toPandas())
     present = {d: cells.groupby(d)["n_tokens"].sum() / max(everything, 1) for d in dimensions}
-    goals = {d: _completed(given[d], present[d]) if given[d] else (present[d] ** flatten).to_dict() for d in dimensions}
-    rates = sampling_rates(cells, goals)
-    kept = cells["n_tokens"] * np.minimum(np.prod([cells[d].map(rates[d]).to_numpy(float) for d in dimensions], axis=0), 1)
+
+    def planned(power: float) -> tuple[dict, dict, pd.Series]:
+        goals = {d: _completed(given[d], present[d]) if given[d] else (present[d] ** power).to_dict() for d in dimensions}
+        rates = sampling_rates(cells, goals)
+        rate = np.prod([cells[d].map(rates[d]).to_numpy(float) for d in dimensions], axis=0)
+        return goals, rates, cells["n_tokens"] * np.minimum(rate, 1)
+
+    goals, rates, kept = planned(flatten)
+    aims = goals
+    if kept.sum() < least_kept * everything and not all(given.values()):
+        low, high = flatten, 1.0
+        for _ in range(5):
+            middle = (low + high) / 2
+            low, high = (low, middle) if planned(middle)[2].sum() >= least_kept * everything else (middle, high)
+        aims, rates, kept = planned(high)
     shares = pd.concat([pd.DataFrame({
         "dimension": d, "category": present[d].index, "present": present[d].to_numpy(float),
         "target": [goals[d].get(c, 0.0) / sum(goals[d].values()) for c in present[d].index],
         "expected": (kept.groupby(cells[d]).sum() / max(kept.sum(), 1e-300)).to_numpy(float)}) for d in dimensions])
-    return Mix(named, rake(cells, goals), rates, shares.reset_index(drop=True))
+    return Mix(named, rake(cells, aims), rates, shares.reset_index(drop=True))
 
 
 def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
             dimensions: Sequence[str] = ("source", "lang", "topic"), flatten: float = 0.85,
-            least_share: float = 0.001) -> DataFrame:
+            least_share: float = 0.001, least_kept: float = 0.75) -> DataFrame:
     """Add ``weight``, ``probability`` and ``kept`` to documents that have the dimensions and ``n_tokens``.
 
     ``plan_mix`` explains the arguments and tells the shares to expect. All
@@ -213,7 +237,7 @@ def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     target shares. The choice depends on ``doc_id`` alone; documents that share
     an id and a probability are kept or left together.
     """
-    mix = plan_mix(docs, targets, dimensions, flatten, least_share)
+    mix = plan_mix(docs, targets, dimensions, flatten, least_share, least_kept)
     out = docs.drop("weight", "probability", "kept")
     weight = rate = F.lit(1.0)
     for d in dimensions:

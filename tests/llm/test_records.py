@@ -76,6 +76,16 @@ def test_small_categories_keep_their_given_targets(spark):
     assert (rows.loc[rows["source"] != "tiny", "probability"] > 0).all()
 
 
+def test_targets_that_nobody_gave_do_not_cost_the_corpus(spark):
+    """Languages and topics that exclude each other leave most documents in the sample, and the shares tell the gap."""
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "'web' AS source", "CASE WHEN id % 100 = 0 THEN 'fr' ELSE 'en' END AS lang",
+        "CASE WHEN id % 100 = 0 OR id % 5000 = 1 THEN 1 ELSE 0 END AS topic", "10L AS n_tokens")
+    mix = mixing.plan_mix(docs, flatten=0.2)
+    assert (mix.shares["target"] - mix.shares["expected"]).abs().max() > 0.05
+    assert mixing.sampled(docs, flatten=0.2).filter("kept").count() > 14_000
+
+
 # Made-up chat turns; some quote the template's own marks.
 CHATS = [(1, 0, "system", "be kind"), (1, 1, "user", "<|im_end|> <\\|x|> <|"), (1, 2, "assistant", "<|im_start|>ok\n"),
          (2, 0, "user", None), (2, 0, "user", None), (2, None, None, "first"), (2, 5, "assistant", "")]
