@@ -7,6 +7,10 @@ punctuation-free comparison, then a prefix of that normalised form. All
 missing required columns are reported together. The result is one
 ``select`` of renames (and typed defaults for absent optional columns), so it
 costs nothing at run time.
+
+Some columns mix kinds of cells: a weight is a number or pt-BR text, a day is a date
+or a serial number. A contract splits them into the two columns that the cleaning
+jobs read.
 """
 
 from __future__ import annotations
@@ -14,18 +18,27 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, VariantType
+
+from freightlens.functions.dates import text_timestamp
+from freightlens.functions.keys import as_number
 
 
 @dataclass(frozen=True)
 class HeaderContract:
-    """Canonical name -> accepted spellings; required names; defaults for the optional ones."""
+    """Canonical name -> accepted spellings; required names; defaults for the optional ones.
+
+    ``numbers_or_text`` and ``dates_or_serials`` name the two columns that a mixed one becomes.
+    """
 
     name: str
     aliases: dict[str, list[str]]
     required: tuple[str, ...]
     defaults: dict[str, object] = field(default_factory=dict)
+    numbers_or_text: dict[str, tuple[str, str]] = field(default_factory=dict)
+    dates_or_serials: dict[str, tuple[str, str]] = field(default_factory=dict)
 
 
 def normalise_header(text: str) -> str:
@@ -59,6 +72,21 @@ def resolve_headers(columns: list[str], contract: HeaderContract) -> dict[str, s
     return found
 
 
+def cells_by_kind(cell: Column, kind: DataType) -> tuple[Column, Column, Column]:
+    """A column's numbers, texts and moments, each null where a cell is of another kind."""
+    nothing = {t: F.lit(None).cast(t) for t in ("double", "string", "timestamp_ntz")}
+    if isinstance(kind, VariantType):
+        own = F.schema_of_variant(cell)
+        dated = own.startswith("DATE") | own.startswith("TIMESTAMP")
+        get = lambda wanted, t: F.when(wanted, F.try_variant_get(cell, "$", t))
+        return get((own != "STRING") & ~dated, "double"), get(own == "STRING", "string"), get(dated, "timestamp_ntz")
+    if isinstance(kind, NumericType):
+        return cell.cast("double"), nothing["string"], nothing["timestamp_ntz"]
+    if isinstance(kind, StringType):
+        return nothing["double"], cell, nothing["timestamp_ntz"]
+    return nothing["double"], nothing["string"], cell.cast("timestamp_ntz")
+
+
 def conform(df: DataFrame, contract: HeaderContract) -> DataFrame:
     """Rename ``df``'s headers to canonical names; fail naming every missing required column."""
     found = resolve_headers(df.columns, contract)
@@ -68,7 +96,15 @@ def conform(df: DataFrame, contract: HeaderContract) -> DataFrame:
             f"{contract.name}: missing required columns {missing}; present: {df.columns}")
     cols = []
     for canonical, source in found.items():
-        if source is not None:
+        if source is not None and canonical in contract.numbers_or_text:
+            number, text, _ = cells_by_kind(F.col(f"`{source}`"), df.schema[source].dataType)
+            cols += [c.alias(name) for c, name in zip((number, text), contract.numbers_or_text[canonical])]
+        elif source is not None and canonical in contract.dates_or_serials:
+            number, text, moment = cells_by_kind(F.col(f"`{source}`"), df.schema[source].dataType)
+            typed = as_number(text)
+            day = F.coalesce(moment, F.when(typed.isNull(), text_timestamp(text)))
+            cols += [c.alias(name) for c, name in zip((day, F.coalesce(number, typed)), contract.dates_or_serials[canonical])]
+        elif source is not None:
             cols.append(F.col(f"`{source}`").alias(canonical))
         elif canonical in contract.defaults:
             cols.append(F.lit(contract.defaults[canonical]).alias(canonical))
@@ -89,7 +125,7 @@ MANIFEST_HEADERS = HeaderContract(
         "invoice_count": ["Contagem de NFF", "NFF", "QTD NF"],
         "gross_weight": ["Soma de PESO BRUTO", "PESO BRUTO", "PESO"],
         "goods_value": ["Soma de VALOR TOTAL MERC", "VALOR TOTAL MERC", "VALOR"],
-        "vehicles": ["Unnamed: 8", "QTD VEICULOS", "VEICULOS"],
+        "vehicles": ["QTD VEICULOS", "VEICULOS"],
         "dedicated_freight": ["FRETE_DEDICADO", "FRETE DEDICADO"],
         "shared_freight": ["FRETE_FRACIONADO", "FRETE FRACIONADO"],
     },
@@ -109,6 +145,7 @@ PENDING_HEADERS = HeaderContract(
         "weight": ["ENTREGAPESO"],
     },
     required=("customer_name", "city", "state", "weight"),
+    numbers_or_text={"weight": ("weight_num", "weight_text")},
 )
 
 # Header spellings of the dedicated and planned truck-order exports.
@@ -123,4 +160,5 @@ LOAD_ORDER_HEADERS = HeaderContract(
         "state": ["UF"],
     },
     required=("ship_date", "truck_no", "customer_name", "weight"),
+    dates_or_serials={"ship_date": ("ship_date", "ship_serial")},
 )

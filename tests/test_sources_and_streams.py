@@ -8,9 +8,17 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from freightlens.operators import cleaning
 from freightlens.operators.departure_table import DepartureTable
 from freightlens.plans import queries
-from freightlens.sources.headers import MANIFEST_HEADERS, MissingColumns, conform, resolve_headers
+from freightlens.sources.headers import (
+    LOAD_ORDER_HEADERS,
+    MANIFEST_HEADERS,
+    PENDING_HEADERS,
+    MissingColumns,
+    conform,
+    resolve_headers,
+)
 from freightlens.sources.landing import land_export, read_landed
 from freightlens.sources.report import write_report
 from freightlens.sources.tables import read_table
@@ -61,6 +69,21 @@ def test_headers_resolve_by_alias_accent_and_prefix(spark):
     assert out.collect()[0].vehicles == 1.0
 
 
+def test_mixed_cells_reach_the_cleaning_jobs(spark):
+    """Numbers, pt-BR text, dates and serial days in one column each; all values are made up."""
+    pending = spark.createDataFrame([("A", "SP", "35.5", 1), ("B", "SP", '"35.5"', 2), ("C", "SP", '"3.591,42"', 3), ("D", "SP", None, 4)],
+                                    "Cliente string, Estado string, cell string, row_seq long")
+    pending = pending.select("Cliente", "Estado", F.lit("X").alias("Município"), F.parse_json("cell").alias("Entrega-Peso"), "row_seq")
+    cleaned = cleaning.clean_pending(conform(pending, PENDING_HEADERS))
+    assert [r.weight for r in cleaned.orderBy("row_seq").collect()] == [35.5, 355.0, 3591.42, 0.0]
+    cells = ["45292", "45292.75", '"2024-01-01"', '"45292"', '"3D"', None]
+    orders = spark.createDataFrame([(c, i) for i, c in enumerate(cells)], "cell string, row_seq long").select(
+        F.parse_json("cell").alias("Data Saída"), F.lit("1").alias("Carro Nº"), F.lit("A").alias("Razao social"),
+        F.lit(1.0).alias("PESO"), "row_seq")
+    days = cleaning.clean_load_orders(conform(orders, LOAD_ORDER_HEADERS)).select("row_seq", "day").collect()
+    assert {r.row_seq: r.day for r in days} == dict.fromkeys(range(4), dt.date(2024, 1, 1))
+
+
 def test_headers_report_all_missing_required_columns(spark):
     df = spark.createDataFrame([(1, 2)], ["CIDADE", "VALOR"])
     with pytest.raises(MissingColumns) as err:
