@@ -96,6 +96,12 @@ def match_departure(incidents: DataFrame, invoices: DataFrame,
     return incidents.join(best, "row_seq", "left")
 
 
+def departure_rows(incidents: DataFrame, invoices: DataFrame,
+                   max_days: int = DEFAULT.departure_tolerance_days) -> DataFrame:
+    """``row_seq`` of every incident that has a departure, and ``departure_seq``, the invoice row behind it."""
+    return _latest_departures(incidents, departures(invoices), max_days, "departure_seq").drop("departure_day")
+
+
 def match_stored_departure(incidents: DataFrame, stored: DataFrame,
                            max_days: int = DEFAULT.departure_tolerance_days) -> DataFrame:
     """:func:`match_departure` with the departures of a stored table, so that no invoice is read."""

@@ -1414,7 +1414,88 @@ SELECT coalesce(nullif(concat_ws('_', CASE WHEN grouping(month) = 0 THEN 'month'
 FROM placed GROUP BY CUBE (month, company, region)
 """
 
+CUSTOMER_REDELIVERIES_SQL = f"""
+WITH {ATTRIBUTION_CTE}, {SCOPED_CTE}, channels AS (
+  SELECT {_integral('customer_code')} AS customer_no, min(row_seq) AS row_seq FROM customer_channels GROUP BY 1),
+r AS (SELECT * FROM red WHERE day IS NOT NULL AND customer_key <> '(null)'),
+why AS (SELECT operation, customer_key, reason, count(DISTINCT day) AS n FROM r WHERE reason IS NOT NULL GROUP BY ALL),
+main AS (SELECT operation, customer_key, reason AS main_reason FROM why
+         QUALIFY row_number() OVER (PARTITION BY operation, customer_key ORDER BY n DESC, reason) = 1),
+d AS (SELECT operation, customer_key, count(DISTINCT day) AS deliveries FROM sc GROUP BY ALL),
+nm AS (SELECT sc.operation, sc.customer_key, trim(i.customer_name) AS customer_name FROM sc JOIN invoices i USING (row_seq)
+       WHERE i.customer_name IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY sc.operation, sc.customer_key ORDER BY row_seq DESC) = 1),
+t AS (SELECT operation, customer_key, count(DISTINCT day) AS redeliveries, max(day) AS last_day FROM r GROUP BY ALL)
+SELECT operation, customer_key, customer_name, coalesce(cc.channel, '(sem cadastro)') AS channel,
+       coalesce(deliveries, 0) AS deliveries, redeliveries, 100.0 * redeliveries / nullif(deliveries, 0) AS rate, main_reason, last_day
+FROM t LEFT JOIN d USING (operation, customer_key) LEFT JOIN nm USING (operation, customer_key)
+LEFT JOIN main USING (operation, customer_key) LEFT JOIN channels ch ON ch.customer_no = {_integral('customer_key')}
+LEFT JOIN customer_channels cc ON cc.row_seq = ch.row_seq
+"""
+
+LOGGING_DELAY_SQL = f"""
+WITH {DEPARTURES_CTE},
+inc AS (SELECT row_seq, {_padded('company')} AS company_key, invoice_no, {_integral('customer_code')} AS customer_no,
+               CAST(logged_at AS DATE) AS day, carrier_code AS own
+        FROM occurrences WHERE {_padded('company')} IN ('09', '30') AND state = 'SP' AND reason_code = 2014),
+n AS (SELECT inc.row_seq, date_diff('day', dep.day, inc.day) AS late, dep.carrier_code
+      FROM inc JOIN dep USING (company_key, invoice_no, customer_no) WHERE inc.day IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY inc.row_seq ORDER BY late < 0, abs(late)) = 1)
+SELECT CASE company_key WHEN '09' THEN 'primary' ELSE 'partner' END AS operation, CAST(late AS INTEGER) AS days_late,
+       count(*) AS incidents, coalesce(late BETWEEN 0 AND 7, false) AS within_limit,
+       count(*) FILTER (own <> n.carrier_code) AS other_carrier
+FROM inc LEFT JOIN n USING (row_seq) GROUP BY ALL
+"""
+
+REDELIVERY_BY_AREA_SQL = f"""
+WITH {_areas_cte().replace("WHERE state = 'SP' AND carrier_code = 41900", "").replace(
+    f"WHERE state = 'SP' AND carrier_code IN ({PRIMARY_CARRIERS}) AND {_company_key('company')} = '09'", "")},
+place AS (SELECT row_seq, block, area FROM areas WHERE operation = 'primary'),
+{ATTRIBUTION_CTE}, {SCOPED_CTE},
+behind AS (SELECT inc.row_seq, arg_max(dep.row_seq, dep.day) AS departure FROM inc JOIN dep USING (company_key, invoice_no, customer_no)
+           WHERE dep.day BETWEEN inc.day - 7 AND inc.day GROUP BY inc.row_seq),
+d AS (SELECT operation, month, block, area, count(DISTINCT (day, customer_key)) AS n
+      FROM sc JOIN place USING (row_seq) WHERE day IS NOT NULL GROUP BY ALL),
+r AS (SELECT operation, month, block, area, count(DISTINCT (day, customer_key)) AS n
+      FROM red LEFT JOIN behind b USING (row_seq) LEFT JOIN place p ON p.row_seq = b.departure WHERE day IS NOT NULL GROUP BY ALL)
+SELECT coalesce(d.operation, r.operation) AS operation, coalesce(d.month, r.month) AS month, coalesce(d.block, r.block) AS block,
+       coalesce(d.area, r.area) AS area, coalesce(d.n, 0) AS deliveries, coalesce(r.n, 0) AS redeliveries,
+       100.0 * coalesce(r.n, 0) / d.n AS rate
+FROM d FULL JOIN r ON d.operation = r.operation AND d.month = r.month AND d.block IS NOT DISTINCT FROM r.block
+ AND d.area IS NOT DISTINCT FROM r.area
+"""
+
+REDELIVERY_COST_SQL = f"""
+WITH {ATTRIBUTION_CTE}, {COMBINED_ROUTES_CTE},
+back AS (SELECT operation, carrier_name, red.day, red.customer_key, invoice_no, max(coalesce(red.net_weight, 0)) AS weight
+         FROM red JOIN inc USING (row_seq) WHERE red.day IS NOT NULL GROUP BY ALL),
+kg AS (SELECT operation, month, CASE WHEN sum(adjusted_weight) > 0 THEN sum(freight) / sum(adjusted_weight) ELSE 0 END AS cost_per_kg
+       FROM combined WHERE month IS NOT NULL GROUP BY ALL),
+g AS (SELECT operation, {_month('day')} AS month, carrier_name, count(DISTINCT (day, customer_key)) AS redeliveries, sum(weight) AS weight
+      FROM back GROUP BY ALL)
+SELECT operation, month, carrier_name, redeliveries, weight, cost_per_kg, weight * cost_per_kg AS cost
+FROM g LEFT JOIN kg USING (operation, month)
+"""
+
+SCHEDULE_INVOICE_CHECK_JOB_SQL = f"""
+WITH {COMBINED_ROUTES_CTE}, {SCOPED_CTE},
+t AS (SELECT operation, day, count(*) AS trips, sum(stops) AS stops, sum(adjusted_weight) AS w FROM combined
+      WHERE day IS NOT NULL GROUP BY ALL),
+i AS (SELECT operation, sc.day, count(DISTINCT customer_key) AS deliveries,
+             count(DISTINCT plate_key) FILTER (plate_key <> '(sem placa)') AS trucks, sum(coalesce(gross_weight, 0)) AS w
+      FROM sc JOIN invoices USING (row_seq) WHERE sc.day IS NOT NULL GROUP BY ALL)
+SELECT operation, day, coalesce(trips, 0) AS trips, coalesce(trucks, 0) AS trucks, coalesce(stops, 0) AS stops,
+       coalesce(deliveries, 0) AS deliveries, coalesce(t.w, 0) AS scheduled_weight, coalesce(i.w, 0) AS invoiced_weight,
+       CASE WHEN trips IS NULL THEN 'schedule' WHEN deliveries IS NULL THEN 'invoices' END AS missing
+FROM t FULL JOIN i USING (operation, day)
+"""
+
 SQL.update({
+    "customer_redeliveries": CUSTOMER_REDELIVERIES_SQL,
+    "logging_delay": LOGGING_DELAY_SQL,
+    "redelivery_by_area": REDELIVERY_BY_AREA_SQL,
+    "redelivery_cost": REDELIVERY_COST_SQL,
+    "schedule_invoice_check_job": SCHEDULE_INVOICE_CHECK_JOB_SQL,
     "daily_digest_job": DAILY_DIGEST_JOB_SQL,
     "volume_page_job": VOLUME_PAGE_JOB_SQL,
     "rejected_export_rows": REJECTED_EXPORT_ROWS_SQL,

@@ -16,6 +16,7 @@ from freightlens.operators import (
     cleaning,
     digest,
     fleet,
+    followups,
     geography,
     history,
     loads,
@@ -382,6 +383,41 @@ def repeated_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeated_invoice_rows(read_export(spark, data_dir, "invoices"))
 
 
+# Following up redeliveries ------------------------------------------------------
+
+def customer_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose deliveries had to be repeated, with the main reason."""
+    i = Inputs(spark, data_dir)
+    return followups.customer_redeliveries(i.attributed, i.scoped, i.raw.invoices, i.raw.customer_channels)
+
+
+def logging_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after departure redeliveries are logged."""
+    raw = Inputs(spark, data_dir).raw
+    return followups.logging_delay(raw.occurrences, raw.invoices)
+
+
+def redelivery_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, redeliveries and rate per operation, month and area."""
+    i = Inputs(spark, data_dir)
+    return followups.redelivery_by_area(i.attributed, i.raw.occurrences, i.scoped, i.raw.invoices)
+
+
+def redelivery_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What redeliveries cost per operation, month and carrier."""
+    i = Inputs(spark, data_dir)
+    return followups.redelivery_cost(i.attributed, i.raw.occurrences, i.combined_routes)
+
+
+def schedule_invoice_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the comparison of schedule and invoices, and the days that one side lacks; return the comparison."""
+    i = Inputs(spark, data_dir)
+    check = stored(followups.schedule_check(i.combined_routes, i.scoped), "schedule-check")
+    write_report(spark, {"schedule_check": check, "missing_days": check.filter("missing IS NOT NULL")},
+                 fresh_dir(spark, "schedule-report"))
+    return check
+
+
 # Routes ---------------------------------------------------------------------
 
 def route_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
