@@ -9,10 +9,8 @@ The first invoice row of a departure counts, even if it arrives last. As that is
 minimum, it makes no difference how the rows are split into loads, or whether a load
 comes twice.
 
-Each load writes a new folder below the table and, last of all, the list of the
-months with the folder that holds each one. A load that stops halfway leaves no
-list and so changes nothing; run again, it starts afresh. Readers see the table as of
-the latest list. Folders that it no longer names may be deleted when no job reads them.
+A load that stops halfway changes nothing and can be run again (see
+:mod:`freightlens.sources.monthly`).
 """
 
 from __future__ import annotations
@@ -22,13 +20,13 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.dates import day_of, month_text
 from freightlens.functions.keys import company_key, integral_code, plate_key
-from freightlens.sources.workspace import path_exists, stored, subfolders
+from freightlens.sources.monthly import MonthlyTable
+from freightlens.sources.workspace import stored
 
 KEYS = ("company_key", "invoice_no", "customer_no", "day")
 DEPARTURES = ("company_key string, invoice_no bigint, customer_no bigint, day date, row_seq bigint, "
               "carrier_code bigint, plate string")
 CARRIERS = "carrier_code bigint, row_seq bigint, carrier_name string"
-MONTHS = "month string, folder string"
 
 
 def _first_rows(rows: DataFrame, *keys: str) -> DataFrame:
@@ -51,57 +49,25 @@ def _names_of(invoices: DataFrame) -> DataFrame:
     return _first_rows(named, "carrier_code")
 
 
-class DepartureTable:
+class DepartureTable(MonthlyTable):
     """The table under ``path``; one job at a time may add to it, any number may read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _latest(self) -> str | None:
-        """The folder of the latest complete load."""
-        done = [f for f in subfolders(self.spark, self.path) if path_exists(self.spark, f"{self.path}/{f}/months/_SUCCESS")]
-        return max(done, default=None)
-
-    def _folders(self) -> dict[str, str]:
-        """The folder that holds each month."""
-        latest = self._latest()
-        if latest is None:
-            return {}
-        return {r.month: r.folder for r in
-                self.spark.read.schema(MONTHS).parquet(f"{self.path}/{latest}/months").collect()}
-
-    def _read(self, schema: str, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def months(self) -> list[str]:
-        """The months (``yyyy-MM``) that have departures."""
-        return sorted(self._folders())
+        super().__init__(spark, path, DEPARTURES)
 
     def departures(self, months: list[str] | None = None) -> DataFrame:
         """One row per company, invoice, customer and day, of the given months or of all."""
-        folders = self._folders()
-        return self._read(DEPARTURES, *(f"{self.path}/{folder}/departures/month={month}"
-                                        for month, folder in sorted(folders.items()) if months is None or month in months))
+        return self.read(months)
 
     def carrier_names(self) -> DataFrame:
         """``carrier_code`` and the name on its first invoice row."""
-        latest = self._latest()
-        return self._read(CARRIERS, *([f"{self.path}/{latest}/carriers"] if latest else [])).drop("row_seq")
+        return self.read_beside("carriers", CARRIERS).drop("row_seq")
 
     def add(self, invoices: DataFrame) -> list[str]:
         """Bring in a load of invoice rows; returns the months that it wrote."""
-        latest, folders = self._latest(), self._folders()
-        taken = [int(f.removeprefix("load-")) for f in subfolders(self.spark, self.path)]
-        folder = f"load-{max(taken, default=0) + 1:09d}"
         new = stored(departures_of(invoices).withColumn("month", month_text("day")), "new-departures")
         touched = sorted(r.month for r in new.select("month").distinct().collect())
-        before = self.departures([m for m in touched if m in folders])
-        merged = _first_rows(before.unionByName(new.drop("month")), *KEYS).withColumn("month", month_text("day"))
-        merged.write.partitionBy("month").parquet(f"{self.path}/{folder}/departures")
-        names = _names_of(invoices)
-        if latest:
-            names = _first_rows(names.unionByName(self._read(CARRIERS, f"{self.path}/{latest}/carriers")), "carrier_code")
-        names.write.parquet(f"{self.path}/{folder}/carriers")
-        listed = sorted((folders | dict.fromkeys(touched, folder)).items())
-        self.spark.createDataFrame(listed, MONTHS).coalesce(1).write.parquet(f"{self.path}/{folder}/months")
+        merged = _first_rows(self.read(touched).unionByName(new.drop("month")), *KEYS)
+        names = _first_rows(self.read_beside("carriers", CARRIERS).unionByName(_names_of(invoices)), "carrier_code")
+        self.replace(merged.withColumn("month", month_text("day")), touched, {"carriers": names})
         return touched

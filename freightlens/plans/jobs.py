@@ -200,7 +200,7 @@ def dashboard_report_job(spark: SparkSession, data_dir: str, out_dir: str,
     departures = DepartureTable(spark, departures_dir or f"{out_dir}/departures")
     departures.add(read_table(spark, landed, "invoices"))
     i = Inputs(spark, landed, settings, departures)
-    shared = ("attributed_all", "scoped", "delivery_counts", "redelivery_counts")
+    shared = ("attributed_all", "scoped", "delivery_counts", "redelivery_counts", "redelivery_by_plate")
     for name in shared:
         # Computed once, before the concurrent writes that all read them.
         getattr(i, name).persist(StorageLevel.MEMORY_AND_DISK).count()

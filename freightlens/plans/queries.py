@@ -465,8 +465,7 @@ def relative_to_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined daily route KPIs and manifests, each of the latest month that they have."""
     i = Inputs(spark, data_dir)
-    cube = routes.route_kpi_cube(i.combined_routes)
-    daily = cube.filter((F.col("scope") == "combined") & (F.col("grain") == "day"))
+    daily = routes.route_kpis(i.combined_routes, ["day"])
     latest = lambda name, rows: views.latest_period(rows, "month").select(
         F.lit(name).alias("dataset"), "day", F.date_format("day", "yyyy-MM").alias("month"))
     manifests = cleaning.clean_manifests(i.raw.manifests, check=False)

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from freightlens.sources.landing import read_landed, with_month
+from freightlens.sources.landing import check_columns, read_landed, with_month
 from freightlens.sources.tables import schema_of
 from freightlens.sources.workspace import path_exists
 
@@ -31,26 +32,51 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, path: str
     rows.write.mode("append").partitionBy("month").parquet(path)
 
 
+def arriving_schema(spark: SparkSession, source_dir: str, pattern: str, table: str) -> StructType:
+    """The table's own columns and any others that the files under ``source_dir`` have."""
+    own = schema_of(table)
+    files = spark.read.option("pathGlobFilter", pattern)
+    if files.format("binaryFile").load(source_dir).select("path").isEmpty():
+        return own
+    found = spark.read.option("pathGlobFilter", pattern).option("mergeSchema", True).parquet(source_dir).schema
+    return StructType([*own.fields, *(f for f in found if f.name not in own.names)])
+
+
+def check_files(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Fail naming every required column that a file of the batch lacks.
+
+    ``batch`` has each row's ``source_file``; a batch holds as many files as the stream was told.
+    """
+    for row in batch.select("source_file").distinct().collect():
+        check_columns(spark.read.parquet(row.source_file), table)
+
+
 def invoice_stream(spark: SparkSession, source_dir: str, pattern: str = "invoices*.parquet",
                    files_per_batch: int = 1) -> DataFrame:
-    """Invoice export files arriving under ``source_dir`` as a stream."""
-    return (spark.readStream.schema(schema_of("invoices"))
+    """Invoice export files arriving under ``source_dir`` as a stream, with all their columns."""
+    return (spark.readStream.schema(arriving_schema(spark, source_dir, pattern, "invoices"))
             .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
 
 def land_invoices_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                         pattern: str = "invoices*.parquet", until_done: bool = True):
+                         pattern: str = "invoices*.parquet", until_done: bool = True, files_per_batch: int = 1):
     """Start (or resume) landing invoice files into the month-partitioned table.
 
     With ``until_done`` the query processes every file present and stops
     (``availableNow``); otherwise it keeps running and the caller manages it.
     """
-    stream = invoice_stream(spark, source_dir, pattern)
+    stream = invoice_stream(spark, source_dir, pattern, files_per_batch).select(
+        "*", F.col("_metadata.file_path").alias("source_file"))
+
+    def land(batch: DataFrame, _: int) -> None:
+        check_files(spark, batch, "invoices")
+        append_new_rows(spark, batch.drop("source_file"), "invoices", table_path)
+
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _: append_new_rows(spark, df, "invoices", table_path)))
+              .foreachBatch(land))
     if until_done:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()

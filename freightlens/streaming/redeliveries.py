@@ -26,14 +26,14 @@ from freightlens.config import DEFAULT, Settings
 from freightlens.functions.dates import month_text
 from freightlens.operators import matching
 from freightlens.operators.departure_table import DepartureTable
+from freightlens.sources.monthly import MonthlyTable
 from freightlens.sources.tables import schema_of
-from freightlens.sources.workspace import ensure_checkpoint_dir
 from freightlens.streaming.landing import path_exists
 
 ATTRIBUTED_SCHEMA = (
     "row_seq bigint, operation string, day date, month string, customer_key string, reason string, "
     "carrier_code bigint, carrier_name string, plate string, net_weight double, customer_code string")
-COUNTS_SCHEMA = "day date, carrier_name string, redeliveries bigint, month string"
+COUNTS_SCHEMA = "day date, carrier_name string, redeliveries bigint"
 
 
 def attribute_batch(incidents: DataFrame, table: DepartureTable, settings: Settings = DEFAULT) -> DataFrame:
@@ -103,20 +103,19 @@ def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, departur
 
 
 def upsert_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Replace the stored counts of the updated (day, carrier) keys, month by month."""
-    ensure_checkpoint_dir(spark)
-    updates = updates.select("day", "carrier_name", F.col("count").cast("long").alias("redeliveries"),
-                             month_text("day").alias("month"))
-    if path_exists(spark, path):
-        months = [r["month"] for r in updates.select("month").distinct().collect()]
-        stored = spark.read.schema(COUNTS_SCHEMA).parquet(path).filter(F.col("month").isin(months))
-        kept = stored.join(updates.select("day", "carrier_name"), ["day", "carrier_name"], "left_anti")
-        # Materialise before overwriting the partitions it was read from.
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    """Replace the stored counts of the updated (day, carrier) keys, month by month.
+
+    A batch that stops halfway changes nothing; replayed, it gives the same counts.
+    """
+    updates = updates.select("day", "carrier_name", F.col("count").cast("long").alias("redeliveries")).persist()
+    try:
+        table = MonthlyTable(spark, path, COUNTS_SCHEMA)
+        months = [r[0] for r in updates.select(month_text("day")).distinct().collect()]
+        if months:
+            kept = table.read(months).join(updates.select("day", "carrier_name"), ["day", "carrier_name"], "left_anti")
+            table.replace(kept.unionByName(updates).withColumn("month", month_text("day")), months)
+    finally:
+        updates.unpersist()
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -157,4 +156,4 @@ def read_attributed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The stored per-(day, carrier) redelivery counts."""
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path).select("day", "carrier_name", "redeliveries")
+    return MonthlyTable(spark, path, COUNTS_SCHEMA).read()

@@ -57,7 +57,7 @@ def test_a_stopped_load_changes_nothing_and_can_be_run_again(spark, tmp_path):
     table.add(late)
     after = rows_of(table.departures())
     # As if the job had stopped before it wrote its list of months.
-    shutil.move(tmp_path / "load-000000002" / "months", tmp_path.parent / f"{tmp_path.name}-months")
+    shutil.move(tmp_path / "change-000000002" / "months", tmp_path.parent / f"{tmp_path.name}-months")
     assert rows_of(table.departures()) == before != after
     table.add(late)
     assert rows_of(table.departures()) == after

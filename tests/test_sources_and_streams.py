@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from freightlens.operators import cleaning
@@ -136,6 +137,16 @@ def test_invoice_stream_resumes_without_duplicates(spark, data_root, scratch):
     assert landed.count() == source.count() == landed.select("row_seq").distinct().count()
 
 
+def test_invoice_stream_keeps_extra_columns_and_names_missing_ones(spark, data_root, scratch):
+    rows = read_table(spark, f"{data_root}/sf0.001", "invoices").limit(20)
+    rows.withColumn("note", F.lit("kept")).write.parquet(f"{scratch}/in/a.parquet")
+    land_invoices_stream(spark, f"{scratch}/in/a.parquet", f"{scratch}/table", f"{scratch}/ckpt", pattern="*.parquet")
+    assert {r.note for r in spark.read.parquet(f"{scratch}/table").collect()} == {"kept"}
+    rows.drop("plate", "city").write.parquet(f"{scratch}/in/b.parquet")
+    with pytest.raises(StreamingQueryException, match="plate.*city|city.*plate"):
+        land_invoices_stream(spark, f"{scratch}/in/b.parquet", f"{scratch}/other", f"{scratch}/c2", pattern="*.parquet")
+
+
 def test_streamed_attribution_and_counts_equal_the_batch_reports(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     incoming = f"{scratch}/occ"
