@@ -5,18 +5,20 @@ most as many entries as a sequence has places. So the driver plans on the
 histogram alone, and tasks then look up where each piece belongs.
 
 The plan is a configuration linear program: a configuration is a set of lengths
-that fits one sequence, and the program asks how often to use each. Lengths have
-prices, multiplied up while they lag behind the others; each round a knapsack
-dynamic program finds the configuration worth most, which is used for a share of
-the sequences still missing, in whole numbers. The few pieces that are left go,
-longest first, where they fit best.
+that fits one sequence, and the program asks how often to use each so that every
+length is covered, with as few sequences as possible. It is solved by
+multiplicative weights: lengths have prices, a knapsack dynamic program finds the
+configurations worth most, these are used in fractions, and prices of lengths
+that were covered more than others are multiplied down. Any prices also prove a
+lower bound. The fractions are then rounded so that their running total is kept.
+Pieces that rounding leaves over go, longest first, where they fit best.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,40 +46,80 @@ class Run:
 
 
 class Knapsack:
-    """For every room up to ``capacity``, the lengths (with repeats) that fit it and are worth most."""
+    """For every room up to ``capacity``, what the lengths (with repeats) that fit it are worth at most."""
 
     def __init__(self, prices: np.ndarray, capacity: int):
-        worth = np.zeros(capacity + 1)
-        self.last = np.zeros(capacity + 1, np.int64)
-        lengths = np.flatnonzero(prices > 0)
-        own = prices[lengths]
-        fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
+        self.worth = np.zeros(capacity + 1)
+        self.lengths = np.flatnonzero(prices > 0)
+        self.prices = prices[self.lengths]
+        self.fitting = np.searchsorted(self.lengths, np.arange(capacity + 1), side="right").tolist()
         for room in range(1, capacity + 1):
-            worth[room] = worth[room - 1]
-            if n := fitting[room]:
-                total = own[:n] + worth[room - lengths[:n]]
-                best = total.argmax()
-                if total[best] > worth[room]:
-                    worth[room], self.last[room] = total[best], lengths[best]
-
-    def best(self, room: int) -> list[int]:
+            self.worth[room] = self.worth[room - 1]
+            if n := self.fitting[room]:
+                self.worth[room] = max(self.worth[room], (self.prices[:n] + self.worth[room - self.lengths[:n]]).max())
+
+    def best(self, room: int, lag: np.ndarray, slack: float) -> list[int]:
+        """Lengths worth most in ``room``, up to ``slack`` for each; of equally good ones, those that lag most."""
         chosen = []
-        while room > 0:
-            length = int(self.last[room])
-            chosen += [length] if length else []
-            room -= length or 1
+        while n := self.fitting[room]:
+            worth = self.prices[:n] + self.worth[room - self.lengths[:n]]
+            good = self.lengths[:n][worth >= self.worth[room] - slack]
+            if not len(good):
+                room -= 1
+                continue
+            length = int(good[lag[good].argmax()])
+            chosen.append(length)
+            room -= length
         return chosen
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rate: float = 0.2) -> list[Run]:
+@dataclass(frozen=True)
+class Solution:
+    """How often to use each configuration, in fractions, and the fewest sequences that any packing needs."""
+
+    amounts: dict[tuple[tuple[int, int], ...], float]
+    """By (length, pieces of it) for each length of a configuration, longest first."""
+    bound: float
+
+
+def solve_program(wanted: np.ndarray, capacity: int, rounds: int = 4, rate: float = 0.003,
+                  slack: float = 0.005) -> Solution:
+    """Cover ``wanted[length]`` pieces of every length by fractions of configurations.
+
+    Each round covers one more of ``rounds`` equal shares of all pieces, at the
+    prices of that round; ``rate`` is how strongly prices follow the coverage, and
+    configurations worth up to ``slack`` less for each piece count as equally good.
+    """
+    sizes = np.arange(capacity + 1)
+    weights = np.ones(capacity + 1)
+    covered = np.zeros(capacity + 1)
+    amounts: dict[tuple[tuple[int, int], ...], float] = {}
+    bound = 0.0
+    for nth in range(1, rounds + 1):
+        prices = np.where(wanted > 0, sizes * weights, 0)
+        knapsack = Knapsack(prices, capacity)
+        bound = max(bound, float(wanted @ prices / knapsack.worth[capacity]))
+        goal = wanted * (nth / rounds)
+        lag = 1 - covered / np.maximum(wanted, 1)
+        for length in np.flatnonzero(wanted)[::-1].tolist():
+            while (missing := goal[length] - covered[length]) > 1e-9 * wanted[length]:
+                found = Counter([length, *knapsack.best(capacity - length, lag, slack * capacity)])
+                # A length may run ahead of its share, but beyond what is wanted only if nothing else fits.
+                ahead = [(wanted[k] - covered[k]) / each for k, each in found.items() if wanted[k] > covered[k]]
+                times = min(missing / found[length], max(min(ahead), 0.02 * missing))
+                configuration = tuple(sorted(found.items(), reverse=True))
+                amounts[configuration] = amounts.get(configuration, 0.0) + times
+                for k, each in found.items():
+                    covered[k] += each * times
+                    lag[k] = 1 - covered[k] / wanted[k]
+        weights *= np.exp(-rate * np.clip(covered / np.maximum(goal, 1e-9) - 1, -1, 1))
+    return Solution(amounts, bound)
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Run]:
     """Where the pieces of each length go, by their rank among the pieces of that length.
 
-    ``histogram`` has the number of pieces of each length from 1 to
-    ``capacity``. A configuration is used for one part in ``share`` of what the
-    pieces allow before prices change; ``rate`` is how strongly a length that
-    lags behind gains in price. At first only configurations that fill a
-    sequence are used, then any, until none can be used more than once; the last
-    step places what is left. The rounds grow with the logarithm of the number of pieces.
+    ``histogram`` has the number of pieces of each length from 1 to ``capacity``.
     """
     runs: list[Run] = []
     sequences = 0
@@ -85,14 +127,11 @@ def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rat
     for length, count in histogram.items():
         left[length] = count
     used = np.zeros(capacity + 1, np.int64)
-    total = np.maximum(left, 1)
-    sizes = np.arange(capacity + 1)
 
-    def use(configuration: dict[int, int], times: int) -> None:
+    def use(configuration: Iterable[tuple[int, int]], times: int) -> None:
         nonlocal sequences
         offset = 0
-        for length in sorted(configuration, reverse=True):
-            each = configuration[length]
+        for length, each in configuration:
             runs.append(Run(length, int(used[length]), sequences, each, offset))
             used[length] += each * times
             left[length] -= each * times
@@ -100,19 +139,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rat
         sequences += times
 
     if left[capacity]:
-        use({capacity: 1}, int(left[capacity]))
-    for fullness in (0.999, 0.0):
-        progress = True
-        while progress and left.any():
-            progress = False
-            behind = left / total * (total.sum() / left.sum())
-            knapsack = Knapsack(np.where(left > 0, sizes * np.exp(rate * np.clip(behind - 1, -1, 1)), 0), capacity)
-            for length in np.flatnonzero(left)[::-1].tolist():
-                found = Counter([length, *knapsack.best(capacity - length)])
-                times = min(int(left[k]) // each for k, each in found.items())
-                if times > 1 and sum(k * each for k, each in found.items()) >= fullness * capacity:
-                    use(found, -(-times // share))
-                    progress = True
+        use([(capacity, 1)], int(left[capacity]))
+    if left.any():
+        total, rounded = 0.0, 0
+        for configuration, amount in solve_program(left.copy(), capacity).amounts.items():
+            total += amount
+            times = min(round(total) - rounded, *(int(left[k]) // each for k, each in configuration))
+            rounded = round(total)
+            if times > 0:
+                use(configuration, times)
 
     bins: list[tuple[int, int]] = []
     contents: list[Counter[int]] = []
@@ -125,8 +160,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int, share: int = 2, rat
             contents[k][length] += 1
             if room > length:
                 insort(bins, (room - length, k))
-    for configuration in contents:
-        use(configuration, 1)
+    for found in contents:
+        use(sorted(found.items(), reverse=True), 1)
     return runs
 
 

@@ -1,13 +1,18 @@
 """Packing, mixing, chat formatting and vector search on small made-up inputs."""
 
 import hashlib
+import os
+import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from freightlens.llm import chat_format, mixing, nearest, packing
+from freightlens.llm.tokens import definition_of
 
 
 def test_every_piece_has_one_place_and_sequences_are_nearly_full():
@@ -35,6 +40,45 @@ def test_few_pieces_are_packed_by_repeated_configurations():
     assert len(sequences) < 0.8 * used and used <= 1.01 * lengths[lengths < 256].sum() / 256 + 1
 
 
+def test_fractions_of_configurations_cover_all_pieces_near_the_bound():
+    lengths = np.minimum(np.random.default_rng(4).lognormal(4, 1, 20_000).astype(int) + 1, 255)
+    wanted = np.bincount(lengths, minlength=257)
+    solution = packing.solve_program(wanted, 256)
+    covered = np.zeros(257)
+    for configuration, amount in solution.amounts.items():
+        assert sum(length * each for length, each in configuration) <= 256 and amount > 0
+        for length, each in configuration:
+            covered[length] += each * amount
+    assert (covered >= wanted - 1e-6).all()
+    assert wanted @ np.arange(257) / 256 - 1e-6 <= solution.bound <= sum(solution.amounts.values()) <= 1.02 * solution.bound
+
+
+def test_packed_texts_fill_their_sequences_without_gaps(spark, tmp_path):
+    """Null, empty, repeated and very long texts; every piece's ids are where its sequence says."""
+    texts = [None, "", "one two", "one two", "many words " * 3000] + [f"text {i} " * (i % 90) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("piece", F.lit("clash"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = packing.pack_documents(docs.repartition(5), f"{tmp_path}/pieces", definition_of(path), 0, 256).toPandas()
+    whole = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    for r in rows.itertuples():
+        ids = np.array([*whole[r.doc_id].ids, 0], "<u4")[r.start:r.start + r.length]
+        assert r.start == r.piece * 256 and len(ids) == r.length and zlib.crc32(ids.tobytes()) == r.ids_crc32
+    assert rows.groupby("doc_id")["length"].sum().tolist() == [len(e.ids) + 1 for e in whole]
+    for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 256
+    assert rows["sequence_id"].nunique() <= 1.02 * rows["length"].sum() / 256 + 1
+    assert packing.pack_documents(docs.limit(0), f"{tmp_path}/none", definition_of(path)).collect() == []
+
+
+def test_prices_prove_more_than_the_sum_of_lengths():
+    """Two pieces of 40 fit a sequence of 100, so 60 pieces need 30 sequences, not 24."""
+    wanted = np.bincount([40] * 60, minlength=101)
+    solution = packing.solve_program(wanted, 100)
+    assert round(solution.bound, 6) == round(sum(solution.amounts.values()), 6) == 30
+    assert len({run.first_sequence for run in packing.plan_sequences({40: 60}, 100)}) <= 30
+    assert packing.plan_sequences({}, 100) == []
+
+
 def test_raked_tokens_meet_all_targets():
     cells = pd.DataFrame({"source": list("aabbc"), "lang": list("xyxyx"), "n_tokens": [900, 50, 20, 30, 10]})
     targets = {"source": {"a": 0.5, "b": 0.4, "c": 0.1}, "lang": {"x": 0.6, "y": 0.4}}
