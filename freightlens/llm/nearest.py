@@ -3,8 +3,10 @@
 Centroids come from splitting a bounded sample until every part is small, so the
 lists are of similar size. A vector near a border is put in several lists. A
 graph that links each centroid to its neighbours, held by every task, finds the
-lists of a vector. A query is compared exactly with the vectors of all lists but
-those whose centroids are much farther than the nearest one.
+lists of a vector. A query follows the graph from its nearest centroid to all that
+are not much farther, and is compared exactly with the vectors of their lists. How
+much farther is read off the sample, whose nearest neighbours are known: clustered
+vectors need few lists, evenly spread ones most.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from freightlens.llm.samples import spread_sample
+
 SAMPLE = 40_000
 LIST_SIZE = 250
 BLOCK = 20_000
-COPIES, BORDER = 4, 1.10
-REACH = 1.35
+COPIES, BORDER = 2, 1.01
+#: Share of the sample's nearest neighbours that a search must find, and how many queries measure it.
+RECALL, TRIALS = 0.98, 500
 
 
 @dataclass
@@ -56,16 +61,60 @@ class Graph:
         return best, np.sqrt(np.maximum(near + (vectors ** 2).sum(1)[:, None], 0))
 
     def within(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Every vector's place with each centroid at most ``reach`` times as far as its nearest.
+        """Every vector's place with each centroid found at most ``reach`` times as far as its nearest.
 
-        A nearest centroid closer than ``radius`` counts as that far, so that a
-        vector on a centroid still has others.
+        Spreads over the graph from the nearest centroids, and only from those
+        within reach. A nearest centroid closer than ``radius`` counts as that
+        far, so that a vector on a centroid still has others.
         """
-        squares = (self.centroids ** 2).sum(1)
-        near = squares - 2 * vectors @ self.centroids.T + (vectors ** 2).sum(1)[:, None]
-        distance = np.sqrt(np.maximum(near, 0))
-        rounding = 1e-3 * float(squares.max()) ** 0.5
-        return np.nonzero(distance <= reach * np.maximum(distance.min(1, keepdims=True), self.radius) + rounding)
+        start, distance = self.nearest(vectors, 4)
+        limit = reach * np.maximum(distance[:, 0], self.radius)
+        seen = np.zeros((len(vectors), len(self.centroids)), bool)
+        row, column = np.nonzero((distance <= limit[:, None]) | (np.arange(start.shape[1]) == 0))
+        centroid = start[row, column]
+        seen[row, centroid] = True
+        found = [(row, centroid)]
+        squares, own = (self.centroids ** 2).sum(1), (vectors ** 2).sum(1)
+        while len(row):
+            row, centroid = np.repeat(row, self.links.shape[1]), self.links[centroid].ravel()
+            fresh = np.unique((row * len(self.centroids) + centroid)[~seen[row, centroid]])
+            row, centroid = np.divmod(fresh, len(self.centroids))
+            seen[row, centroid] = True
+            near = squares[centroid] + own[row] - 2 * np.einsum("nd,nd->n", vectors[row], self.centroids[centroid])
+            inside = near <= limit[row] ** 2
+            row, centroid = row[inside], centroid[inside]
+            found.append((row, centroid))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+
+    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every vector's place with the lists that hold it: the nearest, and others about as near."""
+        lists, distance = self.nearest(vectors, COPIES)
+        row, column = np.nonzero(distance <= BORDER * distance[:, :1] + 1e-6)
+        return row, lists[row, column]
+
+
+def needed_reach(graph: Graph, sample: np.ndarray, k: int) -> float:
+    """How much farther than the nearest centroid to search, so that ``RECALL`` of all neighbours are found.
+
+    The sample is sparser than the table, so its neighbours are farther apart and
+    the answer is on the safe side.
+    """
+    asked = sample[:TRIALS].copy()
+    asked[:, -1] = 0
+    scores = asked @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return 1.0
+    neighbours = np.argpartition(-scores, k - 1, axis=1)[:, :k].ravel()
+    squares = (graph.centroids ** 2).sum(1) - 2 * asked @ graph.centroids.T + (asked ** 2).sum(1)[:, None]
+    distance = np.sqrt(np.maximum(squares, 0))
+    ratio = distance / np.maximum(distance.min(1, keepdims=True), graph.radius)
+    row, lists = graph.places(sample[neighbours])
+    nearest = np.full(len(neighbours), np.inf)
+    np.minimum.at(nearest, row, ratio[row // k, lists])
+    return max(1.0, float(np.quantile(nearest, RECALL))) + 1e-3
 
 
 def build_graph(sample: np.ndarray, lists: int, degree: int = 12) -> Graph:
@@ -130,8 +179,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     asked = proper(queries)
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("asked"))
 
-    sample = (proper(vectors).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
-              .select("embedding", "norm").toArrow())
+    sample = spread_sample(proper(vectors), "vec_id", SAMPLE, lengths["n"]).select("embedding", "norm").toArrow()
     longest = float(lengths["norm"])
 
     def extended(embedding: pa.Array, norm: np.ndarray) -> np.ndarray:
@@ -139,7 +187,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     # Every list that a query visits gives it k answers to merge, so lists grow longer with the table.
     lists = int(np.clip(min(lengths["n"] // LIST_SIZE, lengths["n"] ** 0.5 / 4), 1, SAMPLE // 8))
-    graph = build_graph(extended(sample["embedding"], sample["norm"].to_numpy()), lists)
+    points = extended(sample["embedding"], sample["norm"].to_numpy())
+    graph = build_graph(points, lists)
+    reach = needed_reach(graph, points, k)
     shared = spark.sparkContext.broadcast((graph.centroids, graph.links, graph.radius))
     blocks = int(-(-lengths["n"] * COPIES // lists // BLOCK))
 
@@ -153,11 +203,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                     points = extended(rows.column("embedding"), norm)
                     if query:
                         points[:, -1] = 0
-                        row, chosen = own.within(points, REACH)
+                        row, chosen = own.within(points, reach)
                     else:
-                        lists, distance = own.nearest(points, COPIES)
-                        row, column = np.nonzero(distance <= BORDER * distance[:, :1] + 1e-6)
-                        chosen = lists[row, column]
+                        row, chosen = own.places(points)
                     yield pa.RecordBatch.from_pydict({
                         "list": pa.array(chosen, pa.int32()),
                         "id": rows.column("id").take(pa.array(row)),

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from freightlens.llm.samples import spread_sample
 from freightlens.llm.words import mixed, slices, split_words, word_hashes
 
 BUCKETS = 1 << 18
@@ -65,8 +66,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, updates:
     ``updates`` are made. Whole texts are read. Their n-grams are hashed by the tasks, and only the
     sample's buckets and values come to the driver.
     """
-    sample = (labels.select("doc_id", F.col("label").cast("int")).dropna()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    known = labels.select("doc_id", F.col("label").cast("int")).dropna()
+    sample = spread_sample(known, "doc_id", max_examples, known.count())
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from freightlens.llm import chat_format, mixing, nearest, packing
+from freightlens.llm.samples import spread_sample
 from freightlens.llm.tokens import definition_of
 
 
@@ -204,3 +205,26 @@ def test_nearest_vectors_equal_brute_force_with_ties_and_odd_rows(spark):
         best = [x for x in ids[np.lexsort((ids, -scores))] if x != i][:20]
         assert found.pop(i) == best
     assert not found
+
+
+def test_clustered_vectors_need_few_lists():
+    """Neighbours of clustered vectors are found though most lists are left out."""
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((200, 33)) * 3
+    points = (centres[rng.integers(200, size=20_000)] + 0.3 * rng.standard_normal((20_000, 33)))
+    points[:, -1] = 0
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype("float32")
+    graph = nearest.build_graph(points, 80)
+    row, lists = graph.within(points[:500], nearest.needed_reach(graph, points, 20))
+    held, of = graph.places(points)
+    member, visited = np.zeros((len(points), 80), bool), np.zeros((500, 80), bool)
+    member[held, of], visited[row, lists] = True, True
+    best = np.argsort(-(points[:500] @ points.T), axis=1)[:, 1:21]
+    assert (member[best] & visited[:, None]).any(2).mean() > 0.95 and visited.mean() < 0.2
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = spark.range(50_000).repartition(40)
+    first, again = ({r.id for r in spread_sample(rows, "id", 300, 50_000).collect()} for _ in range(2))
+    assert len(first) == 300 and first == again
+    assert spread_sample(spark.range(20), "id", 300, 20).count() == 20 and spread_sample(spark.range(0), "id", 5, 0).count() == 0
