@@ -1,39 +1,39 @@
 """Attributing redelivery incidents as they are logged, and keeping daily counts current.
 
 Attribution runs each micro-batch of incidents through the same batch
-operators as the nightly job, against the stored departures of that moment
-(a departure always arrives no later than the incidents it serves, so the
-latest departure within the tolerance is already there). A batch reads the
-months in which its incidents can have departed, and no invoices. Results
-append to a table; a replayed batch is dropped by ``row_seq``, so a restart
-never duplicates an incident.
-
-Daily counts read the attributed table as a second stream. Distinct
-(day, carrier, customer) keys are kept in Spark's state store (checkpointed,
-never expired, so late incidents still count), and the per-(day, carrier)
-counts are upserted into a month-partitioned table: only the months a batch
-touches are rewritten.
+operators as the nightly job, against the stored departures of that moment. A
+batch reads the months in which its incidents can have departed, and no invoices.
+Results are added to a table by month; a replayed batch is dropped by ``row_seq``,
+so a restart never duplicates an incident.
+
+A departure may arrive after the incidents that it serves. A second stream follows
+the months in which departures changed and attributes their incidents again, so
+that in the end all arrival orders give the same table, however late a row comes.
+
+Daily counts follow the months in which attributed incidents changed and count those
+months afresh. Neither stream keeps state besides its progress.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.config import DEFAULT, Settings
-from freightlens.functions.dates import month_text
+from freightlens.functions.dates import day_of, month_text
 from freightlens.operators import matching
 from freightlens.operators.departure_table import DepartureTable
 from freightlens.sources.monthly import MonthlyTable
 from freightlens.sources.tables import schema_of
-from freightlens.streaming.landing import path_exists
 
 ATTRIBUTED_SCHEMA = (
-    "row_seq bigint, operation string, day date, month string, customer_key string, reason string, "
+    "row_seq bigint, operation string, day date, customer_key string, reason string, "
     "carrier_code bigint, carrier_name string, plate string, net_weight double, customer_code string")
 COUNTS_SCHEMA = "day date, carrier_name string, redeliveries bigint"
+#: Where incidents without a day are kept.
+NO_MONTH = "none"
 
 
 def attribute_batch(incidents: DataFrame, table: DepartureTable, settings: Settings = DEFAULT) -> DataFrame:
@@ -50,22 +50,25 @@ def attribute_batch(incidents: DataFrame, table: DepartureTable, settings: Setti
         matching.attributed_by_table(incidents, table.departures(months), names, settings), settings)
 
 
+def _attributed(spark: SparkSession, path: str) -> MonthlyTable:
+    return MonthlyTable(spark, path, ATTRIBUTED_SCHEMA)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.coalesce(month_text("day"), F.lit(NO_MONTH)))
+
+
 def append_unseen(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    """Append attributed rows whose ``row_seq`` is not stored yet (month-partitioned).
+    """Add attributed rows whose ``row_seq`` is not stored yet.
 
-    Only the month partitions the batch touches are read for the check, so a
+    Only the months the batch touches are read for the check, so a
     replayed batch costs a scan of those months' keys, not of the table.
     """
-    rows = rows.persist()
+    rows = _with_month(rows).persist()
     try:
-        if path_exists(spark, table_path):
-            months = [r["month"] for r in rows.select("month").distinct().collect()]
-            stored = spark.read.schema(ATTRIBUTED_SCHEMA).parquet(table_path)
-            touched = F.col("month").isin([m for m in months if m is not None])
-            if None in months:
-                touched = touched | F.col("month").isNull()
-            rows = rows.join(stored.filter(touched).select("row_seq"), "row_seq", "left_anti")
-        rows.write.mode("append").partitionBy("month").parquet(table_path)
+        table = _attributed(spark, table_path)
+        months = [r.month for r in rows.select("month").distinct().collect()]
+        table.add_rows(rows.join(table.read(months).select("row_seq"), "row_seq", "left_anti"))
     finally:
         rows.unpersist()
 
@@ -86,7 +89,8 @@ def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, departur
                                   files_per_batch: int = 1):
     """Start (or resume) attributing streamed incidents into ``table_path``.
 
-    ``departures_path`` names a :class:`DepartureTable`, which may grow meanwhile.
+    ``departures_path`` names a :class:`DepartureTable`, which may grow meanwhile;
+    :func:`correct_redeliveries_stream` then brings in late departures.
     """
     table = DepartureTable(spark, departures_path)
 
@@ -102,56 +106,57 @@ def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, departur
     return writer.start()
 
 
-def upsert_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Replace the stored counts of the updated (day, carrier) keys, month by month.
+def served_months(departures: list[str], settings: Settings = DEFAULT) -> list[str]:
+    """The months whose incidents can refer to departures of the given months."""
+    found = set(departures)
+    for month in departures:
+        next_month = (date.fromisoformat(f"{month}-01") + timedelta(days=31)).replace(day=1)
+        last = next_month + timedelta(days=settings.departure_tolerance_days - 1)
+        while next_month <= last:
+            found.add(f"{next_month:%Y-%m}")
+            next_month = (next_month + timedelta(days=31)).replace(day=1)
+    return sorted(found)
 
-    A batch that stops halfway changes nothing; replayed, it gives the same counts.
+
+def correct_redeliveries_stream(spark: SparkSession, source_dir: str, departures_path: str, table_path: str,
+                                checkpoint: str, pattern: str = "occurrences*.parquet",
+                                settings: Settings = DEFAULT, until_done: bool = True):
+    """Start (or resume) attributing incidents again whose departures changed.
+
+    Takes the same paths as :func:`attribute_redeliveries_stream`, with a
+    ``checkpoint`` of its own. Only one of the two may run at a time. The first run
+    takes every month that has departures.
     """
-    updates = updates.select("day", "carrier_name", F.col("count").cast("long").alias("redeliveries")).persist()
-    try:
-        table = MonthlyTable(spark, path, COUNTS_SCHEMA)
-        months = [r[0] for r in updates.select(month_text("day")).distinct().collect()]
-        if months:
-            kept = table.read(months).join(updates.select("day", "carrier_name"), ["day", "carrier_name"], "left_anti")
-            table.replace(kept.unionByName(updates).withColumn("month", month_text("day")), months)
-    finally:
-        updates.unpersist()
+    departures, attributed = DepartureTable(spark, departures_path), _attributed(spark, table_path)
 
+    def react(changed: list[str]) -> None:
+        months = served_months(changed, settings)
+        incidents = (spark.read.schema(schema_of("occurrences")).option("pathGlobFilter", pattern).parquet(source_dir)
+                     .filter(month_text(day_of("logged_at")).isin(months)).dropDuplicates(["row_seq"]))
+        attributed.replace(_with_month(attribute_batch(incidents, departures, settings)), months)
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return departures.follow(react, checkpoint, until_done)
 
 
 def daily_redeliveries_stream(spark: SparkSession, attributed_path: str, counts_path: str,
                               checkpoint: str, until_done: bool = True):
     """Start (or resume) keeping per-(day, carrier) distinct redelivery counts current.
 
-    The distinct-key state grows with the number of deliveries, so a session
-    that names no state store gets the RocksDB one (state on local disk,
-    snapshotted to the checkpoint) instead of executor memory.
+    A batch that stops halfway changes nothing; replayed, it gives the same counts.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    if spark.conf.get(key, default) == default and not path_exists(spark, checkpoint):
-        spark.conf.set(key, ROCKSDB)
-    keys = (spark.readStream.schema(ATTRIBUTED_SCHEMA).parquet(attributed_path)
-            .filter(F.col("day").isNotNull() & F.col("carrier_name").isNotNull())
-            .select("day", "carrier_name", "customer_key")
-            .dropDuplicates(["day", "carrier_name", "customer_key"]))
-    counts = keys.groupBy("day", "carrier_name").count()
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _: upsert_counts(spark, df, counts_path)))
-    if until_done:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
+    attributed, counts = _attributed(spark, attributed_path), MonthlyTable(spark, counts_path, COUNTS_SCHEMA)
+
+    def react(changed: list[str]) -> None:
+        keys = attributed.read(changed).select("day", "carrier_name", "customer_key").dropna(subset=["day", "carrier_name"])
+        daily = keys.distinct().groupBy("day", "carrier_name").agg(F.count("*").alias("redeliveries"))
+        counts.replace(daily.withColumn("month", month_text("day")), changed)
+
+    return attributed.follow(react, checkpoint, until_done)
 
 
 def read_attributed(spark: SparkSession, path: str) -> DataFrame:
-    """The attributed-incident table with its declared column order."""
-    cols = [c.strip().split(" ")[0] for c in ATTRIBUTED_SCHEMA.split(",")]
-    return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(path).select(*cols)
+    """The attributed incidents, with the month of each."""
+    return _attributed(spark, path).read().withColumn("month", month_text("day"))
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

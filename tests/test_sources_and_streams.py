@@ -27,7 +27,9 @@ from freightlens.streaming.landing import land_invoices_stream
 from freightlens.streaming.redeliveries import (
     attribute_redeliveries_stream,
     daily_redeliveries_stream,
+    correct_redeliveries_stream,
     read_attributed,
+    served_months,
     read_counts,
 )
 
@@ -156,8 +158,8 @@ def test_streamed_attribution_and_counts_equal_the_batch_reports(spark, data_roo
     DepartureTable(spark, departures).add(read_table(spark, d, "invoices"))
     attribute_redeliveries_stream(spark, incoming, departures, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
     daily_redeliveries_stream(spark, att, cnt, f"{scratch}/c2")
-    streamed = read_attributed(spark, att).drop("customer_code")
     batch = queries.redelivery_attribution(spark, d)
+    streamed = read_attributed(spark, att).select(*batch.columns)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     counts = sorted(map(tuple, read_counts(spark, cnt).collect()))
     expected = queries.redelivery_counts(spark, d).filter("grain = 'day_carrier'").select(
@@ -182,3 +184,31 @@ def test_daily_counts_resume_after_a_stop_without_double_counting(spark, data_ro
     expected = queries.redelivery_counts(spark, d).filter("grain = 'day_carrier'").select(
         "day", "carrier_name", "redeliveries")
     assert counts == sorted(map(tuple, expected.collect()))
+
+
+def test_late_departures_correct_attribution_and_counts(spark, data_root, scratch):
+    """Incidents come before most of their departures."""
+    d = f"{data_root}/sf0.01"
+    incoming, att, cnt = f"{scratch}/occ", f"{scratch}/attributed", f"{scratch}/counts"
+    _split_files(spark, d, "occurrences", incoming, parts=2)
+    invoices = read_table(spark, d, "invoices")
+    table = DepartureTable(spark, f"{scratch}/departures")
+    batch = queries.redelivery_attribution(spark, d)
+    expected = sorted(map(tuple, batch.collect()))
+    late = F.pmod(F.xxhash64("row_seq"), F.lit(3)) > 0
+    stored = []
+    for loaded in (invoices.filter(~late), invoices.filter(late)):
+        table.add(loaded)
+        attribute_redeliveries_stream(spark, incoming, table.path, att, f"{scratch}/c1", pattern="occurrences-*.parquet")
+        stored.append(sorted(map(tuple, read_attributed(spark, att).select(*batch.columns).collect())))
+        correct_redeliveries_stream(spark, incoming, table.path, att, f"{scratch}/c2", pattern="occurrences-*.parquet")
+        daily_redeliveries_stream(spark, att, cnt, f"{scratch}/c3")
+    assert stored[0] != expected != stored[1]
+    assert expected == sorted(map(tuple, read_attributed(spark, att).select(*batch.columns).collect()))
+    daily = queries.redelivery_counts(spark, d).filter("grain = 'day_carrier'").select("day", "carrier_name", "redeliveries")
+    assert sorted(map(tuple, read_counts(spark, cnt).collect())) == sorted(map(tuple, daily.collect()))
+
+
+def test_incidents_refer_to_departures_of_the_month_before():
+    assert served_months(["2025-11", "2025-12"]) == ["2025-11", "2025-12", "2026-01"]
+    assert served_months([]) == []
