@@ -600,8 +600,9 @@ def land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_invoices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the invoice files of ``data_dir`` as a stream and return the landed keys."""
     base = fresh_dir(spark, "invoice-stream")
+    # An export may come in many part files.
     landing_stream.land_invoices_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                        pattern="invoices.parquet")
+                                        pattern="invoices.parquet", files_per_batch=100)
     return read_landed(spark, "invoices", f"{base}/table").select("row_seq", "month")
 
 
@@ -616,7 +617,7 @@ def _attributed_stream(spark: SparkSession, data_dir: str, base: str) -> str:
     DepartureTable(spark, f"{base}/departures").add(read_export(spark, data_dir, "invoices"))
     redelivery_streams.attribute_redeliveries_stream(
         spark, data_dir, f"{base}/departures", f"{base}/attributed", f"{base}/attributed-checkpoint",
-        pattern="occurrences.parquet")
+        pattern="occurrences.parquet", files_per_batch=100)
     return f"{base}/attributed"
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from freightlens.sources.landing import check_columns, read_landed, with_month
 from freightlens.sources.tables import schema_of
-from freightlens.sources.workspace import path_exists
+from freightlens.sources.workspace import matching_files, path_exists
 
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, path: str,
@@ -35,10 +35,9 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, path: str
 def arriving_schema(spark: SparkSession, source_dir: str, pattern: str, table: str) -> StructType:
     """The table's own columns and any others that the files under ``source_dir`` have."""
     own = schema_of(table)
-    files = spark.read.option("pathGlobFilter", pattern)
-    if files.format("binaryFile").load(source_dir).select("path").isEmpty():
+    if not matching_files(spark, spark.read.schema(own), source_dir, pattern).inputFiles():
         return own
-    found = spark.read.option("pathGlobFilter", pattern).option("mergeSchema", True).parquet(source_dir).schema
+    found = matching_files(spark, spark.read.option("mergeSchema", True), source_dir, pattern).schema
     return StructType([*own.fields, *(f for f in found if f.name not in own.names)])
 
 
@@ -54,10 +53,9 @@ def check_files(spark: SparkSession, batch: DataFrame, table: str) -> None:
 def invoice_stream(spark: SparkSession, source_dir: str, pattern: str = "invoices*.parquet",
                    files_per_batch: int = 1) -> DataFrame:
     """Invoice export files arriving under ``source_dir`` as a stream, with all their columns."""
-    return (spark.readStream.schema(arriving_schema(spark, source_dir, pattern, "invoices"))
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    reader = (spark.readStream.schema(arriving_schema(spark, source_dir, pattern, "invoices"))
+              .option("maxFilesPerTrigger", files_per_batch))
+    return matching_files(spark, reader, source_dir, pattern)
 
 
 def land_invoices_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,

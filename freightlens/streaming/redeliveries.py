@@ -27,6 +27,7 @@ from freightlens.operators import matching
 from freightlens.operators.departure_table import DepartureTable
 from freightlens.sources.monthly import MonthlyTable
 from freightlens.sources.tables import schema_of
+from freightlens.sources.workspace import matching_files
 
 ATTRIBUTED_SCHEMA = (
     "row_seq bigint, operation string, day date, customer_key string, reason string, "
@@ -76,10 +77,8 @@ def append_unseen(spark: SparkSession, rows: DataFrame, table_path: str) -> None
 def occurrence_stream(spark: SparkSession, source_dir: str, pattern: str = "occurrences*.parquet",
                       files_per_batch: int = 1) -> DataFrame:
     """Incident export files arriving under ``source_dir`` as a stream."""
-    return (spark.readStream.schema(schema_of("occurrences"))
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    reader = spark.readStream.schema(schema_of("occurrences")).option("maxFilesPerTrigger", files_per_batch)
+    return matching_files(spark, reader, source_dir, pattern)
 
 
 def attribute_redeliveries_stream(spark: SparkSession, source_dir: str, departures_path: str,
@@ -131,7 +130,7 @@ def correct_redeliveries_stream(spark: SparkSession, source_dir: str, departures
 
     def react(changed: list[str]) -> None:
         months = served_months(changed, settings)
-        incidents = (spark.read.schema(schema_of("occurrences")).option("pathGlobFilter", pattern).parquet(source_dir)
+        incidents = (matching_files(spark, spark.read.schema(schema_of("occurrences")), source_dir, pattern)
                      .filter(month_text(day_of("logged_at")).isin(months)).dropDuplicates(["row_seq"]))
         attributed.replace(_with_month(attribute_batch(incidents, departures, settings)), months)
 

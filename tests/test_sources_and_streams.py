@@ -149,6 +149,18 @@ def test_invoice_stream_keeps_extra_columns_and_names_missing_ones(spark, data_r
         land_invoices_stream(spark, f"{scratch}/in/b.parquet", f"{scratch}/other", f"{scratch}/c2", pattern="*.parquet")
 
 
+def test_streams_read_exports_that_are_folders_of_part_files(spark, data_root, scratch):
+    for name in ("invoices", "occurrences"):
+        rows = read_table(spark, f"{data_root}/sf0.001", name)
+        rows.repartition(3).write.parquet(f"{scratch}/exports/{name}.parquet")
+    landed = queries.land_invoices_stream(spark, f"{scratch}/exports")
+    assert sorted(r.row_seq for r in landed.collect()) == sorted(
+        r.row_seq for r in read_table(spark, f"{data_root}/sf0.001", "invoices").collect())
+    whole = queries.attribute_redeliveries_stream(spark, f"{data_root}/sf0.001")
+    parts = queries.attribute_redeliveries_stream(spark, f"{scratch}/exports")
+    assert whole.count() > 0 and sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_streamed_attribution_and_counts_equal_the_batch_reports(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     incoming = f"{scratch}/occ"
