@@ -96,8 +96,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the size of its shingle set, a similar document if there is one, and its group."""
-    return similar_texts.similar_groups(_table(spark, data_dir, "documents"), name_links=True)
+    """Every document with the size of its shingle set, its links, a similar document if there is one, and its group."""
+    return similar_texts.similar_groups(_table(spark, data_dir, "documents"), count_links=True, name_links=True)
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:

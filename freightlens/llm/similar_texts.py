@@ -9,7 +9,8 @@ apart are verified on their shingles.
 
 Equal sets are one class throughout. In a segment that many sets share, a few
 members are compared with all others first; pairs that are linked by then through
-others need no comparison, unless the links themselves are counted.
+others need no comparison. To count links, every two sets of a group are compared,
+a block of the group with another one at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from freightlens.functions.indexing import dense_index
 from freightlens.llm.words import mixed, slices, split_words, word_hashes
 from freightlens.sources.workspace import stored
 
@@ -31,6 +33,10 @@ SMALL, GROWTH = 32, 1.8
 BANDS = np.unique((SMALL * GROWTH ** np.arange(40)).astype(np.int64))
 #: Members of a shared segment that are compared with all others, round by round; the last round takes all.
 PIVOTS = (2, 32, 1 << 62)
+#: Sets of a block; a task compares two blocks.
+BLOCK = 512
+#: Shingles that are looked up at once when blocks are compared.
+COLUMNS = 4096
 #: 64-bit words of a sketch.
 SKETCH = 8
 
@@ -150,9 +156,8 @@ def similar_groups(docs: DataFrame, count_links: bool = False, name_links: bool
     A-Z in any case. Null texts and texts without words are linked with nothing.
     ``name_links`` adds ``linked_to``, a document that each one was found to be
     similar to, or null: the first with the same set, and for that one the first of
-    another set or else the last of its own. ``count_links`` adds ``n_links``, the number of documents that each is
-    linked with. Every pair of different sets that may be similar is then verified,
-    which takes long where many differ a little from each other.
+    another set or else the last of its own. ``count_links`` adds ``n_links``, the
+    number of documents that each is linked with.
     """
     docs = docs.select("doc_id", "text")
     salt = 0
@@ -170,11 +175,11 @@ def similar_groups(docs: DataFrame, count_links: bool = False, name_links: bool
             break
         salt += 1
 
-    group, links = _groups(docs, sets, salt, PIVOTS[-1:] if count_links else PIVOTS)
+    group, links, texts = _groups(docs, sets, salt)
     known = sets.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
     columns = ["n_shingles"]
     if count_links:
-        known = known.join(_link_counts(sets, links), "class", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+        known = known.join(_link_counts(sets, group, texts), "class", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
         columns.append("n_links")
     if name_links:
         known = known.join(_nearest_classes(sets, links), "class", "left").withColumn(
@@ -195,11 +200,61 @@ def _nearest_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         "class", "first", F.coalesce("other", F.nullif("last", "first")).alias("other"))
 
 
-def _link_counts(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``class`` and ``n_links`` of its documents: the others of the class and all of the linked classes."""
-    sizes = sets.filter("n_shingles > 0").groupBy("class").agg(F.count("*").alias("n"))
-    both = links.select(F.col("a").alias("from"), F.col("b").alias("class")).union(links.select("b", "a"))
-    linked = both.join(sizes, "class").groupBy(F.col("from").alias("class")).agg(F.sum("n").alias("others"))
+def linked_copies(rows: pa.Table) -> pa.Table:
+    """``class`` and ``others``, the documents of linked classes, for the ``shingles`` of one block or between two.
+
+    Classes of different components are not compared; ``n`` counts the documents of each.
+    """
+    rows = rows.sort_by("component")
+    component, block, n = (rows.column(c).to_numpy() for c in ("component", "block", "n"))
+    shingles = rows.column("shingles").combine_chunks()
+    sizes, values = shingles.value_lengths().to_numpy(), shingles.flatten().to_numpy()
+    ends, others = np.cumsum(sizes), np.zeros(len(n), np.int64)
+    start = np.flatnonzero(np.append(True, component[1:] != component[:-1]))
+    first = block.min()
+    for low, high in zip(start, np.append(start[1:], len(n))):
+        one = np.flatnonzero(block[low:high] == first)
+        other = one if block.max() == first else np.flatnonzero(block[low:high] != first)
+        size = sizes[low:high]
+        owner = np.repeat(np.arange(high - low), size)
+        _, column, often = np.unique(values[ends[low] - size[0]:ends[high - 1]], return_inverse=True, return_counts=True)
+        # What only one set holds is shared with none.
+        owner, column = owner[often[column] > 1], (np.cumsum(often > 1) - 1)[column[often[column] > 1]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        both = np.zeros((len(one), len(other)))
+        for at in range(0, int((often > 1).sum()), COLUMNS):
+            part = slice(*np.searchsorted(column, (at, at + COLUMNS)))
+            held = np.zeros((high - low, min(COLUMNS, int(column[-1]) + 1 - at)), np.float32)
+            held[owner[part], column[part] - at] = 1
+            both += held[one] @ held[other].T
+        linked = 100 * both >= 75 * (size[one][:, None] + size[other] - both)
+        if other is one:
+            np.fill_diagonal(linked, False)
+        else:
+            others[low + other] = n[low + one] @ linked
+        others[low + one] = linked @ n[low + other]
+    return pa.table({"class": rows.column("class"), "others": others})
+
+
+def _link_counts(sets: DataFrame, group: DataFrame, texts: DataFrame) -> DataFrame:
+    """``class`` and ``n_links`` of its documents: the others of the class and all of the linked classes.
+
+    Links lead to classes of the same component only. Components are cut into blocks
+    in order of size, so that blocks whose sizes are too far apart are not compared.
+    """
+    sizes = sets.filter("n_shingles > 0").groupBy("class").agg(F.count("*").alias("n"), F.first("n_shingles").alias("size"))
+    members = dense_index(group.join(sizes, "class"), [F.col("component"), F.col("size"), F.col("class")], "place")
+    members = members.withColumn("block", F.floor(F.col("place") / BLOCK))
+    blocks = members.groupBy("component", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    pairs = (blocks.select("component", F.col("block").alias("x"), "most")
+             .join(blocks.select("component", F.col("block").alias("y"), "least"), "component")
+             .filter("x <= y and 4 * most >= 3 * least")
+             .select("component", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block")))
+    linked = (members.join(pairs, ["component", "block"]).join(texts.select("class", "shingles"), "class")
+              .select("x", "y", "class", "component", "block", "n", "shingles")
+              .groupBy("x", "y").applyInArrow(linked_copies, "class long, others long")
+              .groupBy("class").agg(F.sum("others").alias("others")))
     return sizes.join(linked, "class", "left").select(
         "class", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
 
@@ -245,10 +300,11 @@ def _shared_segments(docs: DataFrame, salt: int) -> DataFrame:
                    .mapInArrow(shared, "signature long, class long, own boolean, shared_by long"), "shared-segments")
 
 
-def _groups(docs: DataFrame, sets: DataFrame, salt: int, rounds: tuple[int, ...]) -> tuple[DataFrame, DataFrame]:
-    """``class`` and ``component`` of every class that is linked with another one, and the links found (``a``, ``b``).
+def _groups(docs: DataFrame, sets: DataFrame, salt: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``class`` and ``component`` of every class that is linked with another one, the links found and the sets.
 
-    With a single round, these are all links.
+    Links (``a``, ``b``) are as many as join each component. Sets (``class``, ``shingles``)
+    are those of all classes that may be linked.
     """
     spark: SparkSession = docs.sparkSession
     shared = _shared_segments(docs, salt)
@@ -282,7 +338,7 @@ def _groups(docs: DataFrame, sets: DataFrame, salt: int, rounds: tuple[int, ...]
     compared = links
     group = spark.createDataFrame([], "class long, component long")
     done = 0
-    for pivots in rounds:
+    for pivots in PIVOTS:
         at = lambda rows, name: (rows.join(texts.select("class", "sketch"), "class").join(group, "class", "left").select(
             "signature", F.col("sketch").alias(f"{name}_sketch"), F.col("class").alias(name), F.col("size").alias(f"{name}_size"),
             F.coalesce("component", "class").alias(f"{name}_component")))
@@ -305,4 +361,4 @@ def _groups(docs: DataFrame, sets: DataFrame, salt: int, rounds: tuple[int, ...]
         done = pivots
         if turns.filter(F.col("turn") > done).isEmpty():
             break
-    return group, links
+    return group, links, texts

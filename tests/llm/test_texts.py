@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.llm import (language_model, quality_classifier, quality_rules, secret_scan, similar_texts, token_files,
-                             tokens)
+from freightlens.llm import (language_model, quality_classifier, quality_rules, queries, secret_scan, similar_texts,
+                             token_files, tokens)
 
 COLUMNS = "doc_id long, text string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,8 +72,25 @@ def test_similar_groups_equal_brute_force(docs, texts):
             assert row.linked_to != i and 100 * both >= 75 * len(sets[i] | sets[row.linked_to])
 
 
+def test_similar_documents_tell_all_their_links(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    # Made-up copies that differ from each other in a few words, some of them twice.
+    texts = [" ".join(base[:k] + [f"x{k}"] * rng.choice([1, 1, 2]) + base[k + 1:60 + k % 20]) for k in range(2, 40)]
+    texts += texts[:5] + [" ".join(rng.choices(base, k=30)) for _ in range(5)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    links = {i: sum(i != j and 100 * len(a & b) >= 75 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert len(set(links.values())) > 4
+    for block in (similar_texts.BLOCK, 7):
+        monkeypatch.setattr(similar_texts, "BLOCK", block)
+        assert {r.doc_id: r.n_links for r in queries.similar_documents(spark, str(tmp_path)).collect()} == links
+
+
 def test_no_documents_have_no_groups(docs):
     assert similar_texts.similar_groups(docs.limit(0)).collect() == []
+    assert similar_texts.similar_groups(docs.limit(0), count_links=True).collect() == []
+    assert similar_texts.similar_groups(docs.limit(0)).collect() == []
 
 
 def test_quality_measurements_equal_brute_force(docs, texts):
