@@ -53,92 +53,139 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def start_model(counts: Counts) -> dict[str, np.ndarray]:
-    """A model that predicts by frequency alone."""
+    """A model that predicts by frequency alone; the last row of each output layer is its bias."""
     random = np.random.default_rng(3)
     known = np.zeros(MODELLED)
     known[:len(counts.counts[:MODELLED])] = counts.counts[:MODELLED]
     grouped = known.reshape(CLASSES, IN_CLASS) + 0.1
     shape = lambda *s: (random.standard_normal(s) * 0.1).astype(np.float32)
-    return {"inputs": shape(MODELLED + 1, 3 * HIDDEN), "recurrent": shape(HIDDEN, 3 * HIDDEN),
-            "to_class": np.zeros((HIDDEN, CLASSES + 1), np.float32),
-            "class_bias": np.log(np.append(grouped.sum(1), max(counts.tokens - known.sum(), 0.1))).astype(np.float32),
-            "to_word": np.zeros((CLASSES, HIDDEN, IN_CLASS), np.float32),
-            "word_bias": np.log(grouped).astype(np.float32)}
+    model = {"inputs": shape(MODELLED + 1, 3 * HIDDEN), "recurrent": shape(HIDDEN, 3 * HIDDEN),
+             "to_class": np.zeros((HIDDEN + 1, CLASSES + 1), np.float32),
+             "to_word": np.zeros((CLASSES, HIDDEN + 1, IN_CLASS), np.float32)}
+    model["to_class"][-1] = np.log(np.append(grouped.sum(1), max(counts.tokens - known.sum(), 0.1)))
+    model["to_word"][:, -1] = np.log(grouped)
+    return model
+
+
+# Arrays hold one text or word per column, so that numpy works along long rows.
 
 
-def _step(model: dict, word: np.ndarray, state: np.ndarray) -> tuple:
-    given, kept = model["inputs"][word], state @ model["recurrent"]
-    gates = 1 / (1 + np.exp(-(given[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN])))
-    update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    fresh = np.tanh(given[:, 2 * HIDDEN:] + reset * kept[:, 2 * HIDDEN:])
-    return fresh + update * (state - fresh), update, reset, fresh, kept[:, 2 * HIDDEN:]
+def _step(model: dict, given: np.ndarray, state: np.ndarray) -> tuple:
+    kept = model["recurrent"].T @ state
+    gates = given[:2 * HIDDEN] + kept[:2 * HIDDEN]
+    np.negative(gates, out=gates)
+    np.exp(gates, out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
+    update, reset = gates[:HIDDEN], gates[HIDDEN:]
+    fresh = reset * kept[2 * HIDDEN:]
+    fresh += given[2 * HIDDEN:]
+    np.tanh(fresh, out=fresh)
+    after = state - fresh
+    after *= update
+    after += fresh
+    return after, update, reset, fresh, kept[2 * HIDDEN:]
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In place of the scores, their softmax but for a factor for each column, and these factors."""
+    scores -= scores.max(0)
     np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
+    return scores, 1 / scores.sum(0)
 
 
 def _predict(model: dict, states: np.ndarray, target: np.ndarray, learn: dict | None = None) -> tuple:
     """Natural log-probability of each target (its class alone for words outside the model), and state gradients."""
-    rows, group = np.arange(len(target)), np.minimum(target // IN_CLASS, CLASSES)
-    shares = _softmax(states @ model["to_class"] + model["class_bias"])
-    logs = np.log(shares[rows, group] + 1e-30)
-    pull = None
-    if learn is not None:
-        shares[rows, group] -= 1
-        learn["to_class"], learn["class_bias"] = states.T @ shares, shares.sum(0)
-        learn["to_word"], learn["word_bias"] = np.zeros_like(model["to_word"]), np.zeros_like(model["word_bias"])
-        pull = shares @ model["to_class"].T
-    order = np.argsort(group, kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=CLASSES + 1))
-    for c in range(CLASSES):
-        own = order[ends[c - 1] if c else 0:ends[c]]
-        if len(own):
-            shares, place = _softmax(states[own] @ model["to_word"][c] + model["word_bias"][c]), target[own] % IN_CLASS
-            logs[own] += np.log(shares[np.arange(len(own)), place] + 1e-30)
-            if learn is not None:
-                shares[np.arange(len(own)), place] -= 1
-                learn["to_word"][c], learn["word_bias"][c] = states[own].T @ shares, shares.sum(0)
-                pull[own] += shares @ model["to_word"][c].T
-    return logs, pull
+    group = np.minimum(target // IN_CLASS, CLASSES)
+    order = np.argsort(group.astype(np.int8), kind="stable")
+    group, place, columns = group[order], target[order] % IN_CLASS, np.arange(len(target))
+    ends = np.append(0, np.cumsum(np.bincount(group, minlength=CLASSES + 1)))
+    known = ends[CLASSES]
+    sorted_states = np.ones((HIDDEN + 1, len(target)), np.float32)
+    np.take(states, order, 1, out=sorted_states[:HIDDEN], mode="clip")
+    parts = [(c, slice(ends[c], ends[c + 1])) for c in range(CLASSES) if ends[c] < ends[c + 1]]
+
+    classes, whole = _exponentials(model["to_class"].T @ sorted_states)
+    words = np.empty((IN_CLASS, known), np.float32)
+    for c, own in parts:
+        np.matmul(model["to_word"][c].T, sorted_states[:, own], out=words[:, own])
+    words, share = _exponentials(words)
+    logs = np.log(classes[group, columns] * whole + 1e-30)
+    logs[:known] += np.log(words[place[:known], columns[:known]] * share + 1e-30)
+    back = np.empty_like(order)
+    back[order] = columns
+    if learn is None:
+        return logs[back], None
+
+    classes *= whole
+    words *= share
+    classes[group, columns] -= 1
+    words[place[:known], columns[:known]] -= 1
+    learn["to_class"], learn["to_word"] = sorted_states @ classes.T, np.zeros_like(model["to_word"])
+    sorted_pull, inner = model["to_class"][:-1] @ classes, np.empty((HIDDEN, known), np.float32)
+    for c, own in parts:
+        np.matmul(sorted_states[:, own], words[:, own].T, out=learn["to_word"][c])
+        np.matmul(model["to_word"][c, :-1], words[:, own], out=inner[:, own])
+    sorted_pull[:, :known] += inner
+    return logs[back], sorted_pull.take(back, 1)
+
+
+def _update(weights: np.ndarray, seen: np.ndarray, step: np.ndarray, rate: float) -> None:
+    np.clip(step, -5, 5, out=step)
+    seen += step * step
+    step /= np.sqrt(seen + 1)
+    step *= rate
+    weights -= step
 
 
 def _learn(model: dict, seen: dict, words: np.ndarray, targets: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
     """One update by back-propagation through a window of (steps, lanes) words; targets below 0 are padding."""
-    trace, states = [], [state]
-    for word in words:
-        trace.append(_step(model, word, states[-1]))
-        states.append(trace[-1][0])
-    real = targets >= 0
+    steps, lanes = words.shape
+    given = np.ascontiguousarray(model["inputs"][words].transpose(0, 2, 1))
+    trace, states = [], np.empty((HIDDEN, steps, lanes), np.float32)
+    before = [state]
+    for t in range(steps):
+        trace.append(_step(model, given[t], before[-1]))
+        before.append(trace[-1][0])
+        states[:, t] = before[-1]
+    states, real = states.reshape(HIDDEN, -1), np.flatnonzero(targets.ravel() >= 0)
     change: dict[str, np.ndarray] = {}
-    pull = np.zeros((*targets.shape, HIDDEN), np.float32)
-    pull[real] = _predict(model, np.stack(states[1:])[real], targets[real], change)[1]
-    into = np.zeros((*words.shape, 3 * HIDDEN), np.float32)
+    if len(real) == targets.size:
+        pull = _predict(model, states, targets.ravel(), change)[1]
+    else:
+        pull = np.zeros_like(states)
+        pull[:, real] = _predict(model, states[:, real], targets.ravel()[real], change)[1]
+    pull = pull.reshape(HIDDEN, steps, lanes)
     change["recurrent"] = np.zeros_like(model["recurrent"])
     back = np.zeros_like(state)
-    for t in reversed(range(len(words))):
-        (_, update, reset, fresh, kept), before = trace[t], states[t]
-        back += pull[t]
-        inner = back * (1 - update) * (1 - fresh ** 2)
-        into[t] = np.hstack([back * (before - fresh) * update * (1 - update), inner * kept * reset * (1 - reset), inner])
-        through = into[t].copy()
-        through[:, 2 * HIDDEN:] *= reset
-        change["recurrent"] += before.T @ through
-        back = back * update + through @ model["recurrent"].T
-    flat = words.ravel()
-    order = np.argsort(flat, kind="stable")
-    used, first = np.unique(flat[order], return_index=True)
-    step = np.clip(np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first), -5, 5)
-    seen["inputs"][used] += step ** 2
-    model["inputs"][used] -= rate * step / np.sqrt(seen["inputs"][used] + 1)
+    into, through = given, np.empty((3 * HIDDEN, lanes), np.float32)
+    for t in reversed(range(steps)):
+        (_, update, reset, fresh, kept), here = trace[t], into[t]
+        back += pull[:, t]
+        carried = back * update
+        inner = here[2 * HIDDEN:]
+        np.subtract(back, carried, out=inner)
+        np.multiply(carried, before[t] - fresh, out=here[:HIDDEN])
+        here[:HIDDEN] *= 1 - update
+        inner *= 1 - fresh * fresh
+        through[2 * HIDDEN:] = inner * reset
+        np.multiply(through[2 * HIDDEN:], kept, out=here[HIDDEN:2 * HIDDEN])
+        here[HIDDEN:2 * HIDDEN] *= 1 - reset
+        through[:2 * HIDDEN] = here[:2 * HIDDEN]
+        change["recurrent"] += before[t] @ through.T
+        back = model["recurrent"] @ through
+        back += carried
+    occurs = np.bincount(words.ravel()) > 0
+    used, place = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[words.ravel()]
+    step = np.empty((len(used), 3 * HIDDEN), np.float32)
+    for i in range(3 * HIDDEN):
+        step[:, i] = np.bincount(place, into[:, i].ravel())
+    weights, squares = model["inputs"][used], seen["inputs"][used]
+    _update(weights, squares, step, rate)
+    model["inputs"][used], seen["inputs"][used] = weights, squares
     for name, step in change.items():
-        step = np.clip(step, -5, 5)
-        seen[name] += step ** 2
-        model[name] -= rate * step / np.sqrt(seen[name] + 1)
-    return states[-1]
+        _update(model[name], seen[name], step, rate)
+    return before[-1]
 
 
 def _modelled(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
@@ -171,7 +218,7 @@ def train(docs: DataFrame, counts: Counts, rate: float = 0.1) -> dict[str, np.nd
             targets[:len(stream)] = stream
             targets = targets.reshape(lanes, length).T
             inputs = np.vstack([np.zeros((1, lanes), int), np.maximum(targets[:-1], 0)])
-            state = np.zeros((lanes, HIDDEN), np.float32)
+            state = np.zeros((HIDDEN, lanes), np.float32)
             for at in range(0, length, STEPS):
                 state = _learn(model, seen, inputs[at:at + STEPS], targets[at:at + STEPS], state, rate)
                 learned += int((targets[at:at + STEPS] >= 0).sum())
@@ -221,18 +268,18 @@ def _text_logs(model: dict, codes: np.ndarray, counts: np.ndarray) -> np.ndarray
     out = np.zeros(len(counts))
     for group in np.array_split(order, -(-len(order) // LANES)):
         first, size = starts[group], sizes[group]
-        state = np.zeros((len(group), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(group)), np.float32)
         word = np.zeros(len(group), np.int64)
         for at in range(0, int(size[0]), 64):
             states, targets, owners = [], [], []
             for t in range(at, min(at + 64, int(size[0]))):
                 live = int(np.searchsorted(-size, -t, side="left"))
-                state = _step(model, word[:live], state[:live])[0]
+                state = _step(model, model["inputs"][word[:live]].T, state[:, :live])[0]
                 word = stream[first[:live] + t]
                 states.append(state)
                 targets.append(word)
                 owners.append(group[:live])
-            logs, _ = _predict(model, np.concatenate(states), np.concatenate(targets))
+            logs, _ = _predict(model, np.hstack(states), np.concatenate(targets))
             out += np.bincount(np.concatenate(owners), logs, len(out))
     return out
 

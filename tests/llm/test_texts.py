@@ -178,6 +178,33 @@ def test_language_model_counts_and_learns(docs, texts):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_language_model_learns_along_the_slope_of_its_predictions():
+    rng = np.random.default_rng(5)
+    counts = language_model.Counts(pa.array([]), np.arange(5000, 0, -1), 20_000_000, 9000)
+    model = {k: v + rng.normal(0, 0.1, v.shape) for k, v in language_model.start_model(counts).items()}
+    states = rng.normal(0, 0.5, (language_model.HIDDEN, 40))
+    targets = rng.integers(0, language_model.MODELLED + 1, 40)
+    targets[:20] %= 70
+    slopes = {}
+    logs, pull = language_model._predict(model, states, targets, slopes)
+    assert np.allclose(logs, language_model._predict(model, states, targets)[0])
+
+    def slope(values, at, step=1e-2):
+        values[at] += step
+        above = language_model._predict(model, states, targets)[0].sum(dtype=float)
+        values[at] -= 2 * step
+        below = language_model._predict(model, states, targets)[0].sum(dtype=float)
+        values[at] += step
+        return (below - above) / (2 * step)
+
+    for at in [(0, 0), (7, 19), (23, 39)]:
+        assert math.isclose(pull[at], slope(states, at), rel_tol=0.01, abs_tol=2e-3)
+    for at in [(0, 0), (5, language_model.CLASSES), (language_model.HIDDEN, 1)]:
+        assert math.isclose(slopes["to_class"][at], slope(model["to_class"], at), rel_tol=0.01, abs_tol=2e-3)
+    for at in [(0, 3, 5), (1, language_model.HIDDEN, 2)]:
+        assert math.isclose(slopes["to_word"][at], slope(model["to_word"], at), rel_tol=0.01, abs_tol=2e-3)
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(1)
     good = [" ".join(rng.choices(["the", "cat", "sat", "on", "mats"], k=20)) for _ in range(200)]
